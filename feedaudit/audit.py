@@ -61,7 +61,7 @@ class Audit:
     @cached_property
     def delivered_rows(self) -> DataFrame:
         """The selected runs' rows, tagged with their feed; ``daily`` is as delivered."""
-        return rows_of_runs(self.detail, self.runs)
+        return rows_of_runs(self._detail_per_report, self.runs)
 
     @cached_property
     def rows(self) -> DataFrame:
@@ -71,7 +71,7 @@ class Audit:
     @cached_property
     def all_rows(self) -> DataFrame:
         """The rows of all runs, tagged with their feed; ``daily`` is as delivered."""
-        return rows_of_runs(self.detail, self.all_runs)
+        return rows_of_runs(self._detail_per_report, self.all_runs)
 
     @cached_property
     def run_days(self) -> DataFrame:
@@ -103,7 +103,7 @@ class Audit:
 
     @cached_property
     def rescrapes(self) -> DataFrame:
-        """The re-scraped rows of all feeds and attempts, in the standard shape."""
+        """The re-scraped rows of all feeds and attempts; ``daily`` is as delivered."""
         return standard_rescrapes(self.tables["rescrape_detail"])
 
     @cached_property

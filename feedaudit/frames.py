@@ -49,12 +49,12 @@ def cluster_by(frame: DataFrame, keys: list[str]) -> DataFrame:
     """Bring each key's rows into one task, so that they are written to one file.
 
     A key with more than ``spark.feedaudit.maxGroupRowsPerTask`` rows is cut into as many
-    pieces as it needs. ``frame`` is read twice, so it should be stored or materialized.
+    pieces as it needs. ``frame`` is counted first, so it should be stored or materialized.
     """
     tasks = _setting(frame, "spark.sql.shuffle.partitions", 200)
     limit = _setting(frame, GROUP_ROWS_SETTING, DEFAULT_GROUP_ROWS)
     sizes = frame.groupBy(*keys).agg(F.ceil(F.count("*") / limit).alias("pieces"))
-    oversized = materialize(sizes.where(F.col("pieces") > 1))
+    oversized = sizes.where(F.col("pieces") > 1)
     if oversized.isEmpty():
         return frame.repartition(tasks, *keys)
     # The input partition spreads even identical rows, and is the same when a task is retried.

@@ -4,13 +4,11 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType
 
 from feedaudit.settings import AUDIT_TIME, AuditWindow
 
 # Days are written yyyy/MM/dd and executions yyyy/MM/dd-HH:mm.
 DAY_PATTERN = r"\A(?!0000)[0-9]{4}/[0-9]{2}/[0-9]{2}\z"
-DAY_TEMPLATE = "%04d/%02d/%02d"
 EXECUTION_TEMPLATE = "%04d/%02d/%02d-%02d:%02d"
 
 
@@ -21,14 +19,21 @@ def parse_day(text: Column | str) -> Column:
     return F.when(trimmed.rlike(DAY_PATTERN), iso.try_cast("date"))
 
 
+def written_day() -> Column:
+    """The ``daily`` text without padding, in which every real day has exactly one spelling.
+
+    Parsing a day costs more than the rest of a scan. Grouping or joining on this text first
+    leaves it to be done once per group.
+    """
+    return F.trim("daily").alias("daily")
+
+
 def with_day(frame: DataFrame, into: str = "daily") -> DataFrame:
-    """Read the ``daily`` column, text or date, into a date column that is null where unusable.
+    """Parse the ``daily`` text into a date column that is null where the text is unusable.
 
-    The day comes out of a one-row generator, which filters cannot be pushed through. It is
-    therefore parsed exactly here: called after an aggregation, once per group and not per row.
+    The day comes out of a one-row generator. Filters cannot be pushed through that, so the text
+    is parsed at this point of the plan only, and not once more at the scan.
     """
-    if isinstance(frame.schema["daily"].dataType, DateType):
-        return frame.withColumn(into, F.col("daily"))
     return frame.withColumn(into, F.explode(F.array(parse_day("daily"))))
 
 
@@ -57,9 +62,9 @@ def day_key(day: Column | str) -> Column:
     return (F.year(day) * 10_000 + F.month(day) * 100 + F.dayofmonth(day)).cast("bigint")
 
 
-def day_text(day: Column | str) -> Column:
+def day_text(day: str) -> Column:
     """The day written yyyy/MM/dd."""
-    return F.format_string(DAY_TEMPLATE, F.year(day), F.month(day), F.dayofmonth(day))
+    return F.replace(F.col(day).cast("string"), F.lit("-"), F.lit("/"))
 
 
 def execution_text(moment: datetime) -> str:

@@ -17,7 +17,7 @@ _WORDS = {
     "stores_shift": ("more stores", "fewer stores"),
     "value_shift": ("higher values", "lower values"),
     "repeated": ("repeated items", None),
-    "from_two_runs": ("delivered by two runs", None),
+    "several_runs": ("delivered by several runs", None),
     "nulls": ("null values", None),
     "extra_zeros": ("zero values", None),
     "negatives": ("negative values", None),

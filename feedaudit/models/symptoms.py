@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedaudit.columns import FEED, FEED_DAY
-from feedaudit.functions.days import dated
+from feedaudit.functions.days import dated, written_day
 from feedaudit.functions.measures import quantity, total
 
 # Doublings above (positive) or halvings below (negative) the feed's median day.
@@ -12,7 +12,7 @@ SHIFTS = ["quantity_shift", "rows_shift", "stores_shift", "value_shift"]
 MAX_SHIFT = 3.0
 
 # From 0 to 1. ``even_values`` nears 1 when many values are all even, as doubled ones are.
-SHARES = ["repeated", "from_two_runs", "nulls", "extra_zeros", "negatives", "even_values"]
+SHARES = ["repeated", "several_runs", "nulls", "extra_zeros", "negatives", "even_values"]
 
 
 def day_symptoms(rows: DataFrame) -> DataFrame:
@@ -30,7 +30,8 @@ def day_symptoms(rows: DataFrame) -> DataFrame:
         return F.log2(F.least(F.greatest(ratio, F.lit(2**-MAX_SHIFT)), F.lit(2**MAX_SHIFT)))
 
     zero_share = F.col("zeros") / rows_count
-    all_even = F.when(F.col("odd_items") == 0, 1 - F.pow(0.75, "even_items")).otherwise(0.0)
+    figures = rows_count - F.col("nulls") - F.col("zeros")
+    all_even = F.when(F.col("odds") == 0, 1 - F.pow(0.75, figures)).otherwise(0.0)
     return _day_counts(rows).select(
         *FEED_DAY,
         "quantity",
@@ -38,8 +39,8 @@ def day_symptoms(rows: DataFrame) -> DataFrame:
         shift(rows_count).alias("rows_shift"),
         shift(F.col("stores")).alias("stores_shift"),
         shift(F.col("quantity") / rows_count).alias("value_shift"),
-        (1 - F.col("items") / rows_count).alias("repeated"),
-        (F.col("items_in_two_runs") / F.col("items")).alias("from_two_runs"),
+        F.greatest(1 - F.col("items") / rows_count, F.lit(0.0)).alias("repeated"),
+        F.col("several_runs").cast("double"),
         (F.col("nulls") / rows_count).alias("nulls"),
         F.greatest(zero_share - usual(zero_share), F.lit(0.0)).alias("extra_zeros"),
         (F.col("negatives") / rows_count).alias("negatives"),
@@ -48,28 +49,20 @@ def day_symptoms(rows: DataFrame) -> DataFrame:
 
 
 def _day_counts(rows: DataFrame) -> DataFrame:
-    """Count per item first, so that the distinct counts of a huge day are spread over tasks."""
+    """One aggregation. Distinct counts are sketched, so that no detail row is shuffled."""
     value = F.col("value")
-    item = [F.xxhash64(name).alias(name) for name in ("store", "product")]
-    per_item = {
-        "quantity": total(value),
-        "rows": F.count("*"),
-        "nulls": F.count_if(value.isNull()),
-        "zeros": F.count_if(value == 0),
-        "negatives": F.count_if(value < 0),
-        "odd_items": (F.count_if(value % 2 != 0) > 0).cast("int"),
-        "even_items": (F.count_if((value % 2 == 0) & (value != 0)) > 0).cast("int"),
-        "items_in_two_runs": (F.min("run_id") != F.max("run_id")).cast("int"),
-    }
-    return (
-        dated(rows)
-        .withColumn("value", quantity())
-        .groupBy(*FEED_DAY, *item)
-        .agg(*(aggregate.alias(name) for name, aggregate in per_item.items()))
-        .groupBy(*FEED_DAY)
+    return dated(
+        rows.withColumn("value", quantity())
+        .groupBy(*FEED, written_day())
         .agg(
-            *(F.sum(name).alias(name) for name in per_item),
-            F.count("*").alias("items"),
-            F.count_distinct("store").alias("stores"),
+            total(value).alias("quantity"),
+            F.count("*").alias("rows"),
+            F.count_if(value.isNull()).alias("nulls"),
+            F.count_if(value == 0).alias("zeros"),
+            F.count_if(value < 0).alias("negatives"),
+            F.count_if(value % 2 != 0).alias("odds"),
+            (F.min("run_id") != F.max("run_id")).alias("several_runs"),
+            F.approx_count_distinct(F.xxhash64("store", "product"), 0.07).alias("items"),
+            F.approx_count_distinct(F.xxhash64("store"), 0.1).alias("stores"),
         )
     )

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedaudit.columns import FEED, FEED_DAY
-from feedaudit.functions.days import dated
+from feedaudit.functions.days import dated, written_day
 from feedaudit.functions.fences import fences_of_sorted, outside
 from feedaudit.functions.measures import quantity, total
 from feedaudit.functions.names import canonical
@@ -75,14 +75,18 @@ def peel_outliers(
     """
 
     def peel(state: Column, _: Column) -> Column:
+        """One round. The state holds the fences so far and the sorted values, null once done."""
         values = state["values"]
-        bounds = fences_of_sorted(values, rule)
-        peeled = F.struct(
-            F.filter(values, lambda value: ~outside(value, bounds)).alias("values"),
-            F.array_append(state["rounds"], bounds).alias("rounds"),
-        )
-        smallest, largest = F.get(values, 0), F.get(values, F.size(values) - 1)
-        return F.when(outside(smallest, bounds) | outside(largest, bounds), peeled).otherwise(state)
+
+        def remove_outliers(bounds: Column) -> Column:
+            any_found = outside(F.array_min(values), bounds) | outside(F.array_max(values), bounds)
+            remaining = F.when(any_found, F.filter(values, lambda value: ~outside(value, bounds)))
+            rounds = F.array_append(state["rounds"], bounds)
+            return F.struct(remaining.alias("values"), rounds.alias("rounds"))
+
+        # Passing the fences through a one-element array computes them once and not per value.
+        peeled = F.transform(F.array(fences_of_sorted(values, rule)), remove_outliers)[0]
+        return F.when(values.isNull(), state).otherwise(peeled)
 
     day = F.struct(F.col(metric).cast("double").alias(metric), "daily")
     all_values = F.col("days")[metric]
@@ -107,15 +111,7 @@ def peel_outliers(
 def product_outliers(rows: DataFrame, rule: FenceRule = OUTER_FENCES) -> DataFrame:
     """The days on which one product of a feed, summed over its stores, breaks its own fences."""
     series = [*FEED, "product"]
-    as_spelled = (
-        rows.dropna(subset=["product"])
-        .groupBy(*series, "daily")
-        .agg(total(quantity()).alias("quantity"))
-    )
-    totals = (
-        dated(as_spelled)
-        .withColumn("product", canonical("product"))
-        .groupBy(*series, "daily")
-        .agg(F.sum("quantity").alias("quantity"))
-    )
+    products = rows.dropna(subset=["product"]).withColumn("product", canonical("product"))
+    summed = total(quantity()).alias("quantity")
+    totals = dated(products.groupBy(*series, written_day()).agg(summed))
     return metric_outliers(totals, series, "quantity", rule).drop("direction")

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedaudit.columns import FEED, FEED_DAY, ROWS, RUN, RUN_DAY
+from feedaudit.columns import FEED, FEED_DAY, ROWS, RUN
 from feedaudit.functions.days import (
     dated,
     days_between,
     first_audit_to_see,
     in_window,
     local_time,
+    written_day,
 )
 from feedaudit.functions.measures import quantity, total
 from feedaudit.functions.names import first_label
@@ -54,7 +55,7 @@ def blind_spots(run_days: DataFrame, all_runs: DataFrame, window: AuditWindow) -
         .groupBy(*FEED, "run_id", first_label(reasons, "other_dates").alias("reason"))
         .agg(
             F.sum(ROWS).alias("row_count"),
-            F.count_distinct("daily").alias("day_count"),
+            F.count("*").alias("day_count"),
             total(quantity()).alias("quantity"),
         )
     )
@@ -67,7 +68,7 @@ def freshness(
     newest_load = F.max("loaded_at").alias("loaded_at")
     arrived = detail.where(F.col("loaded_at") <= local_time(window.due_at))
     latest = (
-        dated(arrived.groupBy(*RUN_DAY).agg(newest_load))
+        dated(arrived.groupBy(*RUN, written_day()).agg(newest_load))
         .where(F.col("daily") <= window.last_day)
         .join(all_runs, RUN)
         .groupBy(*FEED)
@@ -86,7 +87,7 @@ def late_arrivals(all_runs: DataFrame, detail: DataFrame) -> DataFrame:
     seen_on = first_audit_to_see("loaded_at").alias("seen_on")
     missed_audits = F.greatest(F.datediff("seen_on", "daily") - 1, F.lit(0))
     histogram = (
-        dated(detail.groupBy(*RUN_DAY, seen_on).count())
+        dated(detail.groupBy(*RUN, written_day(), seen_on).count())
         .join(all_runs, RUN)
         .groupBy(*FEED, missed_audits.alias("delay"))
         .agg(F.sum("count").alias("rows"))

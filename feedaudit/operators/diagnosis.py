@@ -1,10 +1,14 @@
-"""Why a day was flagged: the runs behind it, repeated rows, absent stores, the other report."""
+"""Why a day was flagged: the runs behind it, repeated rows, absent stores, the other report.
+
+``rows`` are detail rows tagged with their feed, with ``daily`` as delivered.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedaudit.columns import FEED, FEED_DAY, MEASURES, ROWS, RUN
 from feedaudit.frames import lookup, materialize
+from feedaudit.functions.days import dated, written_day
 from feedaudit.functions.measures import quantity, total
 from feedaudit.functions.names import first_label
 from feedaudit.settings import REPORTS, ReportSpec
@@ -27,15 +31,8 @@ def delivering_runs(days: DataFrame, run_days: DataFrame, runs: DataFrame) -> Da
 
     ``runs_on_day`` above 1 points to overlapping runs rather than to the site.
     """
-    shares = materialize(
-        deliveries_of(days, run_days, runs)
-        .groupBy(*FEED_DAY, "run_id")
-        .agg(
-            F.sum(ROWS).alias("row_count"),
-            total(quantity()).alias("quantity"),
-            F.max("finished_at").alias("finished_at"),
-        )
-    )
+    share = [F.col(ROWS).alias("row_count"), quantity().alias("quantity"), "finished_at"]
+    shares = materialize(deliveries_of(days, run_days, runs).select(*FEED_DAY, "run_id", *share))
     return shares.join(shares.groupBy(*FEED_DAY).agg(F.count("*").alias("runs_on_day")), FEED_DAY)
 
 
@@ -45,9 +42,8 @@ def repeated_row_days(rows: DataFrame) -> DataFrame:
     ``surplus_quantity`` is what the day would lose if one row of each set of copies stayed.
     """
     copies = F.col("count")
-    return (
-        rows.dropna(subset=["daily"])
-        .groupBy(*FEED_DAY, "store", "product", *MEASURES)
+    return dated(
+        rows.groupBy(*FEED, written_day(), "store", "product", *MEASURES)
         .count()
         .groupBy(*FEED_DAY)
         .agg(
@@ -70,11 +66,14 @@ def store_dropouts(rows: DataFrame, scored: DataFrame) -> DataFrame:
         )
         .where(F.size("flagged_days") > 0)
     )
-    stores = (
-        rows.dropna(subset=["daily", "store"])
+    store_days = (
+        rows.dropna(subset=["store"])
         .join(feeds, FEED, "left_semi")
-        .groupBy(*FEED, "store", "daily")
+        .groupBy(*FEED, "store", written_day())
         .agg(total(quantity()).alias("quantity"))
+    )
+    stores = (
+        dated(store_days)
         .groupBy(*FEED, "store")
         .agg(
             F.collect_list("daily").alias("present_on"),

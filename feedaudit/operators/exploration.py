@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedaudit.functions.days import dated, week_start
+from feedaudit.functions.days import dated, week_start, written_day
 from feedaudit.functions.measures import finite, quantity, total
 from feedaudit.operators.extract import identified_items
 from feedaudit.settings import ReportSpec
@@ -16,7 +16,7 @@ _SITE = ["report_type", "provider"]
 def totals_by_day(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Sum the measures per day over all rows, such as those of a raw export."""
     sums = [total(name).alias(name) for name in measures]
-    return dated(rows.groupBy("daily").agg(*sums)).groupBy("daily").agg(*sums)
+    return dated(rows.groupBy(written_day()).agg(*sums))
 
 
 def client_totals(source: DataFrame, report: ReportSpec) -> DataFrame:
@@ -68,13 +68,12 @@ def row_quantiles(rows: DataFrame, accuracy: int = 1000) -> DataFrame:
     return sites.select(*_SITE, "value_count", "min_value", *estimates, "max_value")
 
 
-def weekly_assortment(rows: DataFrame, sketch_bits: int = 13) -> DataFrame:
+def weekly_assortment(rows: DataFrame, relative_error: float = 0.02) -> DataFrame:
     """Per report type, site and week, the estimated number of client, store and product listings.
 
-    The estimate comes from a HyperLogLog sketch; 13 bits give a standard error of about 1%.
+    The estimate comes from a HyperLogLog sketch with that standard error.
     """
-    listing = F.xxhash64("client", "store", "product")
-    listings = F.hll_sketch_estimate(F.hll_sketch_agg(listing, sketch_bits))
+    listings = F.approx_count_distinct(F.xxhash64("client", "store", "product"), relative_error)
     return (
         identified_items(dated(rows))
         .groupBy(*_SITE, week_start("daily").alias("week_start"))
@@ -91,22 +90,20 @@ def sample_per_group(rows: DataFrame, group: Sequence[str], size: int, seed: int
     exponential tickets, the gap to the next lowest is exponential with rate n, n - 1, and so on.
     """
     columns = rows.columns
+    # A hash skips nulls, so it is also told where they are.
+    content = F.xxhash64(F.lit(seed), *columns, *map(F.isnull, columns))
 
-    def gap(rank: Column) -> Column:
+    def add_gap(ticket: Column, rank: Column) -> Column:
         uniform = (F.shiftrightunsigned(F.xxhash64("content", rank), 11) + 1) / float(2**53)
-        return -F.log(uniform) / (F.col("copies") - rank)
+        return ticket - F.log(uniform) / (F.col("copies") - rank)
 
-    def ticket(_: Column, rank: Column) -> Column:
-        return F.aggregate(F.slice("gaps", 1, rank + 1), F.lit(0.0), lambda low, step: low + step)
-
-    ranks = F.sequence(F.lit(0), F.least("copies", F.lit(size)) - 1)
     lowest_first = Window.partitionBy(*group).orderBy("ticket", "content")
     return (
         rows.groupBy(*columns)
         .agg(F.count("*").alias("copies"))
-        .withColumn("content", F.xxhash64(F.lit(seed), F.to_json(F.struct(*columns))))
-        .withColumn("gaps", F.transform(ranks, gap))
-        .withColumn("ticket", F.explode(F.transform("gaps", ticket)))
+        .withColumn("content", content)
+        .withColumn("rank", F.explode(F.sequence(F.lit(0), F.least("copies", F.lit(size)) - 1)))
+        .withColumn("ticket", F.aggregate(F.sequence(F.lit(0), "rank"), F.lit(0.0), add_gap))
         .withColumn("place", F.row_number().over(lowest_first))
         .where(F.col("place") <= size)
         .select(*columns)

@@ -1,14 +1,17 @@
 """Detail rows: one shape for all report types, tagged with the feeds they belong to."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterable
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedaudit.columns import FEED_DAY, MEASURES, RUN, SOURCE_RUN_ID
-from feedaudit.frames import lookup
-from feedaudit.functions.days import with_day
+from feedaudit.columns import FEED, FEED_DAY, MEASURES, RUN, SOURCE_RUN_ID
+from feedaudit.frames import lookup, union_all
+from feedaudit.functions.days import day_text, with_day, written_day
 from feedaudit.functions.measures import finite
 from feedaudit.functions.names import canonical
-from feedaudit.settings import ReportSpec
+from feedaudit.settings import AuditWindow, ReportSpec
 
 
 def standard_detail(source: DataFrame, report: ReportSpec) -> DataFrame:
@@ -30,22 +33,31 @@ def standard_detail(source: DataFrame, report: ReportSpec) -> DataFrame:
     )
 
 
-def rows_of_runs(detail: DataFrame, runs: DataFrame) -> DataFrame:
-    """The detail rows of the given feed runs, each with its ``provider``.
+def rows_of_runs(details: Iterable[DataFrame], runs: DataFrame) -> DataFrame:
+    """The rows of the given feed runs in any of the detail frames, each with its ``provider``.
 
     Rows are neither filtered by day nor de-duplicated: doubling is what the audit looks for.
     """
-    return detail.join(lookup(runs.select(*RUN, "provider")), RUN)
+    wanted = lookup(runs.select(*RUN, "provider"))
+    return union_all(detail.join(wanted, RUN) for detail in details)
+
 
+def rows_on_days(rows: DataFrame, days: DataFrame, *carried: Column) -> DataFrame:
+    """Of rows with ``daily`` as delivered, those on the given feed days, with ``daily`` as a date.
 
-def rows_on_days(rows: DataFrame, days: DataFrame) -> DataFrame:
-    """The rows whose feed and day are among ``days``."""
-    return rows.join(lookup(days.select(*FEED_DAY)), FEED_DAY, "left_semi")
+    ``carried`` are further columns of ``days`` to add to their rows.
+    """
+    wanted = lookup(days.select(*FEED_DAY, day_text("daily").alias("written"), *carried))
+    keyed = rows.withColumn("written", written_day()).drop("daily")
+    return keyed.join(wanted, [*FEED, "written"]).drop("written")
 
 
-def undated(rows: DataFrame) -> DataFrame:
+def undated(rows: DataFrame, window: AuditWindow) -> DataFrame:
     """The rows, as delivered, that no daily total counts because their day is unusable."""
-    return with_day(rows, into="day").where(F.col("day").isNull()).drop("day")
+    # Nearly all rows spell one of the window's days, and need not be parsed to be let through.
+    usual = [f"{window.first_day + timedelta(days=n):%Y/%m/%d}" for n in range(window.days)]
+    doubtful = rows.where(F.col("daily").isNull() | ~F.col("daily").isin(usual))
+    return with_day(doubtful, into="day").where(F.col("day").isNull()).drop("day")
 
 
 def identified_items(rows: DataFrame) -> DataFrame:

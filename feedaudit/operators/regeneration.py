@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from feedaudit.columns import FEED, FEED_DAY, MEASURES, POS_SALES, ROWS, SOURCE_RUN_ID, TOTALS
 from feedaudit.frames import lookup, materialize, union_all
-from feedaudit.functions.days import dated, with_day
+from feedaudit.functions.days import dated, day_text, written_day
 from feedaudit.functions.measures import finite, quantity, total, totals_of_rows
 from feedaudit.functions.names import first_label
 from feedaudit.operators.extract import identified_items, rows_on_days
@@ -21,21 +21,22 @@ ITEM_DAY = [*FEED_DAY, "store", "product"]
 
 
 def standard_rescrapes(source: DataFrame) -> DataFrame:
-    """The re-scraped rows that have a day, with all three measures under their standard names."""
+    """Re-scraped rows with all three measures cleaned and renamed; ``daily`` stays as delivered."""
     measures = {name: column for report in REPORTS for name, column in report.measures.items()}
     cleaned = (finite(measures[name]).alias(name) for name in MEASURES)
-    return dated(source).select(*ITEM_DAY, "attempt", "loaded_at", *cleaned)
+    return source.select(*ITEM_DAY, "attempt", "loaded_at", *cleaned)
 
 
 def highest_attempts(rescrapes: DataFrame) -> DataFrame:
-    """All rows of each feed day's highest attempt."""
+    """Of re-scraped rows with ``daily`` as a date, those of each feed day's highest attempt."""
     highest = rescrapes.groupBy(*FEED_DAY).agg(F.max("attempt").alias("attempt"))
     return rescrapes.join(lookup(highest), [*FEED_DAY, "attempt"], "left_semi")
 
 
 def attempt_totals(rescrapes: DataFrame) -> DataFrame:
     """The four totals of every attempt, without the other report type's measures."""
-    return only_own_measures(rescrapes).groupBy(*FEED_DAY, "attempt").agg(*totals_of_rows())
+    attempts = only_own_measures(rescrapes).groupBy(*FEED, written_day(), "attempt")
+    return dated(attempts.agg(*totals_of_rows()))
 
 
 def replacement_rows(rescrapes: DataFrame, flagged: DataFrame) -> DataFrame:
@@ -62,9 +63,9 @@ def regenerate(rows: DataFrame, flagged: DataFrame, rescrapes: DataFrame) -> Dat
 def purge(source: DataFrame, report: ReportSpec, deliveries: DataFrame) -> DataFrame:
     """A report's source table without the rows of the given runs and days, otherwise unchanged."""
     doomed = deliveries.where(F.col("report_type") == report.name).select(
-        "client", F.col("run_id").alias(SOURCE_RUN_ID), F.col("daily").alias("day")
+        "client", F.col("run_id").alias(SOURCE_RUN_ID), day_text("daily").alias("day")
     )
-    kept = with_day(source, into="day").join(lookup(doomed), doomed.columns, "left_anti")
+    kept = source.withColumn("day", written_day()).join(lookup(doomed), doomed.columns, "left_anti")
     return kept.select(*source.columns)
 
 
@@ -106,7 +107,7 @@ def rescrape_outcomes(scored: DataFrame, rescrapes: DataFrame) -> DataFrame:
 
 
 def item_changes(rows: DataFrame, replacements: DataFrame) -> DataFrame:
-    """Per replaced day, how many store and product items changed in which way."""
+    """Per replaced day, how many store and product items of the delivered rows changed, and how."""
     nothing = F.lit(None).cast("double")
     amount = F.coalesce(quantity(), F.lit(0.0))
     replaced = rows_on_days(rows, replacements.select(*FEED_DAY).distinct())

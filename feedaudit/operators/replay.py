@@ -59,12 +59,14 @@ def replay_audits(
         all_runs.where(is_selected(whole_span)),
         by=[*FEED_DAY, *RUN_DATES, "seen_from"],
     )
+    # Feeds are brought together while they are small, and nothing is shuffled after the copying.
     totals = (
-        parts.withColumn("audit_date", F.explode(F.array_union(*map(audits_selecting, RUN_DATES))))
+        parts.repartition(*FEED)
+        .withColumn("audit_date", F.explode(F.array_union(*map(audits_selecting, RUN_DATES))))
         .groupBy("audit_date", *FEED_DAY)
         .agg(*totals_of_totals())
     )
-    scored = score_feed_days(totals, rule, series=["audit_date", *FEED])
+    scored = score_feed_days(totals, rule, series=[*FEED, "audit_date"])
     return scored.where("flagged").select(*totals.columns)
 
 

@@ -9,17 +9,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedaudit.columns import FEED_DAY, RUN, RUN_DAY
-from feedaudit.functions.days import dated
+from feedaudit.columns import FEED_DAY, RUN
+from feedaudit.functions.days import dated, written_day
 from feedaudit.functions.measures import finite, total, totals_of_rows, totals_of_totals
 
 
 def run_day_totals(detail: DataFrame, *also_by: Column) -> DataFrame:
-    """The four totals per run and day, without the rows whose day is unusable.
-
-    These are partial sums: a day delivered both with and without padding has two rows.
-    """
-    return dated(detail.groupBy(*RUN_DAY, *also_by).agg(*totals_of_rows()))
+    """The four totals per run and day, without the rows whose day is unusable."""
+    return dated(detail.groupBy(*RUN, written_day(), *also_by).agg(*totals_of_rows()))
 
 
 def daily_totals(run_days: DataFrame, runs: DataFrame, by: Sequence[str] = FEED_DAY) -> DataFrame:

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedaudit.columns import FEED_DAY, MEASURES, ROWS
-from feedaudit.frames import lookup
 from feedaudit.operators import diagnosis, summaries
 from feedaudit.operators.exploration import sample_per_group
 from feedaudit.operators.extract import rows_on_days
@@ -19,7 +18,7 @@ def flagged_day_evidence(
     """Export the raw rows behind every flagged day as CSV, and read them back."""
     audit = open_audit(spark, data_dir, window)
     exports = scratch_exports(spark)
-    exports.write_evidence(rows_on_days(audit.rows, audit.flagged_days))
+    exports.write_evidence(rows_on_days(audit.delivered_rows, audit.flagged_days))
     return exports.read_evidence()
 
 
@@ -32,9 +31,9 @@ def review_sample(
 ) -> DataFrame:
     """Up to ``size`` random raw rows of each flagged day, for a quick check by hand."""
     audit = open_audit(spark, data_dir, window)
-    days = lookup(audit.flagged_days.select(*FEED_DAY, F.col(ROWS).alias("day_rows")))
-    columns = [*days.columns, "run_id", "store", "product", *MEASURES]
-    return sample_per_group(audit.rows.join(days, FEED_DAY).select(columns), FEED_DAY, size, seed)
+    rows = rows_on_days(audit.delivered_rows, audit.flagged_days, F.col(ROWS).alias("day_rows"))
+    shown = rows.select(*FEED_DAY, "day_rows", "run_id", "store", "product", *MEASURES)
+    return sample_per_group(shown, FEED_DAY, size, seed)
 
 
 def flagged_day_runs(
@@ -50,7 +49,7 @@ def repeated_row_days(
 ) -> DataFrame:
     """The days with literally repeated rows, and whether the fences caught them."""
     audit = open_audit(spark, data_dir, window)
-    repeats = diagnosis.repeated_row_days(audit.rows)
+    repeats = diagnosis.repeated_row_days(audit.delivered_rows)
     return diagnosis.mark_flagged(repeats, audit.flagged_days, "flagged")
 
 
@@ -59,7 +58,7 @@ def store_dropouts(
 ) -> DataFrame:
     """The usual stores absent on flagged days, which tell a cut-off download from wrong values."""
     audit = open_audit(spark, data_dir, window)
-    return diagnosis.store_dropouts(audit.rows, audit.scored_days)
+    return diagnosis.store_dropouts(audit.delivered_rows, audit.scored_days)
 
 
 def report_type_crosscheck(

@@ -65,7 +65,7 @@ def rescrape_item_changes(
     """What the site had got wrong on each re-scraped flagged day, item by item."""
     audit = open_audit(spark, data_dir, window)
     replacements = regeneration.replacement_rows(audit.rescrapes, audit.flagged_days)
-    return regeneration.item_changes(audit.rows, replacements)
+    return regeneration.item_changes(audit.delivered_rows, replacements)
 
 
 def regenerate_until_stable(

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from feedaudit.columns import FEED, MEASURES, TOTALS
+from feedaudit.functions.days import dated
 from feedaudit.operators.regeneration import highest_attempts, standard_rescrapes
 from feedaudit.sources.merged import MergedTable
 from feedaudit.sources.storage import publish
@@ -30,7 +31,7 @@ class NewestRescrapes(StreamJob):
         self.rows = MergedTable(spark, f"{folder}/rows", _ROWS_SCHEMA, "daily", highest_attempts)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return standard_rescrapes(stream)
+        return dated(standard_rescrapes(stream))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.rows.merge(batch, batch_id)

@@ -1,65 +1,58 @@
 """A separate star per client, so that access can be granted folder by folder.
 
-Every table is partitioned by client: ``<folder>/<table>/client_id=<id>`` holds one client's rows
-and nothing about any other.
+``<folder>/client_id=<id>`` holds one client's whole star and nothing about any other. A client's
+dimensions are a handful of rows each, so they share the files of its facts rather than multiply
+the number of tiny files by four; ``table_name`` says which table a row belongs to.
 """
 
-from functools import partial
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedaudit.frames import cluster_by, materialize
-from feedaudit.session import run_together
-from feedaudit.sources.storage import read_if_present
+from feedaudit.frames import cluster_by, materialize, union_all
+from feedaudit.sources.schemas import ddl
 from feedaudit.warehouse.star import CLIENTS, DAYS, INDICATORS, PROVIDERS, Star, StarTable
 
 _TABLES = (INDICATORS, DAYS, CLIENTS, PROVIDERS)
+_SCHEMA = ddl(
+    {"table_name": "string"} | {name: kind for t in _TABLES for name, kind in t.schema.items()}
+)
 
 
 def write_client_stars(star: Star, folder: str) -> None:
     """Give each client its facts and exactly the dimension rows that they refer to."""
 
-    def write(table: StarTable) -> None:
-        rows = star.facts
-        if table != INDICATORS:
-            used = rows.select(*{"client_id", table.key}).distinct()
-            rows = materialize(used.join(star.dimensions[table], table.key))
-        writer = cluster_by(rows, ["client_id"]).write.option("partitionOverwriteMode", "static")
-        writer.parquet(f"{folder}/{table.name}", mode="overwrite", partitionBy="client_id")
+    def referred_to(table: StarTable) -> DataFrame:
+        used = star.facts.select(*dict.fromkeys(["client_id", table.key])).distinct()
+        return _tagged(used.join(star.dimensions[table], table.key), table)
 
-    run_together(star.facts.sparkSession, *(partial(write, table) for table in _TABLES))
+    dimensions = materialize(union_all(map(referred_to, star.dimensions), allow_missing=True))
+    rows = union_all([_tagged(star.facts, INDICATORS), dimensions], allow_missing=True)
+    writer = cluster_by(rows, ["client_id"]).write.option("partitionOverwriteMode", "static")
+    writer.parquet(folder, mode="overwrite", partitionBy="client_id")
 
 
 def read_client_star(spark: SparkSession, folder: str, client_id: int) -> Star:
-    """One client's star, read from that client's folders alone."""
-
-    def read(table: StarTable) -> DataFrame:
-        own_folder = f"{folder}/{table.name}/client_id={client_id:d}"
-        rows = read_if_present(spark, own_folder, table.schema)
-        return rows.withColumn("client_id", F.lit(client_id).cast("bigint")).select(*table.schema)
-
-    return Star(*map(read, _TABLES))
+    """One client's star, read from that client's folder alone."""
+    rows = spark.read.schema(_SCHEMA).parquet(f"{folder}/client_id={client_id:d}")
+    rows = rows.withColumn("client_id", F.lit(client_id).cast("bigint"))
+    return Star(*(rows.where(_is_of(table)).select(*table.schema) for table in _TABLES))
 
 
 def describe_client_stars(spark: SparkSession, folder: str) -> DataFrame:
     """One row per written star: its client's name, its tables' sizes and its newest execution."""
-
-    def read(table: StarTable) -> DataFrame:
-        schema = {**table.schema, "client_id": "bigint"}
-        return read_if_present(spark, f"{folder}/{table.name}", schema)
-
-    def sizes(table: StarTable, name: str) -> DataFrame:
-        return read(table).groupBy("client_id").agg(F.count("*").alias(name))
-
-    counts = ["fact_rows", "day_rows", "provider_rows"]
-    return (
-        read(INDICATORS)
-        .groupBy("client_id")
-        .agg(F.count("*").alias("fact_rows"), F.max("execution_id").alias("latest_execution_id"))
-        .join(read(CLIENTS), "client_id", "left")
-        .join(sizes(DAYS, "day_rows"), "client_id", "left")
-        .join(sizes(PROVIDERS, "provider_rows"), "client_id", "left")
-        .fillna(0, counts)
-        .select("client_id", "client", *counts, "latest_execution_id")
+    rows = spark.read.schema(_SCHEMA).parquet(folder)
+    return rows.groupBy("client_id").agg(
+        F.max("client").alias("client"),
+        F.count_if(_is_of(INDICATORS)).alias("fact_rows"),
+        F.count_if(_is_of(DAYS)).alias("day_rows"),
+        F.count_if(_is_of(PROVIDERS)).alias("provider_rows"),
+        F.max("execution_id").alias("latest_execution_id"),
     )
+
+
+def _tagged(rows: DataFrame, table: StarTable) -> DataFrame:
+    return rows.withColumn("table_name", F.lit(table.name))
+
+
+def _is_of(table: StarTable) -> Column:
+    return F.col("table_name") == table.name

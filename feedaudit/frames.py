@@ -48,8 +48,8 @@ def lookup(frame: DataFrame) -> DataFrame:
 def cluster_by(frame: DataFrame, keys: list[str]) -> DataFrame:
     """Bring each key's rows into one task, so that they are written to one file.
 
-    A key with more than ``spark.feedaudit.maxGroupRowsPerTask`` rows is cut into as many
-    pieces as it needs. ``frame`` is counted first, so it should be stored or materialized.
+    A key with more than ``spark.feedaudit.maxGroupRowsPerTask`` rows is spread over as many
+    adjacent tasks as it needs. ``frame`` is counted first, so it should be stored or materialized.
     """
     tasks = _setting(frame, "spark.sql.shuffle.partitions", 200)
     limit = _setting(frame, GROUP_ROWS_SETTING, DEFAULT_GROUP_ROWS)
@@ -59,8 +59,9 @@ def cluster_by(frame: DataFrame, keys: list[str]) -> DataFrame:
         return frame.repartition(tasks, *keys)
     # The input partition spreads even identical rows, and is the same when a task is retried.
     piece = F.pmod(F.spark_partition_id(), F.coalesce("pieces", F.lit(1)))
-    salted = frame.join(lookup(oversized), keys, "left").withColumn("piece", piece)
-    return salted.repartition(tasks, *keys, "piece").select(*frame.columns)
+    task = F.pmod(F.hash(*keys) + piece, F.lit(tasks)).cast("int")
+    salted = frame.join(lookup(oversized), keys, "left")
+    return salted.repartitionById(tasks, task).select(*frame.columns)
 
 
 def _setting(frame: DataFrame, key: str, default: int) -> int:

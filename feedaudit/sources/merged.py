@@ -42,8 +42,10 @@ class MergedTable:
         if journal.names(f"{_DONE}{delivery}"):
             return
         rows = conform(rows, self.schema)
-        touched = [row[0] for row in rows.select(self.partition).distinct().collect()]
-        stored = self.read().where(F.col(self.partition).isin(touched))
+        # As text, since a date that is centuries off would not survive the trip through Python.
+        partition = F.col(self.partition).cast("string")
+        touched = [row[0] for row in rows.select(partition).distinct().collect()]
+        stored = self.read().where(partition.isin(touched))
         merged = conform(self.combine(stored.unionByName(rows)), self.schema)
         merged.write.parquet(journal.path, mode="overwrite")
         journal.mark(f"{_PENDING}{delivery}")

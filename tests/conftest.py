@@ -8,6 +8,8 @@ from feedaudit import session_builder
 from tests.awkward_data import awkward_tables
 from tests.support import write_tables
 
+QUICK_JIT = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,6 +19,8 @@ def spark(tmp_path_factory):
         .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
+        # On small tables the optimizing JIT compiler costs more time than it saves.
+        .config("spark.driver.extraJavaOptions", QUICK_JIT)
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
         # A zone with daylight saving time, to expose any dependence on the session's zone.

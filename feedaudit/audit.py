@@ -94,7 +94,7 @@ class Audit:
     @cached_property
     def scored_days(self) -> DataFrame:
         """The daily totals with their fences and verdicts."""
-        return score_feed_days(self.daily_totals, self.rule)
+        return score_feed_days(self.daily_totals, self.rule, self.reports)
 
     @cached_property
     def flagged_days(self) -> DataFrame:

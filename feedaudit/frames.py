@@ -12,8 +12,8 @@ from feedaudit.session import shared_folder
 BROADCAST_BYTES_SETTING = "spark.feedaudit.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
-GROUP_ROWS_SETTING = "spark.feedaudit.maxGroupRowsPerTask"
-DEFAULT_GROUP_ROWS = 1_000_000
+SPLIT_ROWS_SETTING = "spark.feedaudit.minRowsToSplit"
+DEFAULT_SPLIT_ROWS = 100_000
 
 _VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
 _HASH_ENTRY_BYTES = 48
@@ -45,23 +45,36 @@ def lookup(frame: DataFrame) -> DataFrame:
     return F.broadcast(computed) if _size_in_bytes(computed) <= limit else computed
 
 
+def spread(frame: DataFrame, keys: list[str]) -> DataFrame:
+    """Shuffle by ``keys`` over all tasks, for rows that are few now but costly in the next step.
+
+    Adaptive execution goes by bytes, and would give such rows to one or two tasks.
+    """
+    return frame.repartition(_tasks(frame), *keys)
+
+
 def cluster_by(frame: DataFrame, keys: list[str]) -> DataFrame:
     """Bring each key's rows into one task, so that they are written to one file.
 
-    A key with more than ``spark.feedaudit.maxGroupRowsPerTask`` rows is spread over as many
-    adjacent tasks as it needs. ``frame`` is counted first, so it should be stored or materialized.
+    A hot key, one with more than half of a task's fair share of the rows, is cut into pieces
+    for adjacent tasks, unless it has at most ``spark.feedaudit.minRowsToSplit`` rows. ``frame``
+    is counted first, so it should be stored or materialized.
     """
-    tasks = _setting(frame, "spark.sql.shuffle.partitions", 200)
-    limit = _setting(frame, GROUP_ROWS_SETTING, DEFAULT_GROUP_ROWS)
-    sizes = frame.groupBy(*keys).agg(F.ceil(F.count("*") / limit).alias("pieces"))
-    oversized = sizes.where(F.col("pieces") > 1)
-    if oversized.isEmpty():
-        return frame.repartition(tasks, *keys)
+    sizes = frame.groupBy(*keys).count()
+    rows, largest = sizes.agg(F.sum("count"), F.max("count")).fillna(0).first()
+    tasks = _tasks(frame)
+    limit = max(rows // (2 * tasks), _setting(frame, SPLIT_ROWS_SETTING, DEFAULT_SPLIT_ROWS))
+    if largest <= limit:
+        return spread(frame, keys)
+    hot = sizes.where(F.col("count") > limit).withColumnRenamed("count", "hot_rows")
     # The input partition spreads even identical rows, and is the same when a task is retried.
-    piece = F.pmod(F.spark_partition_id(), F.coalesce("pieces", F.lit(1)))
+    piece = F.coalesce(F.spark_partition_id() % F.ceil(F.col("hot_rows") / limit), F.lit(0))
     task = F.pmod(F.hash(*keys) + piece, F.lit(tasks)).cast("int")
-    salted = frame.join(lookup(oversized), keys, "left")
-    return salted.repartitionById(tasks, task).select(*frame.columns)
+    return frame.join(lookup(hot), keys, "left").repartitionById(tasks, task).select(*frame.columns)
+
+
+def _tasks(frame: DataFrame) -> int:
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _setting(frame: DataFrame, key: str, default: int) -> int:

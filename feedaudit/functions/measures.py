@@ -43,9 +43,3 @@ def quantity() -> Column:
     """Units sold for a sellout row, units on hand for an inventory row."""
     report_type = F.col("report_type")
     return F.coalesce(*(F.when(report_type == spec.name, F.col(spec.quantity)) for spec in REPORTS))
-
-
-def own_measure(name: str) -> Column:
-    """The measure where it belongs to the row's report type, and null elsewhere."""
-    owners = [spec.name for spec in REPORTS if name in spec.measures]
-    return F.when(F.col("report_type").isin(owners), F.col(name))

@@ -1,4 +1,4 @@
-"""Hand-typed names and labels."""
+"""Identifying and labelling rows."""
 
 from collections.abc import Mapping
 
@@ -11,6 +11,11 @@ def canonical(name: Column | str) -> Column:
     return F.upper(F.trim(name))
 
 
+def content_hash(*columns: str) -> Column:
+    """A 64-bit hash of the columns. Spark's own skips nulls, so it is also told where they are."""
+    return F.xxhash64(*columns, *map(F.isnull, columns))
+
+
 def first_label(cases: Mapping[str, Column], otherwise: str) -> Column:
     """The first label whose condition holds. A null condition does not hold."""
     return F.coalesce(*(F.when(holds, label) for label, holds in cases.items()), F.lit(otherwise))

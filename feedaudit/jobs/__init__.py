@@ -1 +1 @@
-"""Batch jobs: they run operators, write the results to the places given, and are safe to repeat."""
+"""Batch jobs: they run the operators and write the results to the places given."""

@@ -25,9 +25,10 @@ def run_backfill(audit: Audit, first_date: date, folder: str) -> None:
 
     Each date is a partition. Dates in the range are replaced, and all others stay.
     """
-    findings = materialize(
-        replay_audits(audit.run_days, audit.all_runs, first_date, audit.window, audit.rule)
+    replayed = replay_audits(
+        audit.run_days, audit.all_runs, first_date, audit.window, audit.rule, audit.reports
     )
+    findings = materialize(replayed)
     now_clean = (
         read_backfill(findings.sparkSession, folder)
         .where(F.col("audit_date").between(first_date, audit.window.audit_date))

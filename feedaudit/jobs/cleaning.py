@@ -1,4 +1,7 @@
-"""Jobs that write cleaner copies of the detail rows. The source tables are never changed."""
+"""Jobs that write cleaner copies of the detail rows.
+
+The source tables are never changed, and an earlier copy is never overwritten.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +14,7 @@ from feedaudit.operators.regeneration import current_items, purge, regenerate
 from feedaudit.operators.validation import with_status
 from feedaudit.settings import REPORTS, ReportSpec
 from feedaudit.sources.merged import MergedTable
+from feedaudit.sources.storage import write_new
 from feedaudit.sources.tables import SourceTables
 
 CURRENT_ITEMS_SCHEMA = {
@@ -33,7 +37,7 @@ def quarantine_bad_rows(tables: SourceTables, folder: str) -> DataFrame:
     for report in REPORTS:
         source = tables[report.table]
         bad = with_status(source, report, tables["scrape_runs"]).where(F.col("status") != "ok")
-        bad = _rewrite(bad, f"{folder}/quarantined_{report.table}")
+        bad = write_new(bad, f"{folder}/quarantined_{report.table}")
         bad_counts = bad.groupBy("client", "status").agg(F.count("*").alias("row_count"))
         # The sound rows are the rest, which saves validating the table a second time.
         sound = _rows_per_client(report, source, bad).select(
@@ -54,7 +58,7 @@ def purge_flagged(audit: Audit, folder: str) -> DataFrame:
     counts = []
     for report in audit.reports:
         source = audit.tables[report.table]
-        purged = _rewrite(purge(source, report, doomed), f"{folder}/purged_{report.table}")
+        purged = write_new(purge(source, report, doomed), f"{folder}/purged_{report.table}")
         counts.append(_rows_per_client(report, source, purged))
     return union_all(counts).select(
         "report_type",
@@ -71,7 +75,7 @@ def regenerate_flagged(audit: Audit, folder: str) -> DataFrame:
     Returns the written table.
     """
     rows = regenerate(audit.rows, audit.flagged_days, audit.rescrapes)
-    return _rewrite(rows, f"{folder}/regenerated")
+    return write_new(rows, f"{folder}/regenerated")
 
 
 def current_items_table(spark: SparkSession, folder: str) -> MergedTable:
@@ -79,11 +83,6 @@ def current_items_table(spark: SparkSession, folder: str) -> MergedTable:
     return MergedTable(spark, folder, CURRENT_ITEMS_SCHEMA, "daily", current_items)
 
 
-def _rewrite(frame: DataFrame, path: str) -> DataFrame:
-    frame.write.parquet(path, mode="overwrite")
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
-
-
 def _rows_per_client(report: ReportSpec, whole: DataFrame, part: DataFrame) -> DataFrame:
     """How many rows each client has in a table and in a part of it."""
     return (

@@ -12,12 +12,8 @@ from pyspark.sql import functions as F
 
 from feedaudit.columns import FEED_DAY
 from feedaudit.frames import materialize
-from feedaudit.functions.measures import quantity
 from feedaudit.models.symptoms import SHARES, SHIFTS
-from feedaudit.operators.regeneration import attempt_totals
-
-# A day was faulty if its quantity is off by more than this share of the re-scraped one.
-FAULT_TOLERANCE = 0.2
+from feedaudit.operators.regeneration import with_fault_labels
 
 # Tasks finish in any order, which stirs the last bits of a fit. Rounding makes scores repeat.
 _WEIGHT_DECIMALS = 3
@@ -53,15 +49,6 @@ class FaultModel:
         return 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept))))
 
 
-def with_fault_labels(symptoms: DataFrame, rescrapes: DataFrame) -> DataFrame:
-    """Add ``was_faulty``, judged by each day's highest attempt; null if it was not re-scraped."""
-    new = F.col("new_quantity")
-    newest = attempt_totals(rescrapes).groupBy(*FEED_DAY)
-    truth = newest.agg(F.max_by(quantity(), "attempt").alias("new_quantity"))
-    was_faulty = F.abs(F.col("quantity") - new) > FAULT_TOLERANCE * F.abs(new)
-    return symptoms.join(truth, FEED_DAY, "left").withColumn("was_faulty", was_faulty).drop(new)
-
-
 def score_later_days(symptoms: DataFrame, rescrapes: DataFrame, trained_until: date) -> DataFrame:
     """Train on the days up to ``trained_until`` and score all later ones.
 

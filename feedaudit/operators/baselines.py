@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedaudit.columns import FEED, FEED_DAY
+from feedaudit.frames import spread
 from feedaudit.functions.days import dated, written_day
 from feedaudit.functions.fences import fences_of_sorted, outside
 from feedaudit.functions.measures import quantity, total
@@ -96,7 +97,7 @@ def peel_outliers(
     rounds = F.aggregate(all_values, unpeeled, peel)["rounds"]
     broken = F.transform("rounds", lambda bounds: outside(F.col(metric), bounds))
     return (
-        totals.dropna(subset=[metric])
+        spread(totals.dropna(subset=[metric]), list(series))
         .groupBy(*series)
         .agg(F.sort_array(F.collect_list(day)).alias("days"))
         .withColumn("rounds", rounds)

@@ -1,19 +1,20 @@
-"""What the fences cannot see: absent days, unselected runs, late rows and overlapping scrapes."""
+"""What the fences cannot see: absent or frozen days, skipped or late rows, overlapping runs."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedaudit.columns import FEED, FEED_DAY, ROWS, RUN
+from feedaudit.columns import FEED, FEED_DAY, MEASURES, ROWS, RUN
 from feedaudit.functions.days import (
     dated,
     days_between,
     first_audit_to_see,
     in_window,
     local_time,
+    with_day,
     written_day,
 )
 from feedaudit.functions.measures import quantity, total
-from feedaudit.functions.names import first_label
+from feedaudit.functions.names import content_hash, first_label
 from feedaudit.operators.feeds import is_selected
 from feedaudit.settings import AuditWindow
 
@@ -61,6 +62,55 @@ def blind_spots(run_days: DataFrame, all_runs: DataFrame, window: AuditWindow) -
     )
 
 
+def row_accounting(
+    detail: DataFrame, run_log: DataFrame, all_runs: DataFrame, window: AuditWindow
+) -> DataFrame:
+    """Per report type and client, how many rows the audit counts and why it skips the others.
+
+    Every detail row has exactly one ``fate``, so the counts add up to the tables' sizes.
+    """
+    logged = run_log.select("client", F.col("id").alias("run_id"), F.lit(True).alias("logged"))
+    in_feeds = all_runs.select(*RUN, is_selected(window).alias("selected")).distinct()
+    fates = {
+        "unknown_run": F.col("logged").isNull(),
+        "no_audited_feed": F.col("selected").isNull(),
+        "run_not_in_window": ~F.col("selected"),
+        "unusable_day": F.col("daily").isNull(),
+    }
+    return (
+        with_day(detail.groupBy(*RUN, written_day()).count())
+        .join(logged, ["client", "run_id"], "left")
+        .join(in_feeds, RUN, "left")
+        .groupBy("report_type", "client", first_label(fates, "audited").alias("fate"))
+        .agg(F.sum("count").alias("row_count"))
+    )
+
+
+def frozen_days(rows: DataFrame) -> DataFrame:
+    """The feed days whose rows are exactly those of the day before, as from a cached page.
+
+    Such a day has ordinary totals, so no fence catches it. Days are compared by the sum of their
+    rows' 64-bit hashes, which needs no sorting and ignores row order. Days with a quantity of 0
+    are left out, as they are alike by nature.
+    """
+    content = ["store", "product", *MEASURES]
+    days = dated(
+        rows.groupBy(*FEED, written_day()).agg(
+            F.count("*").alias("row_count"),
+            total(quantity()).alias("quantity"),
+            F.sum(content_hash(*content).cast("decimal(28, 0)")).alias("fingerprint"),
+        )
+    )
+    by_day = Window.partitionBy(*FEED).orderBy("daily")
+    follows = F.datediff("daily", F.lag("daily").over(by_day)) == 1
+    frozen = follows & (F.col("fingerprint") == F.lag("fingerprint").over(by_day))
+    return (
+        days.withColumn("frozen", frozen)
+        .where(F.col("frozen") & (F.col("quantity") != 0))
+        .select(*FEED_DAY, "row_count", "quantity")
+    )
+
+
 def freshness(
     feeds: DataFrame, all_runs: DataFrame, detail: DataFrame, window: AuditWindow
 ) -> DataFrame:

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedaudit.functions.days import dated, week_start, written_day
-from feedaudit.functions.measures import finite, quantity, total
+from feedaudit.functions.measures import quantity, total
+from feedaudit.functions.names import content_hash
 from feedaudit.operators.extract import identified_items
-from feedaudit.settings import ReportSpec
 
 _SITE = ["report_type", "provider"]
 
@@ -19,12 +19,6 @@ def totals_by_day(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
     return dated(rows.groupBy(written_day()).agg(*sums))
 
 
-def client_totals(source: DataFrame, report: ReportSpec) -> DataFrame:
-    """Control totals of a combined tenant table: rows and source measures per client and host."""
-    sums = (total(finite(name)).alias(name) for name in report.measures.values())
-    return source.groupBy("client", "source_host").agg(F.count("*").alias("row_count"), *sums)
-
-
 def describe_days(totals: DataFrame, metrics: Sequence[str]) -> DataFrame:
     """One row of summary statistics per metric of a table with one row per day.
 
@@ -90,18 +84,17 @@ def sample_per_group(rows: DataFrame, group: Sequence[str], size: int, seed: int
     exponential tickets, the gap to the next lowest is exponential with rate n, n - 1, and so on.
     """
     columns = rows.columns
-    # A hash skips nulls, so it is also told where they are.
-    content = F.xxhash64(F.lit(seed), *columns, *map(F.isnull, columns))
 
     def add_gap(ticket: Column, rank: Column) -> Column:
-        uniform = (F.shiftrightunsigned(F.xxhash64("content", rank), 11) + 1) / float(2**53)
+        bits = F.xxhash64(F.lit(seed), "content", rank)
+        uniform = (F.shiftrightunsigned(bits, 11) + 1) / float(2**53)
         return ticket - F.log(uniform) / (F.col("copies") - rank)
 
     lowest_first = Window.partitionBy(*group).orderBy("ticket", "content")
     return (
         rows.groupBy(*columns)
         .agg(F.count("*").alias("copies"))
-        .withColumn("content", content)
+        .withColumn("content", content_hash(*columns))
         .withColumn("rank", F.explode(F.sequence(F.lit(0), F.least("copies", F.lit(size)) - 1)))
         .withColumn("ticket", F.aggregate(F.sequence(F.lit(0), "rank"), F.lit(0.0), add_gap))
         .withColumn("place", F.row_number().over(lowest_first))

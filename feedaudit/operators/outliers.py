@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 
 from feedaudit.columns import FEED, MEASURES, ROWS
 from feedaudit.functions.fences import direction, fences, outside, quartiles
-from feedaudit.functions.measures import own_measure
 from feedaudit.operators.totals import series_totals
-from feedaudit.settings import OUTER_FENCES, FenceRule
+from feedaudit.settings import OUTER_FENCES, REPORTS, FenceRule, ReportSpec
 
 
 def fences_of(metric: str) -> Column:
@@ -63,16 +62,24 @@ def score_days(
 
 
 def score_feed_days(
-    totals: DataFrame, rule: FenceRule = OUTER_FENCES, series: Sequence[str] = FEED
+    totals: DataFrame,
+    rule: FenceRule = OUTER_FENCES,
+    reports: Sequence[ReportSpec] = REPORTS,
+    series: Sequence[str] = FEED,
 ) -> DataFrame:
-    """:func:`score_days` for feeds of any report type, each tested on its own KPIs only."""
-    scored = score_days(only_own_measures(totals), series, MEASURES, ROWS, rule)
+    """:func:`score_days` for feeds of several report types, each tested on its own KPIs only."""
+    scored = score_days(only_own_measures(totals, reports), series, MEASURES, ROWS, rule)
     return scored.withColumns({name: F.coalesce(name, F.lit(0.0)) for name in MEASURES})
 
 
-def only_own_measures(frame: DataFrame) -> DataFrame:
-    """Blank the measures that belong to another report type than the row's."""
-    return frame.withColumns({name: own_measure(name) for name in MEASURES})
+def only_own_measures(frame: DataFrame, reports: Sequence[ReportSpec] = REPORTS) -> DataFrame:
+    """Blank the measures that the row's report type does not have."""
+
+    def own(name: str) -> Column:
+        without = [report.name for report in reports if name not in report.measures]
+        return F.when(~F.col("report_type").isin(without), F.col(name))
+
+    return frame.withColumns({name: own(name) for name in MEASURES})
 
 
 def audit_table(

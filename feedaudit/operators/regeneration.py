@@ -19,6 +19,9 @@ from feedaudit.settings import OUTER_FENCES, REPORTS, FenceRule, ReportSpec
 
 ITEM_DAY = [*FEED_DAY, "store", "product"]
 
+# A day was faulty if its quantity is off by more than this share of the re-scraped one.
+FAULT_TOLERANCE = 0.2
+
 
 def standard_rescrapes(source: DataFrame) -> DataFrame:
     """Re-scraped rows with all three measures cleaned and renamed; ``daily`` stays as delivered."""
@@ -39,6 +42,33 @@ def attempt_totals(rescrapes: DataFrame) -> DataFrame:
     return dated(attempts.agg(*totals_of_rows()))
 
 
+def with_fault_labels(days: DataFrame, rescrapes: DataFrame) -> DataFrame:
+    """Add ``was_faulty``: each day's ``quantity`` judged by its highest attempt, if it has one."""
+    new = F.col("new_quantity")
+    newest = attempt_totals(rescrapes).groupBy(*FEED_DAY)
+    truth = newest.agg(F.max_by(quantity(), "attempt").alias("new_quantity"))
+    was_faulty = F.abs(F.col("quantity") - new) > FAULT_TOLERANCE * F.abs(new)
+    return days.join(truth, FEED_DAY, "left").withColumn("was_faulty", was_faulty).drop(new)
+
+
+def flag_accuracy(scored: DataFrame, rescrapes: DataFrame) -> DataFrame:
+    """Per report type and site, how the flags on re-scraped days compare with what was wrong."""
+    days = with_fault_labels(scored.withColumn("quantity", quantity()), rescrapes)
+    flagged, faulty, caught = F.col("flagged"), F.col("was_faulty"), F.col("caught_days")
+    return (
+        days.dropna(subset=["was_faulty"])
+        .groupBy("report_type", "provider")
+        .agg(
+            F.count("*").alias("checked_days"),
+            F.count_if(flagged & faulty).alias("caught_days"),
+            F.count_if(flagged & ~faulty).alias("false_alarms"),
+            F.count_if(~flagged & faulty).alias("missed_days"),
+        )
+        .withColumn("flag_precision", F.try_divide(caught, caught + F.col("false_alarms")))
+        .withColumn("flag_recall", F.try_divide(caught, caught + F.col("missed_days")))
+    )
+
+
 def replacement_rows(rescrapes: DataFrame, flagged: DataFrame) -> DataFrame:
     """The rows that take the place of flagged days. Re-scrapes of other days are ignored."""
     return only_own_measures(highest_attempts(rows_on_days(rescrapes, flagged)))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedaudit.columns import FEED, FEED_DAY, MEASURES, TOTALS
+from feedaudit.frames import spread
 from feedaudit.functions.days import days_between, first_audit_to_see
 from feedaudit.functions.fences import fences
 from feedaudit.functions.measures import totals_of_totals
@@ -20,7 +21,7 @@ from feedaudit.operators.outliers import (
     with_fences,
 )
 from feedaudit.operators.totals import daily_totals, run_day_totals
-from feedaudit.settings import OUTER_FENCES, REPORTS, AuditWindow, FenceRule
+from feedaudit.settings import OUTER_FENCES, REPORTS, AuditWindow, FenceRule, ReportSpec
 
 
 def run_days_by_arrival(detail: DataFrame) -> DataFrame:
@@ -34,6 +35,7 @@ def replay_audits(
     first_date: date,
     last: AuditWindow,
     rule: FenceRule = OUTER_FENCES,
+    reports: Sequence[ReportSpec] = REPORTS,
 ) -> DataFrame:
     """What the audit flags on every ``audit_date`` from ``first_date`` to that of ``last``.
 
@@ -61,12 +63,12 @@ def replay_audits(
     )
     # Feeds are brought together while they are small, and nothing is shuffled after the copying.
     totals = (
-        parts.repartition(*FEED)
+        spread(parts, FEED)
         .withColumn("audit_date", F.explode(F.array_union(*map(audits_selecting, RUN_DATES))))
         .groupBy("audit_date", *FEED_DAY)
         .agg(*totals_of_totals())
     )
-    scored = score_feed_days(totals, rule, series=[*FEED, "audit_date"])
+    scored = score_feed_days(totals, rule, reports, series=[*FEED, "audit_date"])
     return scored.where("flagged").select(*totals.columns)
 
 

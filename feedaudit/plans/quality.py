@@ -55,6 +55,22 @@ def missing_days(
     return coverage.missing_days(audit.feeds, audit.runs, audit.daily_totals, window)
 
 
+def audit_row_accounting(
+    spark: SparkSession, data_dir: str, window: AuditWindow = DEFAULT_WINDOW
+) -> DataFrame:
+    """What becomes of each client's detail rows: audited, or skipped for which reason."""
+    audit = open_audit(spark, data_dir, window)
+    run_log = audit.tables["scrape_runs"]
+    return coverage.row_accounting(audit.detail, run_log, audit.all_runs, window)
+
+
+def frozen_days(
+    spark: SparkSession, data_dir: str, window: AuditWindow = DEFAULT_WINDOW
+) -> DataFrame:
+    """The days on which a site delivered exactly the previous day's rows again."""
+    return coverage.frozen_days(open_audit(spark, data_dir, window).delivered_rows)
+
+
 def feed_freshness(
     spark: SparkSession, data_dir: str, window: AuditWindow = DEFAULT_WINDOW
 ) -> DataFrame:

@@ -59,6 +59,14 @@ def rescrape_outcomes(
     return regeneration.rescrape_outcomes(audit.scored_days, audit.rescrapes)
 
 
+def flag_accuracy(
+    spark: SparkSession, data_dir: str, window: AuditWindow = DEFAULT_WINDOW
+) -> DataFrame:
+    """Each site's caught faults, missed faults and false alarms, going by its re-scraped days."""
+    audit = open_audit(spark, data_dir, window)
+    return regeneration.flag_accuracy(audit.scored_days, audit.rescrapes)
+
+
 def rescrape_item_changes(
     spark: SparkSession, data_dir: str, window: AuditWindow = DEFAULT_WINDOW
 ) -> DataFrame:

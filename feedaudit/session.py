@@ -37,7 +37,8 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    return tempfile.mkdtemp(prefix="feedaudit-")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="feedaudit-"))
+    return spark.sparkContext.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:

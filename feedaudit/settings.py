@@ -5,7 +5,7 @@ from dataclasses import dataclass, field
 from datetime import date, datetime, time, timedelta
 from zoneinfo import ZoneInfo
 
-from feedaudit.columns import ON_HAND, POS_QTY, POS_SALES
+from feedaudit.columns import MEASURES, ON_HAND, POS_QTY, POS_SALES
 
 # The audit is due every morning at this local time, before clients open their dashboards.
 BUSINESS_ZONE = "America/Mexico_City"
@@ -16,14 +16,19 @@ AUDIT_TIME = time(9, 30)
 class ReportSpec:
     """A report type: its registry name, its detail table and its KPIs.
 
-    ``measures`` maps each KPI to the source column it is read from. The first KPI is the
-    report's *quantity*, the figure used by analyses that look at a single one.
+    ``measures`` maps each KPI, a measure of the warehouse, to the source column it is read from.
+    The first KPI is the report's *quantity*, the figure used by analyses that look at a single
+    one. For other KPIs or series keys, see ``feedaudit.operators.outliers.audit_table``.
     """
 
     name: str
     table: str
     measures: Mapping[str, str] = field(hash=False)
 
+    def __post_init__(self) -> None:
+        if not self.measures or not set(self.measures) <= set(MEASURES):
+            raise ValueError(f"The KPIs of {self.name} must be one or more of {MEASURES}")
+
     @property
     def kpis(self) -> list[str]:
         return list(self.measures)

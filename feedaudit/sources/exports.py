@@ -48,7 +48,8 @@ class Exports:
         write_csv(rows.orderBy(*REPORT_KEY), self.report_path(name))
 
     def read_report(self, name: str) -> DataFrame:
-        return csv_reader(self.spark, REPORT_SCHEMA).load(self.report_path(name))
+        rows = csv_reader(self.spark, REPORT_SCHEMA).load(self.report_path(name))
+        return rows.fillna("", "daily")
 
     def report_path(self, name: str) -> str:
         return f"{self.folder}/results_{name.lower()}"

@@ -23,7 +23,7 @@ class MergedTable:
 
     Attributes:
         partition: a column with few distinct values, such as a day, that is never null.
-        combine: reduces stored and delivered rows together to the rows to keep.
+        combine: reduces stored and delivered rows to the rows to keep, emptying no partition.
     """
 
     spark: SparkSession

@@ -19,11 +19,22 @@ def create_database(spark: SparkSession, name: str, location: str | None = None)
 
 
 def publish(frame: DataFrame, table: str) -> None:
-    """Make ``frame`` the contents of a catalog table.
+    """Make ``frame`` the contents of a catalog table, which is created once and keeps its grants.
 
-    The rows are computed first, so a job that fails leaves readers the previous contents.
+    The rows are computed first, so a query that fails leaves readers the previous contents.
     """
-    materialize(frame).write.saveAsTable(table, format="parquet", mode="overwrite")
+    spark = frame.sparkSession
+    if spark.catalog.tableExists(table):
+        rows = materialize(frame.select(*spark.table(table).columns))
+        rows.write.insertInto(table, overwrite=True)
+    else:
+        frame.write.saveAsTable(table, format="parquet")
+
+
+def write_new(frame: DataFrame, folder: str) -> DataFrame:
+    """Write a Parquet table to a folder that does not exist yet, and return it as read back."""
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
 def overwrite_partitions(frame: DataFrame, folder: str, partition_by: Sequence[str]) -> None:

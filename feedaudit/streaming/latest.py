@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedaudit.columns import FEED, MEASURES, TOTALS
+from feedaudit.columns import FEED, FEED_DAY, MEASURES, TOTALS
 from feedaudit.functions.days import dated
+from feedaudit.functions.measures import totals_of_rows
 from feedaudit.operators.regeneration import highest_attempts, standard_rescrapes
 from feedaudit.sources.merged import MergedTable
 from feedaudit.sources.storage import publish
@@ -39,6 +40,10 @@ class NewestRescrapes(StreamJob):
     def result(self) -> DataFrame:
         return self.rows.read()
 
+    def totals(self) -> DataFrame:
+        """Each stored feed day with its attempt and its four totals."""
+        return self.result().groupBy(*FEED_DAY, "attempt").agg(*totals_of_rows())
+
 
 class ReportPublisher(StreamJob):
     """Keeps a table of each report's newest findings, with names, from a stream of facts.

@@ -19,7 +19,7 @@ _SCHEMA = ddl(
 
 
 def write_client_stars(star: Star, folder: str) -> None:
-    """Give each client its facts and exactly the dimension rows that they refer to."""
+    """In a new folder, give each client its facts and exactly the dimension rows that they use."""
 
     def referred_to(table: StarTable) -> DataFrame:
         used = star.facts.select(*dict.fromkeys(["client_id", table.key])).distinct()
@@ -27,8 +27,7 @@ def write_client_stars(star: Star, folder: str) -> None:
 
     dimensions = materialize(union_all(map(referred_to, star.dimensions), allow_missing=True))
     rows = union_all([_tagged(star.facts, INDICATORS), dimensions], allow_missing=True)
-    writer = cluster_by(rows, ["client_id"]).write.option("partitionOverwriteMode", "static")
-    writer.parquet(folder, mode="overwrite", partitionBy="client_id")
+    cluster_by(rows, ["client_id"]).write.parquet(folder, partitionBy="client_id")
 
 
 def read_client_star(spark: SparkSession, folder: str, client_id: int) -> Star:

@@ -107,9 +107,17 @@ def awkward_tables(seed=1):
             for attempt in chance.sample([1, 2, 5], chance.randrange(4)):
                 rows = [*_day_rows(chance, jan(day)), _odd_row(chance)]
                 rescrapes += [{**row, **feed, "attempt": attempt} for row in rows]
+    runs.append(("ACME", 500, 50, jan(10), jan(16), None))
+    lookalike_days = [(10, "A", None), (11, "A", None), (12, None, "A"), (14, None, "A")]
+    details["SELLOUT"] += [
+        detail_row(day, 4.0, run=500, store=store, product=product)
+        for day, store, product in lookalike_days
+    ]
+    feed_without_runs = ("TWIN", "SELLOUT", "KIOSK", 77)
+    frozen_feed = ("ACME", "SELLOUT", "KIOSK", 50)
     return {
         "client_roster": ROSTER,
-        "feed_registry": [*REGISTRY, ("TWIN", "SELLOUT", LONG_NAME, 77)],
+        "feed_registry": [*REGISTRY, feed_without_runs, frozen_feed],
         "scrape_runs": runs,
         "sellout_detail": details["SELLOUT"] + details["ORDERS"],
         "inventory_detail": details["INVENTORY"],

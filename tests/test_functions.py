@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from feedaudit import AuditWindow, FenceRule
+from feedaudit import AuditWindow, FenceRule, ReportSpec
 from feedaudit.functions import days
 from feedaudit.functions.measures import finite, strict_number
 from feedaudit.functions.names import canonical
@@ -105,3 +105,5 @@ def test_senseless_settings_are_refused():
         AuditWindow(jan(31), days=0)
     with pytest.raises(ValueError, match="negative"):
         FenceRule(multiplier=-1)
+    with pytest.raises(ValueError, match="KPIs of ORDERS"):
+        ReportSpec("ORDERS", "orders", {"ordered": "units"})

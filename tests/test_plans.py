@@ -1,6 +1,8 @@
 """Every plan that SQL can state returns exactly what its SQL does."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -59,5 +61,7 @@ def test_plan_agrees_with_its_sql(results, request, name, data):
     assert_same_rows(rows, expected_rows)
 
 
-def test_every_plan_says_what_it_does():
-    assert [name for name, plan in PLANS.items() if not plan.__doc__] == []
+def test_every_plan_is_documented():
+    listing = (Path(__file__).parents[1] / "docs" / "plans.md").read_text(encoding="utf-8")
+
+    assert re.findall(r"^\| `(\w+)` \|", listing, re.MULTILINE) == list(PLANS)

@@ -183,9 +183,10 @@ def test_repair_removes_retry_copies_but_not_equal_findings(spark):
 
 
 def test_a_client_s_star_holds_nothing_of_other_clients(spark, tmp_path):
-    write_client_stars(star_of(spark, (1, 1, 5), (1, 1, 5), (1, 9, 5), (2, 2, 6)), str(tmp_path))
+    folder = str(tmp_path / "stars")
+    write_client_stars(star_of(spark, (1, 1, 5), (1, 1, 5), (1, 9, 5), (2, 2, 6)), folder)
 
-    own = read_client_star(spark, str(tmp_path), 1)
+    own = read_client_star(spark, folder, 1)
 
     assert rows_of(own.facts, "id", "client_id") == [(0, 1), (1, 1), (2, 1)]
     assert rows_of(own.days, "daily") == [("2024/01/01",)]

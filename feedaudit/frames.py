@@ -67,8 +67,9 @@ def cluster_by(frame: DataFrame, keys: list[str]) -> DataFrame:
     if largest <= limit:
         return spread(frame, keys)
     hot = sizes.where(F.col("count") > limit).withColumnRenamed("count", "hot_rows")
-    # The input partition spreads even identical rows, and is the same when a task is retried.
-    piece = F.coalesce(F.spark_partition_id() % F.ceil(F.col("hot_rows") / limit), F.lit(0))
+    # Neither part changes when a task is retried, and the second spreads even identical rows.
+    salt = F.hash(*frame.columns).cast("bigint") + F.spark_partition_id()
+    piece = F.coalesce(F.pmod(salt, F.ceil(F.col("hot_rows") / limit)), F.lit(0))
     task = F.pmod(F.hash(*keys) + piece, F.lit(tasks)).cast("int")
     return frame.join(lookup(hot), keys, "left").repartitionById(tasks, task).select(*frame.columns)
 

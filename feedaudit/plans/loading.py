@@ -25,6 +25,7 @@ from feedaudit.warehouse.reconciliation import reconcile, require_passed
 from feedaudit.warehouse.star import (
     CLIENTS,
     DAYS,
+    DUMPED_AS,
     EXECUTIONS,
     PROVIDERS,
     REPORT_TYPES,
@@ -70,7 +71,8 @@ def execution_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the execution dimension for every execution in the stored facts."""
     warehouse = scratch_warehouse(spark)
     warehouse.create(EXECUTIONS)
-    warehouse.insert_absent(EXECUTIONS, rows.execution_rows(stored_star(spark, data_dir).facts))
+    facts = SourceTables(spark, data_dir)["stored_indicators"]
+    warehouse.insert_absent(EXECUTIONS, rows.execution_rows(facts))
     return warehouse.read(EXECUTIONS)
 
 
@@ -133,8 +135,11 @@ def _upserted(
     spark: SparkSession, data_dir: str, window: AuditWindow, tables: list[StarTable]
 ) -> dict[StarTable, DataFrame]:
     """Each dimension as read back after the insert, with ``is_new`` on the rows that it gained."""
-    dumped = stored_star(spark, data_dir).dimensions
-    stored = {table: dumped.get(table, no_rows(spark, table.schema)) for table in tables}
+    inputs = SourceTables(spark, data_dir)
+    stored = {
+        table: inputs[DUMPED_AS[table]] if table in DUMPED_AS else no_rows(spark, table.schema)
+        for table in tables
+    }
     incoming = rows.dimension_rows(materialize(_findings(spark, data_dir, window)))
     warehouse = scratch_warehouse(spark)
 

@@ -10,6 +10,7 @@ from feedaudit.plans.sandbox import (
 )
 from feedaudit.session import scratch_folder
 from feedaudit.sources.storage import publish
+from feedaudit.sources.tables import SourceTables
 from feedaudit.warehouse import history, reports, tenants, upkeep
 from feedaudit.warehouse.reconciliation import reconcile_history
 from feedaudit.warehouse.star import INDICATORS
@@ -17,8 +18,9 @@ from feedaudit.warehouse.star import INDICATORS
 
 def loaded_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest execution's facts, totalled per day."""
-    star = stored_star(spark, data_dir)
-    return reports.totals_per_day(star.with_facts(reports.latest_execution(star.facts)))
+    tables = SourceTables(spark, data_dir)
+    latest = reports.latest_execution(tables["stored_indicators"])
+    return reports.totals_per_day(latest, tables["stored_days"])
 
 
 def latest_report_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,18 +39,18 @@ def published_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def execution_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The findings that are new, persisting or gone since each report's previous execution."""
-    return history.execution_changes(stored_star(spark, data_dir).facts)
+    return history.execution_changes(SourceTables(spark, data_dir)["stored_indicators"])
 
 
 def flag_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each finding stayed in the reports, and whether it came back."""
-    return history.finding_lifetimes(stored_star(spark, data_dir).facts)
+    return history.finding_lifetimes(SourceTables(spark, data_dir)["stored_indicators"])
 
 
 def flag_history_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """All findings counted by report, provider and month, with subtotals."""
-    star = stored_star(spark, data_dir)
-    return history.findings_rollup(star.facts, star.days)
+    tables = SourceTables(spark, data_dir)
+    return history.findings_rollup(tables["stored_indicators"], tables["stored_days"])
 
 
 def warehouse_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +60,8 @@ def warehouse_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The load check applied to every past execution."""
-    return reconcile_history(stored_star(spark, data_dir))
+    tables = SourceTables(spark, data_dir)
+    return reconcile_history(tables["stored_indicators"], tables["stored_days"])
 
 
 def retry_duplicate_repair(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,13 +58,15 @@ def require_passed(checks: DataFrame, subject: str) -> None:
         raise ReconciliationError(f"The {subject} load does not reconcile: {'; '.join(failures)}")
 
 
-def reconcile_history(star: Star, tolerance: float = RELATIVE_TOLERANCE) -> DataFrame:
+def reconcile_history(
+    facts: DataFrame, days: DataFrame, tolerance: float = RELATIVE_TOLERANCE
+) -> DataFrame:
     """The four total checks for every past load, to find those spoiled by retries or lost days.
 
     What a load computed is no longer known. Its distinct facts stand in for that.
     """
-    known_days = star.days.select("daily_id", F.lit(True).alias("visible"))
-    distinct = star.facts.groupBy(*FACT_COLUMNS).count().join(known_days, "daily_id", "left")
+    known_days = days.select("daily_id", F.lit(True).alias("visible"))
+    distinct = facts.groupBy(*FACT_COLUMNS).count().join(known_days, "daily_id", "left")
     times_seen = F.when(F.col("visible"), F.col("count"))
     checks = (
         _total_check(name, total(finite(name)), total(finite(name) * times_seen), tolerance)

@@ -47,6 +47,14 @@ EXECUTIONS = StarTable(
 DIMENSIONS = (DAYS, CLIENTS, PROVIDERS, REPORT_TYPES, EXECUTIONS)
 TABLES = (INDICATORS, *DIMENSIONS)
 
+# The input tables that hold the dump of an existing warehouse.
+DUMPED_AS = {
+    INDICATORS: "stored_indicators",
+    DAYS: "stored_days",
+    CLIENTS: "stored_clients",
+    PROVIDERS: "stored_providers",
+}
+
 FACT_COLUMNS = [name for name in INDICATORS.schema if name != INDICATORS.key]
 LOAD_KEY = ["execution_id", "report_id"]
 
@@ -78,8 +86,7 @@ class Star(NamedTuple):
     @classmethod
     def stored(cls, tables: SourceTables) -> "Star":
         """A warehouse that was dumped as the ``stored_*`` tables."""
-        names = ("stored_indicators", "stored_days", "stored_clients", "stored_providers")
-        return cls(*(tables[name] for name in names))
+        return cls(*(tables[name] for name in DUMPED_AS.values()))
 
     @property
     def dimensions(self) -> dict[StarTable, DataFrame]:

@@ -16,7 +16,9 @@ from feedaudit.frames import union_all
 from feedaudit.jobs import cleaning
 from feedaudit.jobs.backfill import run_backfill
 from feedaudit.jobs.daily_audit import run_audit
+from feedaudit.jobs.ingest import combine_tenant_sources
 from feedaudit.operators.extract import standard_detail
+from feedaudit.operators.feeds import active_clients
 from feedaudit.plans import PLANS
 from feedaudit.session import session_builder
 from feedaudit.settings import BUSINESS_ZONE, REPORTS, AuditWindow, FenceRule, business_now
@@ -31,10 +33,14 @@ from feedaudit.warehouse.catalog import CatalogWarehouse
 from feedaudit.warehouse.relational import RelationalWarehouse
 from feedaudit.warehouse.reports import current_findings, latest_report
 from feedaudit.warehouse.star import Star, Warehouse
+from feedaudit.warehouse.tenants import write_client_stars
+from feedaudit.warehouse.upkeep import remove_retry_copies
 
 Options = argparse.Namespace
 Parser = argparse.ArgumentParser
 
+_REPORT_NAMES = [spec.name for spec in REPORTS]
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command, in the active Spark session if there is one."""
@@ -79,6 +85,13 @@ def _refresh(spark: SparkSession, options: Options) -> None:
     job.start(arrivals, options.interval).awaitTermination()
 
 
+def _ingest(spark: SparkSession, options: Options) -> None:
+    """Gather the active clients' CSV sources of one report type into one detail table."""
+    (report,) = (spec for spec in REPORTS if spec.name == options.report)
+    sources = active_clients(SourceTables(spark, options.data)["client_roster"])
+    combine_tenant_sources(sources, dict(options.host), report, options.output)
+
+
 def _quarantine(spark: SparkSession, options: Options) -> None:
     """Write the detail rows that have a bad day, run or measure."""
     cleaning.quarantine_bad_rows(SourceTables(spark, options.data), options.output)
@@ -107,8 +120,17 @@ def _publish(spark: SparkSession, options: Options) -> None:
 
 def _import_warehouse(spark: SparkSession, options: Options) -> None:
     """Start a catalog warehouse from the stored_* tables of the data folder."""
-    warehouse = CatalogWarehouse(spark, options.warehouse, options.warehouse_location)
-    warehouse.import_star(Star.stored(SourceTables(spark, options.data)))
+    _catalog_warehouse(spark, options).import_star(Star.stored(SourceTables(spark, options.data)))
+
+
+def _repair_warehouse(spark: SparkSession, options: Options) -> None:
+    """Remove the second copies that retried loads left among imported facts."""
+    remove_retry_copies(_catalog_warehouse(spark, options))
+
+
+def _split_warehouse(spark: SparkSession, options: Options) -> None:
+    """Write a separate star for each client."""
+    write_client_stars(_warehouse(spark, options).star(), options.output)
 
 
 def _drop_warehouse(spark: SparkSession, options: Options) -> None:
@@ -155,6 +177,12 @@ def _scraper_database(
 def _warehouse(spark: SparkSession, options: Options) -> Warehouse:
     if options.warehouse.startswith("jdbc:"):
         return RelationalWarehouse(Database(spark, options.warehouse, _login("WAREHOUSE")))
+    return _catalog_warehouse(spark, options)
+
+
+def _catalog_warehouse(spark: SparkSession, options: Options) -> CatalogWarehouse:
+    if options.warehouse.startswith("jdbc:"):
+        raise SystemExit(f"{options.command} needs a catalog database, not a jdbc: URL")
     return CatalogWarehouse(spark, options.warehouse, options.warehouse_location)
 
 
@@ -180,8 +208,7 @@ def _window_options(parser: Parser) -> None:
 
 def _audit_options(parser: Parser) -> None:
     _window_options(parser)
-    names = [spec.name for spec in REPORTS]
-    parser.add_argument("--report", action="append", choices=names, help="default: all")
+    parser.add_argument("--report", action="append", choices=_REPORT_NAMES, help="default: all")
     parser.add_argument(
         "--multiplier",
         type=float,
@@ -234,12 +261,18 @@ def _parser() -> Parser:
     refresh.add_argument("--landing", required=True, help="folder with one subfolder per table")
     refresh.add_argument("--interval", help="keep running and poll this often, e.g. '5 minutes'")
 
+    ingest = command("ingest", _ingest, _data_options, _output_options)
+    ingest.add_argument("--report", required=True, choices=_REPORT_NAMES)
+    ingest.add_argument("--host", required=True, action="append", nargs=2, metavar=("NAME", "DIR"))
+
     command("quarantine", _quarantine, _data_options, _output_options)
     command("purge", _purge, _audit_options, _output_options)
     command("regenerate", _regenerate, _audit_options, _output_options)
     command("report", _report, _warehouse_options, _output_options)
     command("publish", _publish, _warehouse_options, _table_options)
     command("import-warehouse", _import_warehouse, _data_options, _warehouse_options)
+    command("repair-warehouse", _repair_warehouse, _warehouse_options)
+    command("split-warehouse", _split_warehouse, _warehouse_options, _output_options)
     command("drop-warehouse", _drop_warehouse, _warehouse_options)
 
     plan = command("plan", _plan, _window_options)

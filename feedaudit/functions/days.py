@@ -43,8 +43,8 @@ def dated(frame: DataFrame) -> DataFrame:
 
 
 def in_window(day: str, window: AuditWindow) -> Column:
-    """Whether the date column lies in the window; null for a null date."""
-    return F.col(day).between(window.first_day, window.last_day)
+    """Whether the date column lies in the window. Never null, and fit to push down to a scan."""
+    return F.col(day).isNotNull() & F.col(day).between(window.first_day, window.last_day)
 
 
 def week_start(day: Column | str) -> Column:

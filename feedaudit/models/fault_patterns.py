@@ -57,4 +57,4 @@ def _describe(centre: Sequence[float]) -> str:
     """The notable symptoms of a cluster's centre, strongest first."""
     strongest_first = sorted(zip(centre, _WORDS.values()), key=lambda pair: -abs(pair[0]))
     words = [high if x > 0 else low for x, (high, low) in strongest_first if abs(x) >= _NOTABLE]
-    return ", ".join(words) or "like the feed's usual day"
+    return ", ".join(words) or "only slight deviations"

@@ -53,6 +53,4 @@ def is_selected(window: AuditWindow) -> Column:
 
     This is not an overlap test: a run that spans the whole window is not selected.
     """
-    return F.coalesce(
-        in_window("report_start_date", window) | in_window("report_end_date", window), F.lit(False)
-    )
+    return in_window("report_start_date", window) | in_window("report_end_date", window)

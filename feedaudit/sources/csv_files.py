@@ -17,15 +17,17 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# A file that may hold quoted line breaks is read by a single task, so files are kept short.
-_ROWS_PER_FILE = 2_000_000
+_WRITING = {
+    # A file that may hold quoted line breaks is read by a single task, so files are kept short.
+    "maxRecordsPerFile": 2_000_000,
+    "partitionOverwriteMode": "static",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
 
 
 def write_csv(frame: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
     """Replace the export in ``folder``. A sorted frame gives files that are sorted by name."""
-    writer = frame.write.options(
-        **_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE, partitionOverwriteMode="static"
-    )
+    writer = frame.write.options(**_DIALECT, **_WRITING)
     writer.partitionBy(*partition_by).csv(folder, mode="overwrite")
 
 

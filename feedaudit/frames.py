@@ -29,7 +29,14 @@ def materialize(frame: DataFrame) -> DataFrame:
     spark = frame.sparkSession
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
-    return frame.checkpoint()
+    # Renaming gives the columns new identities, so the result can be joined back to its source.
+    return frame.toDF(*frame.columns).checkpoint()
+
+
+def try_broadcast(materialized: DataFrame) -> DataFrame | None:
+    """The frame marked for broadcast if it fits ``spark.feedaudit.maxBroadcastBytes``, or None."""
+    limit = _setting(materialized, BROADCAST_BYTES_SETTING, DEFAULT_BROADCAST_BYTES)
+    return F.broadcast(materialized) if _size_in_bytes(materialized) <= limit else None
 
 
 def lookup(frame: DataFrame) -> DataFrame:
@@ -37,12 +44,12 @@ def lookup(frame: DataFrame) -> DataFrame:
 
     Spark cannot estimate the size of a join's or an aggregate's output, and would shuffle the
     detail rows before finding out that it need not have. So the frame is computed and measured
-    first, and marked for broadcast only if it fits ``spark.feedaudit.maxBroadcastBytes``.
-    A larger one is left to a shuffle join, whose hot keys adaptive execution splits.
+    first. One that is too large to broadcast is left to a shuffle join, whose hot keys adaptive
+    execution splits.
     """
     computed = materialize(frame)
-    limit = _setting(frame, BROADCAST_BYTES_SETTING, DEFAULT_BROADCAST_BYTES)
-    return F.broadcast(computed) if _size_in_bytes(computed) <= limit else computed
+    small = try_broadcast(computed)
+    return computed if small is None else small
 
 
 def spread(frame: DataFrame, keys: list[str]) -> DataFrame:

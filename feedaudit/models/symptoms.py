@@ -24,7 +24,7 @@ def day_symptoms(rows: DataFrame) -> DataFrame:
         return F.percentile(value, 0.5).over(feed)
 
     def shift(value: Column) -> Column:
-        ratio = F.when(usual(value) > 0, value / usual(value))
+        ratio = F.try_divide(value, F.greatest(usual(value), F.lit(0.0)))
         # A feed whose usual day is zero has no ratio: any trade at all is far above it.
         ratio = F.coalesce(ratio, F.when(value > 0, 2**MAX_SHIFT).otherwise(1.0))
         return F.log2(F.least(F.greatest(ratio, F.lit(2**-MAX_SHIFT)), F.lit(2**MAX_SHIFT)))

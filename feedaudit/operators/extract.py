@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedaudit.columns import FEED, FEED_DAY, MEASURES, RUN, SOURCE_RUN_ID
-from feedaudit.frames import lookup, union_all
+from feedaudit.frames import lookup, materialize, try_broadcast, union_all
 from feedaudit.functions.days import day_text, with_day, written_day
 from feedaudit.functions.measures import finite
 from feedaudit.functions.names import canonical
@@ -38,8 +38,11 @@ def rows_of_runs(details: Iterable[DataFrame], runs: DataFrame) -> DataFrame:
 
     Rows are neither filtered by day nor de-duplicated: doubling is what the audit looks for.
     """
-    wanted = lookup(runs.select(*RUN, "provider"))
-    return union_all(detail.join(wanted, RUN) for detail in details)
+    wanted = materialize(runs.select(*RUN, "provider"))
+    small = try_broadcast(wanted)
+    if small is None:
+        return _within_run_spans(union_all(details), wanted).join(wanted, RUN)
+    return union_all(detail.join(small, RUN) for detail in details)
 
 
 def rows_on_days(rows: DataFrame, days: DataFrame, *carried: Column) -> DataFrame:
@@ -70,3 +73,18 @@ def preview(rows: DataFrame, size: int = 10) -> DataFrame:
     order = [F.col(name).asc_nulls_last() for name in rows.columns]
     position = F.row_number().over(Window.orderBy(*order))
     return rows.orderBy(*order).limit(size).select(position.alias("position"), "*")
+
+
+def _within_run_spans(detail: DataFrame, runs: DataFrame) -> DataFrame:
+    """Thin out rows ahead of a shuffle join with runs that are too many to broadcast.
+
+    Run ids grow over time, so each client's lowest and highest wanted id, which are far fewer
+    than the runs, already rule out most of its history.
+    """
+    owner = ["report_type", "client"]
+    spans = runs.groupBy(*owner).agg(F.min("run_id").alias("low"), F.max("run_id").alias("high"))
+    small = try_broadcast(materialize(spans))
+    if small is None:
+        return detail
+    within = F.col("run_id").between(small["low"], small["high"])
+    return detail.join(small, owner).where(within).select(*detail.columns)

@@ -174,6 +174,7 @@ def regenerate_until_stable(
     flagged, with its final totals. A feed leaves the loop as soon as it is stable, and every
     cycle uses up an attempt, so the loop ends without a limit.
     """
+    # One entry per time that a day was scraped again, however many rows each attempt has.
     in_order = F.sort_array(F.collect_list(F.struct("attempt", *TOTALS)))
     attempts = attempt_totals(rescrapes).groupBy(*FEED_DAY).agg(in_order.alias("attempts"))
     days = totals.join(attempts, FEED_DAY, "left").withColumns(

@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedaudit.columns import FEED_DAY, RUN
+from feedaudit.columns import FEED, FEED_DAY, RUN
 from feedaudit.functions.days import dated, written_day
 from feedaudit.functions.measures import finite, total, totals_of_rows, totals_of_totals
 
@@ -24,6 +24,11 @@ def daily_totals(run_days: DataFrame, runs: DataFrame, by: Sequence[str] = FEED_
     return run_days.join(runs, RUN).groupBy(*by).agg(*totals_of_totals())
 
 
+def feed_day_totals(rows: DataFrame) -> DataFrame:
+    """The same daily totals, from rows that are already tagged with their feed."""
+    return dated(rows.groupBy(*FEED, written_day()).agg(*totals_of_rows()))
+
+
 def series_totals(
     rows: DataFrame, series: Sequence[str], day: Column, kpis: Mapping[str, Column]
 ) -> DataFrame:

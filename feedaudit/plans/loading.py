@@ -118,7 +118,8 @@ def warehouse_reset(
 
 
 def _findings(spark: SparkSession, data_dir: str, window: AuditWindow) -> DataFrame:
-    return findings_of(open_audit(spark, data_dir, window), staggered_executions(window))
+    audit = open_audit(spark, data_dir, window)
+    return findings_of(audit.flagged_days, audit.tables, staggered_executions(window))
 
 
 def _load(

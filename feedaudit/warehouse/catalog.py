@@ -1,5 +1,7 @@
 """The warehouse as Parquet tables in a database of Spark's catalog."""
 
+import json
+import secrets
 from collections.abc import Sequence
 from functools import partial
 
@@ -20,6 +22,10 @@ from feedaudit.warehouse.star import (
     in_loads,
 )
 
+# An append commits every finished file in its staging folder, also those that a killed job left
+# there. This setting numbers the staging folder, so that each append can have one to itself.
+_STAGING_ID = "mapreduce.job.application.attempt.id"
+
 
 class CatalogWarehouse(Warehouse):
     """Facts are partitioned by execution and report, so a load never reads or rewrites history.
@@ -54,19 +60,27 @@ class CatalogWarehouse(Warehouse):
 
     def insert_absent(self, dimension: StarTable, rows: DataFrame) -> None:
         # Another job may have added files since this session last listed them.
-        self.spark.catalog.refreshTable(self._name(dimension))
+        self._refresh(dimension)
+        rows = conform(rows, dimension.schema)
         absent = materialize(rows.join(self.read(dimension), dimension.key, "left_anti"))
-        if not absent.isEmpty():
-            self._append(dimension, absent)
+        if absent.isEmpty():
+            return
+        writer = absent.write.option(_STAGING_ID, secrets.randbits(31))
+        writer.parquet(self._folder(dimension), mode="append")
+        self._refresh(dimension)
 
     def replace_facts(self, facts: DataFrame, loads: Sequence[Load]) -> None:
-        stored_shape = conform(facts.withColumn(INDICATORS.key, F.lit(None)), INDICATORS.schema)
+        rows = conform(facts.withColumn(INDICATORS.key, F.lit(None)), INDICATORS.schema)
         for load in loads:
-            partition = f"execution_id = {load.execution_id:d}, report_id = {load.report_id:d}"
+            partition = [f"{name}={value:d}" for name, value in load._asdict().items()]
+            folder = "/".join([self._folder(INDICATORS), *partition])
+            rows.where(in_loads([load])).drop(*LOAD_KEY).write.parquet(folder, mode="overwrite")
+            # Registering the partition last shows readers a new load all at once.
             self.spark.sql(
-                f"INSERT OVERWRITE {self._name(INDICATORS)} PARTITION ({partition}) TABLE {{rows}}",
-                rows=stored_shape.where(in_loads([load])).drop(*LOAD_KEY),
+                f"ALTER TABLE {self._name(INDICATORS)}"
+                f" ADD IF NOT EXISTS PARTITION ({', '.join(partition)})"
             )
+        self._refresh(INDICATORS)
 
     def import_star(self, star: Star) -> None:
         """Start this warehouse as a copy of another. None of the four tables may exist yet."""
@@ -74,25 +88,29 @@ class CatalogWarehouse(Warehouse):
         present = [table.name for table in contents if self.exists(table)]
         if present:
             raise ValueError(f"{self.database} already has the tables {', '.join(present)}")
+
+        def fill(table: StarTable) -> None:
+            name = self._name(table)
+            rows = cluster_by(star.facts, LOAD_KEY) if table == INDICATORS else contents[table]
+            # Inserts go by position, and the catalog has moved the partition columns to the end.
+            rows.select(*self.spark.table(name).columns).write.insertInto(name)
+
         for table in contents:
             self.create(table)
-        run_together(self.spark, *(partial(self._append, *item) for item in contents.items()))
+        run_together(self.spark, *(partial(fill, table) for table in contents))
 
     def rewrite_loads(self, facts: DataFrame) -> None:
         """Rewrite the stored loads that occur in ``facts`` with those rows, ids included."""
-        name = self._name(INDICATORS)
-        description = self.spark.sql(f"DESCRIBE TABLE EXTENDED {name}")
-        folder = description.where(F.col("col_name") == "Location").first()["data_type"]
         rows = materialize(conform(facts, INDICATORS.schema))
-        overwrite_partitions(cluster_by(rows, LOAD_KEY), folder, LOAD_KEY)
-        self.spark.catalog.refreshTable(name)
-
-    def _append(self, table: StarTable, rows: DataFrame) -> None:
-        name = self._name(table)
-        if table == INDICATORS:
-            rows = cluster_by(rows, LOAD_KEY)
-        # Inserts go by position, and the catalog has moved the partition columns to the end.
-        rows.select(*self.spark.table(name).columns).write.insertInto(name)
+        overwrite_partitions(cluster_by(rows, LOAD_KEY), self._folder(INDICATORS), LOAD_KEY)
+        self._refresh(INDICATORS)
+
+    def _folder(self, table: StarTable) -> str:
+        description = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self._name(table)} AS JSON")
+        return json.loads(description.first()[0])["location"]
+
+    def _refresh(self, table: StarTable) -> None:
+        self.spark.catalog.refreshTable(self._name(table))
 
     def _name(self, table: StarTable) -> str:
         return f"{self.database}.{table.name}"

@@ -1,3 +1,5 @@
+"""Tests of feedaudit."""
+
 import pytest
 
 pytest.register_assert_rewrite("tests.support")

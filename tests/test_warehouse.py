@@ -9,12 +9,22 @@ from feedaudit.columns import FEED, MEASURES, POS_QTY, ROWS
 from feedaudit.frames import materialize
 from feedaudit.plans.sandbox import scratch_warehouse
 from feedaudit.sources.jdbc import Database
+from feedaudit.warehouse.catalog import CatalogWarehouse
 from feedaudit.warehouse.loading import UnmappedNameError, load_findings
 from feedaudit.warehouse.reconciliation import ReconciliationError, reconcile, require_passed
 from feedaudit.warehouse.relational import RelationalWarehouse
 from feedaudit.warehouse.reports import latest_report
 from feedaudit.warehouse.rows import stamp, with_ids
-from feedaudit.warehouse.star import CLIENTS, DAYS, EXECUTIONS, INDICATORS, TABLES, Load, Star
+from feedaudit.warehouse.star import (
+    CLIENTS,
+    DAYS,
+    EXECUTIONS,
+    INDICATORS,
+    LOAD_KEY,
+    TABLES,
+    Load,
+    Star,
+)
 from feedaudit.warehouse.tenants import read_client_star, write_client_stars
 from feedaudit.warehouse.upkeep import remove_retry_copies
 from tests.support import embedded_database, frame, jan, rows_of
@@ -124,6 +134,22 @@ def test_dropping_spares_the_database_s_other_tables(spark):
     assert spark.table(f"{warehouse.database}.neighbour").count() == 3
 
 
+def test_files_that_a_killed_load_never_committed_stay_out(spark, tmp_path):
+    finished = scratch_warehouse(spark)
+    load_findings(finished, findings(spark, ("A", 1)))
+    warehouse = CatalogWarehouse(spark, "killed_load", str(tmp_path))
+    for table in (CLIENTS, INDICATORS):
+        warehouse.create(table)
+        # Where a task's finished files wait for the commit of their job.
+        waiting = f"{tmp_path}/{table.name}/_temporary/0/task_202401310930_0001_m_000000"
+        partitions = LOAD_KEY if table == INDICATORS else None
+        finished.read(table).write.parquet(waiting, partitionBy=partitions)
+
+    load_findings(warehouse, findings(spark, ("A", 1)))
+
+    assert [warehouse.read(table).count() for table in (CLIENTS, INDICATORS)] == [1, 1]
+
+
 def test_importing_over_existing_tables_is_refused(spark):
     warehouse = scratch_warehouse(spark)
     warehouse.create(CLIENTS)

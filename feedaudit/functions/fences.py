@@ -5,6 +5,10 @@ from pyspark.sql import functions as F
 
 from feedaudit.settings import FenceRule
 
+# Adding the same doubles in another order can change a total's last bits. A value this close to a
+# fence, relative to its size, is on the fence; otherwise row order could flag a constant feed.
+ROUNDING_SLACK = 1e-12
+
 
 def quartiles(value: Column | str) -> Column:
     """Aggregate: the exact, linearly interpolated first and third quartile, as an array.
@@ -38,12 +42,14 @@ def fences_of_sorted(values: Column, rule: FenceRule) -> Column:
 
 def below(value: Column, bounds: Column) -> Column:
     """Whether the value is strictly below the lower fence: the sign of a collapsed day."""
-    return value < bounds["lower_fence"]
+    fence = bounds["lower_fence"]
+    return fence - value > F.abs(fence) * ROUNDING_SLACK
 
 
 def above(value: Column, bounds: Column) -> Column:
     """Whether the value is strictly above the upper fence: the sign of a duplicated day."""
-    return value > bounds["upper_fence"]
+    fence = bounds["upper_fence"]
+    return value - fence > F.abs(fence) * ROUNDING_SLACK
 
 
 def outside(value: Column, bounds: Column) -> Column:

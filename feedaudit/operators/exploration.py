@@ -67,9 +67,10 @@ def weekly_assortment(rows: DataFrame, relative_error: float = 0.02) -> DataFram
 
     The estimate comes from a HyperLogLog sketch with that standard error.
     """
-    listings = F.approx_count_distinct(F.xxhash64("client", "store", "product"), relative_error)
+    listings = F.approx_count_distinct("listing", relative_error)
     return (
         identified_items(dated(rows))
+        .withColumn("listing", F.xxhash64("client", "store", "product"))
         .groupBy(*_SITE, week_start("daily").alias("week_start"))
         .agg(F.count("*").alias("row_count"), listings.alias("approx_listings"))
     )

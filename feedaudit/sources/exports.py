@@ -36,6 +36,7 @@ class Exports:
         write_csv(rows.select(*_raw_schema(report, with_names)), self.raw_path(report))
 
     def read_raw(self, report: ReportSpec, with_names: bool = False) -> DataFrame:
+        """A raw export, read with the columns that it was written with."""
         return csv_reader(self.spark, _raw_schema(report, with_names)).load(self.raw_path(report))
 
     def raw_path(self, report: ReportSpec) -> str:
@@ -48,6 +49,7 @@ class Exports:
         write_csv(rows.orderBy(*REPORT_KEY), self.report_path(name))
 
     def read_report(self, name: str) -> DataFrame:
+        """An exported report. Its days are never null, so a blank one is empty text."""
         rows = csv_reader(self.spark, REPORT_SCHEMA).load(self.report_path(name))
         return rows.fillna("", "daily")
 
@@ -63,6 +65,7 @@ class Exports:
         write_csv(together.sortWithinPartitions(*FEED_DAY), self.evidence_path, ["report_type"])
 
     def read_evidence(self) -> DataFrame:
+        """The exported evidence of all report types."""
         rows = csv_reader(self.spark, EVIDENCE_SCHEMA).load(self.evidence_path)
         return rows.select(*EVIDENCE_SCHEMA)
 

@@ -129,7 +129,8 @@ class RowCountAlerts(StreamJob):
     Takes a stream of standard detail rows and watches the days from the audit date of
     ``baseline`` on. The fences are that audit's, and are stored at the first start so that a
     restart judges by the same ones. The running counts are Spark state, one per feed and watched
-    day; moving to a newer baseline, in a new folder, lets go of them.
+    day; moving to a newer baseline, in a new folder, lets go of them. The run log is read at each
+    start, and a row counts only if its run was logged by then.
     """
 
     output_mode = "update"

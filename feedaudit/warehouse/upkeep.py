@@ -22,12 +22,12 @@ def table_sizes(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
 
 def missing_dimension_rows(star: Star) -> DataFrame:
     """The ids that facts use and their dimension lacks, with the facts that each one hides."""
-    references = (
+    foreign_keys = (
         F.struct(F.lit(table.name).alias("table_name"), F.col(table.key).alias("id"))
         for table in star.dimensions
     )
     used = (
-        star.facts.select("execution_id", F.inline(F.array(*references)))
+        star.facts.select("execution_id", F.inline(F.array(*foreign_keys)))
         .groupBy("table_name", "id")
         .agg(
             F.count("*").alias("fact_rows"),

@@ -1,5 +1,7 @@
 """Exporting and exploring the raw rows."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from feedaudit.operators import exploration
 from feedaudit.operators.extract import preview
 from feedaudit.operators.totals import daily_totals
 from feedaudit.plans.sandbox import DEFAULT_WINDOW, open_audit, scratch_exports
+from feedaudit.session import run_together
 from feedaudit.settings import REPORTS, SELLOUT, AuditWindow
 
 
@@ -18,8 +21,8 @@ def raw_csv_export(
     """Export each report type's extracted rows as anonymous CSV, and read both exports back."""
     rows = open_audit(spark, data_dir, window).delivered_rows
     exports = scratch_exports(spark)
-    for report in REPORTS:
-        exports.write_raw(report, rows.where(F.col("report_type") == report.name))
+    own_rows = {report: rows.where(F.col("report_type") == report.name) for report in REPORTS}
+    run_together(spark, *(partial(exports.write_raw, *item) for item in own_rows.items()))
     tagged = (
         exports.read_raw(report).withColumn("report_type", F.lit(report.name)) for report in REPORTS
     )

@@ -8,6 +8,7 @@ from feedaudit.columns import FEED, POS_QTY, POS_SALES, ROWS, RUN
 from feedaudit.frames import lookup, materialize
 from feedaudit.functions.days import dated, week_start, with_day
 from feedaudit.functions.measures import total
+from feedaudit.operators.feeds import feed_runs
 from feedaudit.operators.outliers import series_fences
 from feedaudit.sources.merged import MergedTable
 from feedaudit.sources.storage import Folder, read_if_present
@@ -140,7 +141,8 @@ class RowCountAlerts(StreamJob):
         self.baseline = baseline
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        watched = self.baseline.all_runs.join(self._fences(), FEED)
+        runs = feed_runs(self.baseline.feeds, self.baseline.tables["scrape_runs"])
+        watched = runs.join(self._fences(), FEED)
         rows = stream.join(lookup(watched.select(*RUN, "provider", "upper_fence")), RUN)
         return (
             dated(rows)

@@ -1,5 +1,6 @@
 """DataFrame helpers that keep joins and writes safe on large and skewed data."""
 
+import uuid
 from collections.abc import Iterable
 from functools import reduce
 
@@ -7,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from feedaudit.session import shared_folder
+from feedaudit.session import scratch_folder, shared_folder
 
 BROADCAST_BYTES_SETTING = "spark.feedaudit.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -33,6 +34,25 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.toDF(*frame.columns).checkpoint()
 
 
+def stage(frame: DataFrame, purpose: str) -> DataFrame:
+    """Like ``materialize``, but as Parquet: for large results whose readers need few columns."""
+    path = scratch_folder(frame.sparkSession, purpose)
+    frame.write.parquet(path, compression="zstd")
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def stage_bucketed(frame: DataFrame, purpose: str, key: str) -> DataFrame:
+    """Like ``stage``, in buckets, so that grouping or joining by ``key`` shuffles nothing."""
+    spark, table = frame.sparkSession, f"feedaudit_{uuid.uuid4().hex}"
+    frame.write.bucketBy(shuffle_tasks(frame), key).saveAsTable(
+        table, format="parquet", path=scratch_folder(spark, purpose), compression="zstd"
+    )
+    staged = spark.table(table)
+    # The frame keeps the layout, and dropping an external table keeps its files.
+    spark.sql(f"DROP TABLE {table}")
+    return staged
+
+
 def try_broadcast(materialized: DataFrame) -> DataFrame | None:
     """The frame marked for broadcast if it fits ``spark.feedaudit.maxBroadcastBytes``, or None."""
     limit = _setting(materialized, BROADCAST_BYTES_SETTING, DEFAULT_BROADCAST_BYTES)
@@ -57,7 +77,7 @@ def spread(frame: DataFrame, keys: list[str]) -> DataFrame:
 
     Adaptive execution goes by bytes, and would give such rows to one or two tasks.
     """
-    return frame.repartition(_tasks(frame), *keys)
+    return frame.repartition(shuffle_tasks(frame), *keys)
 
 
 def cluster_by(frame: DataFrame, keys: list[str]) -> DataFrame:
@@ -69,7 +89,7 @@ def cluster_by(frame: DataFrame, keys: list[str]) -> DataFrame:
     """
     sizes = frame.groupBy(*keys).count()
     rows, largest = sizes.agg(F.sum("count"), F.max("count")).fillna(0).first()
-    tasks = _tasks(frame)
+    tasks = shuffle_tasks(frame)
     limit = max(rows // (2 * tasks), _setting(frame, SPLIT_ROWS_SETTING, DEFAULT_SPLIT_ROWS))
     if largest <= limit:
         return spread(frame, keys)
@@ -81,7 +101,8 @@ def cluster_by(frame: DataFrame, keys: list[str]) -> DataFrame:
     return frame.join(lookup(hot), keys, "left").repartitionById(tasks, task).select(*frame.columns)
 
 
-def _tasks(frame: DataFrame) -> int:
+def shuffle_tasks(frame: DataFrame) -> int:
+    """How many tasks the frame's session gives a shuffle."""
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 

@@ -4,7 +4,7 @@ import uuid
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
@@ -53,10 +53,20 @@ def stage_bucketed(frame: DataFrame, purpose: str, key: str) -> DataFrame:
     return staged
 
 
+def fits_broadcast(frame: DataFrame) -> Column:
+    """Aggregate: whether a hash table of the rows fits ``spark.feedaudit.maxBroadcastBytes``."""
+    row_bytes = F.lit(_HASH_ENTRY_BYTES + 8 * len(frame.columns))
+    for field in frame.schema:
+        if isinstance(field.dataType, _VARIABLE_WIDTH):
+            row_bytes += F.coalesce(F.octet_length(frame[field.name].cast("string")), F.lit(0))
+    limit = _setting(frame, BROADCAST_BYTES_SETTING, DEFAULT_BROADCAST_BYTES)
+    return F.coalesce(F.sum(row_bytes), F.lit(0)) <= limit
+
+
 def try_broadcast(materialized: DataFrame) -> DataFrame | None:
-    """The frame marked for broadcast if it fits ``spark.feedaudit.maxBroadcastBytes``, or None."""
-    limit = _setting(materialized, BROADCAST_BYTES_SETTING, DEFAULT_BROADCAST_BYTES)
-    return F.broadcast(materialized) if _size_in_bytes(materialized) <= limit else None
+    """The frame marked for broadcast if it is measured to fit, or None."""
+    (fits,) = materialized.agg(fits_broadcast(materialized)).first()
+    return F.broadcast(materialized) if fits else None
 
 
 def lookup(frame: DataFrame) -> DataFrame:
@@ -81,24 +91,28 @@ def spread(frame: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def cluster_by(frame: DataFrame, keys: list[str]) -> DataFrame:
-    """Bring each key's rows into one task, so that they are written to one file.
+    """Sort by ``keys`` over all tasks, so that each key is one unbroken stretch in file order.
 
-    A hot key, one with more than half of a task's fair share of the rows, is cut into pieces
-    for adjacent tasks, unless it has at most ``spark.feedaudit.minRowsToSplit`` rows. ``frame``
-    is counted first, so it should be stored or materialized.
+    A key stays within one task unless it is hot: it has more than half of a task's fair share of
+    the rows, and more than ``spark.feedaudit.minRowsToSplit``. Then it runs on through adjacent
+    tasks. ``frame`` is counted and sampled first, so it should be stored or materialized.
     """
     sizes = frame.groupBy(*keys).count()
     rows, largest = sizes.agg(F.sum("count"), F.max("count")).fillna(0).first()
     tasks = shuffle_tasks(frame)
     limit = max(rows // (2 * tasks), _setting(frame, SPLIT_ROWS_SETTING, DEFAULT_SPLIT_ROWS))
     if largest <= limit:
-        return spread(frame, keys)
-    hot = sizes.where(F.col("count") > limit).withColumnRenamed("count", "hot_rows")
+        return frame.repartitionByRange(tasks, *keys).sortWithinPartitions(*keys)
+    hot = lookup(sizes.where(F.col("count") > limit).select(F.struct(*keys).alias("hot_key")))
     # Neither part changes when a task is retried, and the second spreads even identical rows.
     salt = F.hash(*frame.columns).cast("bigint") + F.spark_partition_id()
-    piece = F.coalesce(F.pmod(salt, F.ceil(F.col("hot_rows") / limit)), F.lit(0))
-    task = F.pmod(F.hash(*keys) + piece, F.lit(tasks)).cast("int")
-    return frame.join(lookup(hot), keys, "left").repartitionById(tasks, task).select(*frame.columns)
+    return (
+        frame.withColumn("salt", salt)
+        .join(hot, F.struct(*keys) == F.col("hot_key"), "left")
+        .repartitionByRange(tasks, *keys, F.when(F.col("hot_key").isNotNull(), F.col("salt")))
+        .select(*frame.columns)
+        .sortWithinPartitions(*keys)
+    )
 
 
 def shuffle_tasks(frame: DataFrame) -> int:
@@ -108,12 +122,3 @@ def shuffle_tasks(frame: DataFrame) -> int:
 
 def _setting(frame: DataFrame, key: str, default: int) -> int:
     return int(frame.sparkSession.conf.get(key, str(default)))
-
-
-def _size_in_bytes(frame: DataFrame) -> int:
-    """Roughly what the rows take up in a hash table."""
-    row_bytes = F.lit(_HASH_ENTRY_BYTES + 8 * len(frame.columns))
-    for field in frame.schema:
-        if isinstance(field.dataType, _VARIABLE_WIDTH):
-            row_bytes += F.coalesce(F.octet_length(frame[field.name].cast("string")), F.lit(0))
-    return frame.agg(F.sum(row_bytes)).first()[0] or 0

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from feedaudit.columns import FEED_DAY, MEASURES, TOTALS
-from feedaudit.frames import cluster_by, materialize
+from feedaudit.frames import cluster_by, materialize, stage
 from feedaudit.settings import ReportSpec
 from feedaudit.sources.csv_files import csv_reader, write_csv
 from feedaudit.sources.schemas import Schema
@@ -57,12 +57,12 @@ class Exports:
         return f"{self.folder}/results_{name.lower()}"
 
     def write_evidence(self, rows: DataFrame) -> None:
-        """Export detail rows by report type, with each feed and day in one stretch of a file.
+        """Export detail rows by report type, with each feed and day in one unbroken stretch.
 
-        Only a day too large for one task is spread over several files.
+        Only a day too large for one task runs on from one file into the next.
         """
-        together = cluster_by(materialize(rows.select(*EVIDENCE_SCHEMA)), FEED_DAY)
-        write_csv(together.sortWithinPartitions(*FEED_DAY), self.evidence_path, ["report_type"])
+        together = cluster_by(stage(rows.select(*EVIDENCE_SCHEMA), "evidence"), FEED_DAY)
+        write_csv(together, self.evidence_path, ["report_type"])
 
     def read_evidence(self) -> DataFrame:
         """The exported evidence of all report types."""

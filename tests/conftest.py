@@ -32,9 +32,26 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture
+def configure(spark):
+    """Changes session settings for one test."""
+    changed = []
+
+    def change(settings):
+        for key, value in settings.items():
+            changed.append(key)
+            spark.conf.set(key, value)
+
+    yield change
+    for key in changed:
+        spark.conf.unset(key)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     """Realistic tables of some thirty clients."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the sample tables")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

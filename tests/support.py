@@ -2,13 +2,14 @@
 
 import math
 import uuid
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from feedaudit import AuditWindow
 from feedaudit.columns import SOURCE_RUN_ID
@@ -86,6 +87,13 @@ def series(*quantities, **others):
     return [detail_row(10 + n, quantity, **others) for n, quantity in enumerate(quantities)]
 
 
+def trial_series(provider, *quantities):
+    """One sellout row of a feed on trial per quantity, on consecutive days from 1 October."""
+    days = (f"{date(2023, 10, 1) + timedelta(days=n):%Y/%m/%d}" for n in range(len(quantities)))
+    feed = {"report_type": "SELLOUT", "provider": provider}
+    return [detail_row(day, quantity, **feed) for day, quantity in zip(days, quantities)]
+
+
 def one_client(**tables):
     """Tables for one client and site; run 1 is its sellout and run 2 its inventory."""
     finished = datetime(2024, 1, 31, 5)
@@ -105,6 +113,21 @@ def embedded_database(spark, max_connections=2):
     return Database(spark, url, max_connections=max_connections)
 
 
+def write_protected(database):
+    """An embedded database in which from now on the default user can only read."""
+    database.execute(
+        "CALL SYSCS_UTIL.SYSCS_SET_DATABASE_PROPERTY('derby.database.readOnlyAccessUsers', 'app')"
+    )
+    return database
+
+
+def failing(rows, column):
+    """The rows, but every task that computes that column fails with "power cut"."""
+    in_a_task = F.spark_partition_id() >= 0
+    value = F.when(in_a_task, F.raise_error(F.lit("power cut"))).otherwise(F.col(column))
+    return rows.repartition(1).withColumn(column, value)
+
+
 def numpy_fences(values):
     """The outer fences of a list of numbers, computed without Spark."""
     q1, q3 = np.percentile(values, [25, 75])

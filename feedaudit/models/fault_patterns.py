@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from feedaudit.columns import FEED_DAY
 from feedaudit.frames import materialize
+from feedaudit.models.fitting import RUNAWAY_ITERATIONS, require_converged
 from feedaudit.models.symptoms import SHIFTS
 
 # The symptoms that are clustered, with the words for a pattern that is high or low in each.
@@ -40,7 +41,8 @@ def discover_patterns(symptoms: DataFrame, patterns: int = 10, seed: int = 0) ->
         return days.select(*FEED_DAY, *blanks, *_WORDS)
 
     points = days.withColumn("features", array_to_vector(F.array(*scaled)))
-    model = KMeans(k=patterns, seed=seed, maxIter=20, tol=1e-3).fit(points)
+    model = KMeans(k=patterns, seed=seed, maxIter=RUNAWAY_ITERATIONS, tol=1e-3).fit(points)
+    require_converged(model.summary.numIter, RUNAWAY_ITERATIONS, "the fault patterns")
     sizes = model.summary.clusterSizes
     by_size = sorted(range(len(sizes)), key=lambda cluster: -sizes[cluster])
     descriptions = [_describe(centre) for centre in model.clusterCenters()]

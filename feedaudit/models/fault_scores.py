@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from feedaudit.columns import FEED_DAY
 from feedaudit.frames import materialize
+from feedaudit.models.fitting import RUNAWAY_ITERATIONS, require_converged
 from feedaudit.models.symptoms import SHARES, SHIFTS
 from feedaudit.operators.regeneration import with_fault_labels
 
@@ -38,7 +39,9 @@ class FaultModel:
         faulty, sound = examples.agg(F.count_if(label == 1), F.count_if(label == 0)).first()
         if not faulty or not sound:
             return cls(math.log((faulty + 1) / (sound + 1)), {})
-        fitted = LogisticRegression(regParam=0.01, maxIter=50, tol=1e-5).fit(examples)
+        regression = LogisticRegression(regParam=0.01, maxIter=RUNAWAY_ITERATIONS, tol=1e-5)
+        fitted = regression.fit(examples)
+        require_converged(fitted.summary.totalIterations, RUNAWAY_ITERATIONS, "the fault model")
         weights = fitted.coefficients.toArray().round(_WEIGHT_DECIMALS).tolist()
         return cls(round(fitted.intercept, _WEIGHT_DECIMALS), dict(zip(features, weights)))
 

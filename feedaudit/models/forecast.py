@@ -16,8 +16,9 @@ from feedaudit.functions.measures import finite
 
 # The shared weekday factor weighs as much as this many of a feed's own observations.
 SHARED_WEIGHT = 8
-# The level is taken from a feed's latest four weeks of days.
-LEVEL_DAYS = 28
+# Every training day counts towards the level, by a weight that halves with this many newer days.
+HALF_LIFE_DAYS = 21
+_NEWEST_DAY_WEIGHT = 1000
 
 
 def forecast_quantity(
@@ -43,11 +44,11 @@ def forecast_quantity(
         .where(F.col("history_days") >= min_history)
     )
     factors = materialize(_weekday_factors(history))
+    weight = F.ceil(_NEWEST_DAY_WEIGHT * F.pow(0.5, (F.col("age") - 1) / HALF_LIFE_DAYS))
     levels = (
-        history.where(F.col("age") <= LEVEL_DAYS)
-        .join(factors, [*FEED, "weekday"])
+        history.join(factors, [*FEED, "weekday"])
         .groupBy(*FEED, "baseline")
-        .agg(F.percentile(F.try_divide("quantity", "factor"), 0.5).alias("level"))
+        .agg(F.percentile(F.try_divide("quantity", "factor"), 0.5, weight).alias("level"))
     )
     first, last = (F.lit(trained_until + timedelta(days=n)) for n in (1, horizon_days))
     predicted = finite(F.col("level") * F.coalesce("factor", F.lit(1.0)))

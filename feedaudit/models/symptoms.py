@@ -39,7 +39,7 @@ def day_symptoms(rows: DataFrame) -> DataFrame:
         shift(rows_count).alias("rows_shift"),
         shift(F.col("stores")).alias("stores_shift"),
         shift(F.col("quantity") / rows_count).alias("value_shift"),
-        F.greatest(1 - F.col("items") / rows_count, F.lit(0.0)).alias("repeated"),
+        (1 - F.col("items") / rows_count).alias("repeated"),
         F.col("several_runs").cast("double"),
         (F.col("nulls") / rows_count).alias("nulls"),
         F.greatest(zero_share - usual(zero_share), F.lit(0.0)).alias("extra_zeros"),
@@ -49,20 +49,31 @@ def day_symptoms(rows: DataFrame) -> DataFrame:
 
 
 def _day_counts(rows: DataFrame) -> DataFrame:
-    """One aggregation. Distinct counts are sketched, so that no detail row is shuffled."""
+    """Rows are counted per item and the items then per day, so that distinct counts are exact."""
     value = F.col("value")
+    counts = {
+        "rows": F.count("*"),
+        "nulls": F.count_if(value.isNull()),
+        "zeros": F.count_if(value == 0),
+        "negatives": F.count_if(value < 0),
+        "odds": F.count_if(value % 2 != 0),
+    }
     return dated(
         rows.withColumn("value", quantity())
-        .groupBy(*FEED, written_day())
+        .groupBy(*FEED, written_day(), "store", "product")
         .agg(
-            total(value).alias("quantity"),
-            F.count("*").alias("rows"),
-            F.count_if(value.isNull()).alias("nulls"),
-            F.count_if(value == 0).alias("zeros"),
-            F.count_if(value < 0).alias("negatives"),
-            F.count_if(value % 2 != 0).alias("odds"),
-            (F.min("run_id") != F.max("run_id")).alias("several_runs"),
-            F.approx_count_distinct(F.xxhash64("store", "product"), 0.07).alias("items"),
-            F.approx_count_distinct(F.xxhash64("store"), 0.1).alias("stores"),
+            F.sum(value).alias("quantity"),
+            *(count.alias(name) for name, count in counts.items()),
+            F.min("run_id").alias("first_run"),
+            F.max("run_id").alias("last_run"),
+        )
+        .groupBy(*FEED_DAY)
+        .agg(
+            total("quantity").alias("quantity"),
+            *(F.sum(name).alias(name) for name in counts),
+            (F.min("first_run") != F.max("last_run")).alias("several_runs"),
+            F.count("*").alias("items"),
+            # In a struct, the null store counts as one more store.
+            F.count_distinct(F.struct("store")).alias("stores"),
         )
     )

@@ -8,8 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedaudit.columns import FEED, FEED_DAY
+from feedaudit.models import fault_patterns, fault_scores
 from feedaudit.models.fault_patterns import discover_patterns
 from feedaudit.models.fault_scores import score_later_days
+from feedaudit.models.fitting import NotConvergedError
 from feedaudit.models.forecast import forecast_quantity
 from feedaudit.models.symptoms import day_symptoms
 from feedaudit.plans.learning import (
@@ -155,3 +157,35 @@ def test_every_flagged_day_gets_one_pattern(spark, request, data):
     assert sorted(row[:4] for row in result) == sorted(row[:4] for row in flagged)
     sizes = Counter(row.pattern for row in result)
     assert [sizes[n + 1] for n in range(len(sizes))] == sorted(sizes.values(), reverse=True)
+
+
+def test_days_older_than_four_weeks_still_shape_the_level(spark):
+    # The newest four weeks alone, even by weight, would give 20.
+    quantities = [10] * 56 + [20] * 14
+    rows = [("SELLOUT", "A", "B", jan(1) + timedelta(days=n), x) for n, x in enumerate(quantities)]
+    schema = dict.fromkeys(FEED, "string") | {"daily": "date", "quantity": "double"}
+
+    forecast = forecast_quantity(frame(spark, schema, rows), rows[-1][3])
+
+    assert rows_of(forecast, "predicted") == [(10,)] * 7
+
+
+def test_repeats_are_counted_exactly(spark, tmp_path):
+    rows = [detail_row(day, 1, product=f"P{n}") for day in range(1, 9) for n in range(50 * day)]
+    rows += [detail_row(9, 1, store=store, product="x") for store in (None, None, "x", "y")]
+    data_dir = write_tables(tmp_path, **one_client(sellout_detail=rows))
+
+    symptoms = day_symptoms(open_audit(spark, data_dir).all_rows)
+
+    assert rows_of(symptoms, "repeated") == [(0,)] * 8 + [(0.25,)]
+
+
+@pytest.mark.parametrize(
+    ("module", "plan"),
+    [(fault_patterns, fault_pattern_discovery), (fault_scores, fault_likelihood)],
+)
+def test_a_fit_that_is_cut_off_is_an_error(spark, sample_dir, monkeypatch, module, plan):
+    monkeypatch.setattr(module, "RUNAWAY_ITERATIONS", 1)
+
+    with pytest.raises(NotConvergedError):
+        plan(spark, sample_dir)

@@ -3,12 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from feedaudit.functions.measures import rounding_error
 from feedaudit.settings import FenceRule
 
-# Adding the same doubles in another order can change a total's last bits. A value this close to a
-# fence, relative to its size, is on the fence; otherwise row order could flag a constant feed.
-ROUNDING_SLACK = 1e-12
-
 
 def quartiles(value: Column | str) -> Column:
     """Aggregate: the exact, linearly interpolated first and third quartile, as an array.
@@ -26,7 +23,7 @@ def fences(q1: Column, q3: Column, rule: FenceRule) -> Column:
     stands, and in a series of zeros the lower fence ends up above the upper.
     """
     reach = (q3 - q1) * float(rule.multiplier)
-    lower = F.when(q1 - reach <= 0, float(rule.floor)).otherwise(q1 - reach)
+    lower = F.when(q1 - reach <= rounding_error(q1, q3), float(rule.floor)).otherwise(q1 - reach)
     return F.struct(
         q1.alias("q1"),
         q3.alias("q3"),
@@ -37,19 +34,17 @@ def fences(q1: Column, q3: Column, rule: FenceRule) -> Column:
 
 def fences_of_sorted(values: Column, rule: FenceRule) -> Column:
     """The fences of an ascending array; null if it is empty."""
-    return fences(_quantile(values, 0.25), _quantile(values, 0.75), rule)
+    return fences(quantile_of_sorted(values, 0.25), quantile_of_sorted(values, 0.75), rule)
 
 
 def below(value: Column, bounds: Column) -> Column:
     """Whether the value is strictly below the lower fence: the sign of a collapsed day."""
-    fence = bounds["lower_fence"]
-    return fence - value > F.abs(fence) * ROUNDING_SLACK
+    return bounds["lower_fence"] - value > rounding_error(value, bounds["q1"], bounds["q3"])
 
 
 def above(value: Column, bounds: Column) -> Column:
     """Whether the value is strictly above the upper fence: the sign of a duplicated day."""
-    fence = bounds["upper_fence"]
-    return value - fence > F.abs(fence) * ROUNDING_SLACK
+    return value - bounds["upper_fence"] > rounding_error(value, bounds["q1"], bounds["q3"])
 
 
 def outside(value: Column, bounds: Column) -> Column:
@@ -62,7 +57,8 @@ def direction(value: Column, bounds: Column) -> Column:
     return F.when(below(value, bounds), "low").when(above(value, bounds), "high")
 
 
-def _quantile(values: Column, share: float) -> Column:
+def quantile_of_sorted(values: Column, share: float) -> Column:
+    """The exact, linearly interpolated quantile of an ascending array; null if it is empty."""
     position = (F.size(values) - 1) * share
     index = F.floor(position).cast("int")
     left, right = F.get(values, index), F.get(values, F.ceil(position).cast("int"))

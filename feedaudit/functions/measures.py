@@ -1,6 +1,8 @@
 """Reading and summing measures, where a missing or broken value counts as nothing."""
 
 import math
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,6 +10,12 @@ from pyspark.sql import functions as F
 from feedaudit.columns import MEASURES, ROWS
 from feedaudit.settings import REPORTS
 
+# The share of their size by which adding the same fractions in another order may move a total.
+ROUNDING_ERROR = 1e-12
+
+# Decimal numbers and the spellings of infinity and NaN. A cast alone would also take 12f or 0x1p3.
+_NUMBER = r"(?i)\A\s*([+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)(e[+-]?[0-9]+)?|inf|infinity)|nan)\s*\z"
+
 
 def finite(value: Column | str) -> Column:
     """The value as a double; null where it is NaN or infinite."""
@@ -21,6 +29,16 @@ def total(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0.0))
 
 
+def rounding_error(*totals: Column) -> Column:
+    """How far apart figures made from these totals can lie through the order of adding alone.
+
+    Whole numbers add up exactly, and their quartiles are exact quarters. So among such totals the
+    error is 0, and any difference is real.
+    """
+    exact = reduce(and_, (F.rint(value * 4) == value * 4 for value in totals))
+    return F.when(exact, 0.0).otherwise(F.greatest(*map(F.abs, totals)) * ROUNDING_ERROR)
+
+
 def totals_of_rows() -> list[Column]:
     """Aggregates that turn detail rows into the four totals."""
     return [*(total(name).alias(name) for name in MEASURES), F.count("*").alias(ROWS)]
@@ -34,7 +52,7 @@ def totals_of_totals() -> list[Column]:
 def strict_number(column: str, data_type: str = "double") -> Column:
     """Convert a text column to a number. Null stays null; other non-numbers fail the job."""
     text = F.col(column)
-    number = text.try_cast(data_type)
+    number = F.when(text.cast("string").rlike(_NUMBER), text.try_cast(data_type))
     failure = F.raise_error(F.concat(F.lit(f"{column} is not a number: "), text))
     return F.when(text.isNotNull(), F.coalesce(number, failure))
 

@@ -11,7 +11,7 @@ from feedaudit.columns import FEED, MEASURES
 from feedaudit.frames import materialize, union_all
 from feedaudit.operators.diagnosis import deliveries_of
 from feedaudit.operators.regeneration import current_items, purge, regenerate
-from feedaudit.operators.validation import with_status
+from feedaudit.operators.validation import logged_runs, with_status
 from feedaudit.settings import REPORTS, ReportSpec
 from feedaudit.sources.merged import MergedTable
 from feedaudit.sources.storage import write_new
@@ -33,10 +33,10 @@ def quarantine_bad_rows(tables: SourceTables, folder: str) -> DataFrame:
 
     Returns the number of rows per report type, client and status, ``ok`` included.
     """
-    counts = []
+    counts, runs = [], logged_runs(tables["scrape_runs"])
     for report in REPORTS:
         source = tables[report.table]
-        bad = with_status(source, report, tables["scrape_runs"]).where(F.col("status") != "ok")
+        bad = with_status(source, report, runs).where(F.col("status") != "ok")
         bad = write_new(bad, f"{folder}/quarantined_{report.table}")
         bad_counts = bad.groupBy("client", "status").agg(F.count("*").alias("row_count"))
         # The sound rows are the rest, which saves validating the table a second time.
@@ -80,7 +80,7 @@ def regenerate_flagged(audit: Audit, folder: str) -> DataFrame:
 
 def current_items_table(spark: SparkSession, folder: str) -> MergedTable:
     """A table that keeps the latest delivery of each feed, day, store and product."""
-    return MergedTable(spark, folder, CURRENT_ITEMS_SCHEMA, "daily", current_items)
+    return MergedTable(spark, folder, CURRENT_ITEMS_SCHEMA, current_items)
 
 
 def _rows_per_client(report: ReportSpec, whole: DataFrame, part: DataFrame) -> DataFrame:

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedaudit.columns import FEED, FEED_DAY, MEASURES, POS_SALES, ROWS, SOURCE_RUN_ID, TOTALS
-from feedaudit.frames import lookup, materialize, union_all
+from feedaudit.frames import lookup, materialize, stage, union_all
 from feedaudit.functions.days import dated, day_text, written_day
-from feedaudit.functions.measures import finite, quantity, total, totals_of_rows
+from feedaudit.functions.measures import finite, quantity, rounding_error, total, totals_of_rows
 from feedaudit.functions.names import first_label
 from feedaudit.operators.extract import identified_items, rows_on_days
 from feedaudit.operators.outliers import any_outside, only_own_measures, score_feed_days
@@ -140,22 +140,28 @@ def item_changes(rows: DataFrame, replacements: DataFrame) -> DataFrame:
     """Per replaced day, how many store and product items of the delivered rows changed, and how."""
     nothing = F.lit(None).cast("double")
     amount = F.coalesce(quantity(), F.lit(0.0))
+    replacements = stage(replacements, "replacements")
     replaced = rows_on_days(rows, replacements.select(*FEED_DAY).distinct())
     both_sides = replaced.select(*ITEM_DAY, amount.alias("old"), nothing.alias("new")).unionByName(
         replacements.select(*ITEM_DAY, nothing.alias("old"), amount.alias("new"))
     )
     old, new = F.col("old"), F.col("new")
+    error = rounding_error(old, new, F.col("largest"))
     changes = {
         "added": old.isNull(),
         "removed": new.isNull(),
-        "same": old == new,
-        "was_doubled": old == new * 2,
+        "same": F.abs(old - new) <= error,
+        "was_doubled": F.abs(old - new * 2) <= error,
         "was_higher": old > new,
     }
     return (
         identified_items(both_sides)
         .groupBy(*ITEM_DAY)
-        .agg(F.sum(old).alias("old"), F.sum(new).alias("new"))
+        .agg(
+            F.sum(old).alias("old"),
+            F.sum(new).alias("new"),
+            F.max(F.abs(F.coalesce(old, new))).alias("largest"),
+        )
         .groupBy(*FEED_DAY, first_label(changes, "was_lower").alias("change_type"))
         .agg(
             F.count("*").alias("item_count"),

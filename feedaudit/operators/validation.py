@@ -20,14 +20,17 @@ MAX_NAME_LENGTH = 50
 _CONFIG = ["client", "config_report_id"]
 
 
-def with_status(source: DataFrame, report: ReportSpec, run_log: DataFrame) -> DataFrame:
+def logged_runs(run_log: DataFrame) -> DataFrame:
+    """The run log, prepared once for :func:`with_status` of any number of reports."""
+    run_id, logged = F.col("id").alias(SOURCE_RUN_ID), F.lit(True).alias("logged")
+    return lookup(run_log.select("client", run_id, *RUN_DATES, logged))
+
+
+def with_status(source: DataFrame, report: ReportSpec, runs: DataFrame) -> DataFrame:
     """A report's source rows, unchanged, with the first defect of each as ``status``, or ``ok``.
 
     Zero and negative measures are not defects, and a run's null date sets no limit.
     """
-    runs = run_log.select(
-        "client", F.col("id").alias(SOURCE_RUN_ID), *RUN_DATES, F.lit(True).alias("logged")
-    )
     day = F.col("day")
     defects = {
         "no_day": F.col("daily").isNull(),
@@ -36,7 +39,7 @@ def with_status(source: DataFrame, report: ReportSpec, run_log: DataFrame) -> Da
         "day_outside_run": (day < F.col("report_start_date")) | (day > F.col("report_end_date")),
         "bad_measure": reduce(or_, (finite(name).isNull() for name in report.measures.values())),
     }
-    rows = with_day(source, into="day").join(lookup(runs), ["client", SOURCE_RUN_ID], "left")
+    rows = with_day(source, into="day").join(runs, ["client", SOURCE_RUN_ID], "left")
     return rows.select(*source.columns, first_label(defects, "ok").alias("status"))
 
 

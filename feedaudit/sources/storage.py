@@ -1,11 +1,12 @@
 """Writing tables that are updated in place: published tables and partitioned Parquet folders."""
 
+import uuid
 from collections.abc import Sequence
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedaudit.frames import materialize
 from feedaudit.sources.schemas import Schema, ddl
 
 
@@ -18,17 +19,45 @@ def create_database(spark: SparkSession, name: str, location: str | None = None)
         spark.sql(statement + " LOCATION {location}", location=location)
 
 
-def publish(frame: DataFrame, table: str) -> None:
-    """Make ``frame`` the contents of a catalog table, which is created once and keeps its grants.
+class PublishedTable:
+    """A catalog table whose contents are replaced whole. It is created once and keeps its grants.
 
-    The rows are computed first, so a query that fails leaves readers the previous contents.
+    Each version is written to a new folder, and only then is the table pointed at it. So whenever
+    a write fails, readers still have the previous contents.
     """
-    spark = frame.sparkSession
-    if spark.catalog.tableExists(table):
-        rows = materialize(frame.select(*spark.table(table).columns))
-        rows.write.insertInto(table, overwrite=True)
-    else:
-        frame.write.saveAsTable(table, format="parquet")
+
+    def __init__(self, spark: SparkSession, name: str) -> None:
+        self.spark = spark
+        self.name = name
+        self._own_versions: list[Folder] = []
+
+    def read(self) -> DataFrame:
+        """The current contents."""
+        return self.spark.table(self.name)
+
+    def replace(self, frame: DataFrame) -> None:
+        """Make ``frame``, which may read this very table, its contents."""
+        catalog = self.spark.catalog
+        database, _, table = self.name.rpartition(".")
+        home = catalog.getDatabase(database or catalog.currentDatabase()).locationUri
+        version = Folder(self.spark, f"{home}/{table.strip('`')}.versions/{uuid.uuid4().hex}")
+        if catalog.tableExists(self.name):
+            frame.to(self.read().schema.toNullable()).write.parquet(version.path)
+            self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {{path}}", path=version.path)
+        else:
+            frame.write.parquet(version.path)
+            catalog.createTable(self.name, version.path, "parquet", frame.schema.toNullable())
+        catalog.refreshTable(self.name)
+
+        # Of the versions written through this object, the last but one stays for running queries.
+        self._own_versions.append(version)
+        if len(self._own_versions) > 2:
+            self._own_versions.pop(0).remove()
+
+
+def publish(frame: DataFrame, table: str) -> None:
+    """Make ``frame`` the contents of a :class:`PublishedTable`."""
+    PublishedTable(frame.sparkSession, table).replace(frame)
 
 
 def write_new(frame: DataFrame, folder: str) -> DataFrame:
@@ -48,6 +77,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path
+        self._java = spark._jvm
         self._to_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._to_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -59,6 +89,34 @@ class Folder:
         matches = self._files.globStatus(self._entry(pattern)) or []
         return [match.getPath().getName() for match in matches]
 
+    def holding(self, name: str) -> list[str]:
+        """The names of the subfolders that have an entry of that name."""
+        matches = self._files.globStatus(self._entry(f"*/{name}")) or []
+        return [match.getPath().getParent().getName() for match in matches]
+
+    def parquet_columns(self) -> set[str] | None:
+        """The lower-cased columns of the first Parquet file at or below this path, if there is one.
+
+        Partition folders count as columns. Unlike schema inference, this starts no Spark job.
+        """
+        root = self._files.makeQualified(self._to_path(self.path))
+        files = self._files.listFiles(root, True)
+        while files.hasNext():
+            file = files.next()
+            steps = file.getPath().toString().removeprefix(root.toString()).split("/")
+            if not any(step.startswith(("_", ".")) for step in steps):
+                partitions = [step.partition("=")[0] for step in steps[:-1] if "=" in step]
+                return {name.lower() for name in [*partitions, *self._footer_columns(file)]}
+        return None
+
+    def make(self) -> None:
+        """Create the folder unless it exists."""
+        self._files.mkdirs(self._to_path(self.path))
+
+    def remove(self) -> None:
+        """Delete the folder. Only for one that the running job has itself named and made."""
+        self._files.delete(self._to_path(self.path), True)
+
     def mark(self, name: str) -> None:
         """Create an empty marker file."""
         self._files.create(self._entry(name)).close()
@@ -70,6 +128,12 @@ class Folder:
     def _entry(self, name: str):
         return self._to_path(self.path, name)
 
+    def _footer_columns(self, file) -> list[str]:
+        parquet = self._java.org.apache.parquet.hadoop
+        opened = parquet.util.HadoopInputFile.fromStatus(file, self._files.getConf())
+        with closing(parquet.ParquetFileReader.open(opened)) as reader:
+            return [field.getName() for field in reader.getFileMetaData().getSchema().getFields()]
+
 
 def read_if_present(spark: SparkSession, folder: str, schema: Schema) -> DataFrame:
     """A Parquet table that is empty until it is first written."""

@@ -5,7 +5,15 @@ from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedaudit.sources.schemas import SCHEMAS, ddl
+from feedaudit.sources.schemas import SCHEMAS, Schema, ddl
+from feedaudit.sources.storage import Folder
+
+# The daily audit does without these. A job that does use a missing one fails when it asks for it.
+_OPTIONAL = {"store", "product", "loaded_at"}
+
+
+class MissingColumnsError(ValueError):
+    """A stored table lacks columns that every use of it needs."""
 
 
 @dataclass(frozen=True)
@@ -19,7 +27,8 @@ class SourceTables:
     def __getitem__(self, name: str) -> DataFrame:
         if name in self.replacements:
             return self.replacements[name]
-        return self.spark.read.schema(ddl(SCHEMAS[name])).parquet(self.path(name))
+        path = self.path(name)
+        return self.spark.read.schema(ddl(_checked_schema(self.spark, name, path))).parquet(path)
 
     def path(self, name: str) -> str:
         """Where the table of that name is stored."""
@@ -34,9 +43,21 @@ def read_arrivals(
     spark: SparkSession, name: str, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """A stream of the Parquet files of table ``name`` that arrive anywhere under ``folder``."""
-    reader = spark.readStream.schema(ddl(SCHEMAS[name])).option("recursiveFileLookup", True)
+    schema = _checked_schema(spark, name, folder)
+    reader = spark.readStream.schema(ddl(schema)).option("recursiveFileLookup", True)
     # By default Spark skips a file whose timestamp is a week older than the newest it has seen.
     reader = reader.option("maxFileAge", "36500d")
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
+
+
+def _checked_schema(spark: SparkSession, name: str, path: str) -> Schema:
+    """The declared columns that the files have. Spark would read an absent one as all null."""
+    folder, declared = Folder(spark, path), SCHEMAS[name]
+    stored = folder.parquet_columns() if folder.exists() else None
+    if stored is None:
+        return declared
+    if missing := [column for column in declared if column not in stored | _OPTIONAL]:
+        raise MissingColumnsError(f"{name} in {path} has no column {', '.join(missing)}")
+    return {column: kind for column, kind in declared.items() if column in stored}

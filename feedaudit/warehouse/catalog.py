@@ -2,6 +2,7 @@
 
 import json
 import secrets
+import uuid
 from collections.abc import Sequence
 from functools import partial
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from feedaudit.frames import cluster_by, materialize
 from feedaudit.session import run_together
 from feedaudit.sources.schemas import conform, ddl
-from feedaudit.sources.storage import create_database, overwrite_partitions
+from feedaudit.sources.storage import Folder, create_database
 from feedaudit.warehouse.star import (
     INDICATORS,
     LOAD_KEY,
@@ -30,6 +31,9 @@ _STAGING_ID = "mapreduce.job.application.attempt.id"
 class CatalogWarehouse(Warehouse):
     """Facts are partitioned by execution and report, so a load never reads or rewrites history.
 
+    New facts are written to a new folder, and only then are their partitions pointed at it. A
+    write that fails therefore leaves the stored facts as they were.
+
     Args:
         database: the database's name. It is created with the first table.
         location: its folder, if it is not to lie under ``spark.sql.warehouse.dir``.
@@ -71,16 +75,7 @@ class CatalogWarehouse(Warehouse):
 
     def replace_facts(self, facts: DataFrame, loads: Sequence[Load]) -> None:
         rows = conform(facts.withColumn(INDICATORS.key, F.lit(None)), INDICATORS.schema)
-        for load in loads:
-            partition = [f"{name}={value:d}" for name, value in load._asdict().items()]
-            folder = "/".join([self._folder(INDICATORS), *partition])
-            rows.where(in_loads([load])).drop(*LOAD_KEY).write.parquet(folder, mode="overwrite")
-            # Registering the partition last shows readers a new load all at once.
-            self.spark.sql(
-                f"ALTER TABLE {self._name(INDICATORS)}"
-                f" ADD IF NOT EXISTS PARTITION ({', '.join(partition)})"
-            )
-        self._refresh(INDICATORS)
+        self._switch_loads(rows.where(in_loads(loads)), loads)
 
     def import_star(self, star: Star) -> None:
         """Start this warehouse as a copy of another. None of the four tables may exist yet."""
@@ -102,7 +97,23 @@ class CatalogWarehouse(Warehouse):
     def rewrite_loads(self, facts: DataFrame) -> None:
         """Rewrite the stored loads that occur in ``facts`` with those rows, ids included."""
         rows = materialize(conform(facts, INDICATORS.schema))
-        overwrite_partitions(cluster_by(rows, LOAD_KEY), self._folder(INDICATORS), LOAD_KEY)
+        loads = [Load(*row) for row in rows.select(*LOAD_KEY).distinct().collect()]
+        self._switch_loads(cluster_by(rows, LOAD_KEY), loads)
+
+    def _switch_loads(self, facts: DataFrame, loads: Sequence[Load]) -> None:
+        if not loads:
+            return
+        table = self._name(INDICATORS)
+        version = f"{self._folder(INDICATORS)}/versions/{uuid.uuid4().hex}"
+        facts.write.parquet(version, partitionBy=LOAD_KEY)
+        stored = {row[0] for row in self.spark.sql(f"SHOW PARTITIONS {table}").collect()}
+        for load in loads:
+            name = "/".join(f"{column}={value:d}" for column, value in load._asdict().items())
+            folder = Folder(self.spark, f"{version}/{name}")
+            folder.make()
+            partition = f"PARTITION ({name.replace('/', ', ')})"
+            change = f"{partition} SET" if name in stored else f"ADD {partition}"
+            self.spark.sql(f"ALTER TABLE {table} {change} LOCATION {{path}}", path=folder.path)
         self._refresh(INDICATORS)
 
     def _folder(self, table: StarTable) -> str:

@@ -1,5 +1,7 @@
 """Checking that a warehouse holds what an audit computed."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,20 +19,21 @@ class ReconciliationError(RuntimeError):
 
 
 def reconcile(
-    computed: DataFrame, loaded: Star, tolerance: float = RELATIVE_TOLERANCE
+    computed: DataFrame, loaded: Star, tolerance: float = RELATIVE_TOLERANCE, by: Sequence[str] = ()
 ) -> DataFrame:
     """Six checks of a load, each a row of ``check_name, expected, actual, passed``.
 
     Four compare the totals, and ``unexpected_days`` fails on a day that was loaded but not
     computed. ``unloaded_days`` counts the opposite case for information only. A loaded fact
     counts only if its day is in the day dimension, as reports would not show it otherwise.
+    To check several loads separately, name the columns that tell them apart in ``by``.
     """
     visible = loaded.facts.join(loaded.days, "daily_id", "left_semi")
     is_loaded = F.col("is_loaded")
-    both = computed.select("daily_id", *TOTALS, F.lit(False).alias("is_loaded")).unionByName(
-        visible.select("daily_id", *TOTALS, F.lit(True).alias("is_loaded"))
+    both = computed.select(*by, "daily_id", *TOTALS, F.lit(False).alias("is_loaded")).unionByName(
+        visible.select(*by, "daily_id", *TOTALS, F.lit(True).alias("is_loaded"))
     )
-    days = both.groupBy("daily_id").agg(
+    days = both.groupBy(*by, "daily_id").agg(
         F.bool_and(is_loaded).alias("only_loaded"),
         F.bool_and(~is_loaded).alias("only_computed"),
         *(F.sum(F.when(~is_loaded, F.col(name))).alias(f"computed_{name}") for name in TOTALS),
@@ -45,13 +48,15 @@ def reconcile(
         _check("unexpected_days", F.lit(0), unexpected, unexpected == 0),
         _check("unloaded_days", F.lit(0), unloaded, F.lit(True)),
     )
-    return days.agg(checks.alias("checks")).select(F.inline("checks"))
+    return days.groupBy(*by).agg(checks.alias("checks")).select(*by, F.inline("checks"))
 
 
 def require_passed(checks: DataFrame, subject: str) -> None:
     """Raise :class:`ReconciliationError`, naming each failed check of :func:`reconcile`."""
+    load_columns = checks.columns[: checks.columns.index("check_name")]
     failures = [
         f"{row.check_name} is {row.actual}, expected {row.expected}"
+        + "".join(f", {name} {row[name]}" for name in load_columns)
         for row in checks.where(~F.col("passed")).collect()
     ]
     if failures:

@@ -14,7 +14,7 @@ from feedaudit.warehouse.loading import UnmappedNameError, load_findings
 from feedaudit.warehouse.reconciliation import ReconciliationError, reconcile, require_passed
 from feedaudit.warehouse.relational import RelationalWarehouse
 from feedaudit.warehouse.reports import latest_report
-from feedaudit.warehouse.rows import stamp, with_ids
+from feedaudit.warehouse.rows import fact_rows, stamp, with_ids
 from feedaudit.warehouse.star import (
     CLIENTS,
     DAYS,
@@ -27,7 +27,7 @@ from feedaudit.warehouse.star import (
 )
 from feedaudit.warehouse.tenants import read_client_star, write_client_stars
 from feedaudit.warehouse.upkeep import remove_retry_copies
-from tests.support import embedded_database, frame, jan, rows_of
+from tests.support import embedded_database, failing, frame, jan, rows_of
 
 FLAGGED = {
     **dict.fromkeys(FEED, "string"),
@@ -105,14 +105,28 @@ def test_a_stored_name_wins_and_names_that_share_an_id_stay_two_facts(spark, war
 
 
 def test_a_strict_load_names_what_lacks_an_id_and_writes_nothing(spark, warehouse):
-    unknown = findings(spark, ("A", 1), ("STRANGER", 1), provider="NEW SHOP")
+    strangers = [f"STRANGER {number:03d}" for number in range(150)]
+    unknown = findings(spark, *((name, 1) for name in ["A", *strangers]), provider="NEW SHOP")
 
-    with pytest.raises(UnmappedNameError, match="client 'STRANGER', provider 'NEW SHOP'$"):
+    with pytest.raises(UnmappedNameError, match=r"\(150 in all\); provider 'NEW SHOP'") as refusal:
         load_findings(warehouse, unknown, strict=True)
 
+    clients = [f"client {name!r}" for name in strangers]
+    assert list(refusal.value.every_name()) == [*clients, "provider 'NEW SHOP'"]
+    assert refusal.value.counts == {"client": 150, "provider": 1}
     assert not any(map(warehouse.exists, TABLES))
 
 
+def test_a_retry_that_fails_while_writing_leaves_the_stored_load(spark, warehouse):
+    stored = findings(spark, ("A", 1), ("B", 2))
+    loads = load_findings(warehouse, stored)
+
+    with pytest.raises(Exception, match="power cut"):
+        warehouse.replace_facts(failing(fact_rows(stored), POS_QTY), loads)
+
+    assert rows_of(warehouse.read(INDICATORS), POS_QTY) == [(1,), (2,)]
+
+
 def test_dropping_can_be_repeated_and_the_next_load_starts_afresh(spark, warehouse):
     load_findings(warehouse, findings(spark, ("A", 1)))
 

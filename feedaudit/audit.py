@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from feedaudit.columns import FEED_DAY, TOTALS
 from feedaudit.frames import materialize, union_all
 from feedaudit.functions.days import with_day
-from feedaudit.operators.extract import rows_of_runs, standard_detail
+from feedaudit.operators.extract import RunSelection, standard_detail
 from feedaudit.operators.feeds import audited_feeds, feed_runs, is_selected
 from feedaudit.operators.outliers import score_feed_days
 from feedaudit.operators.regeneration import standard_rescrapes
@@ -34,7 +34,7 @@ class Audit:
     stored_run_days: DataFrame | None = None
 
     def scanned(self) -> "Audit":
-        """The same audit with the detail tables summed now, for uses that need the sums twice."""
+        """The same audit with its window's rows summed now, for uses that need those twice."""
         return replace(self, stored_run_days=materialize(self.run_days))
 
     @cached_property
@@ -61,7 +61,7 @@ class Audit:
     @cached_property
     def delivered_rows(self) -> DataFrame:
         """The selected runs' rows, tagged with their feed; ``daily`` is as delivered."""
-        return rows_of_runs(self._detail_per_report, self.runs)
+        return self._selection.rows(self._detail_per_report)
 
     @cached_property
     def rows(self) -> DataFrame:
@@ -71,10 +71,17 @@ class Audit:
     @cached_property
     def all_rows(self) -> DataFrame:
         """The rows of all runs, tagged with their feed; ``daily`` is as delivered."""
-        return rows_of_runs(self._detail_per_report, self.all_runs)
+        return RunSelection(self.all_runs).rows(self._detail_per_report)
 
     @cached_property
     def run_days(self) -> DataFrame:
+        """Partial totals per run and day, of at least the selected runs."""
+        if self.stored_run_days is not None:
+            return self.stored_run_days
+        return self._selection.run_days(self._detail_per_report)
+
+    @cached_property
+    def all_run_days(self) -> DataFrame:
         """Partial totals per run and day, from which any window can be answered."""
         if self.stored_run_days is not None:
             return self.stored_run_days
@@ -84,12 +91,14 @@ class Audit:
     @cached_property
     def daily_totals(self) -> DataFrame:
         """The four totals per feed and day."""
-        return daily_totals(self.run_days, self.runs)
+        if self.stored_run_days is not None:
+            return daily_totals(self.stored_run_days, self.runs)
+        return self._selection.daily_totals(self._detail_per_report)
 
     @cached_property
     def all_daily_totals(self) -> DataFrame:
         """The four totals per feed and day of the whole history."""
-        return daily_totals(self.run_days, self.all_runs)
+        return daily_totals(self.all_run_days, self.all_runs)
 
     @cached_property
     def scored_days(self) -> DataFrame:
@@ -106,6 +115,13 @@ class Audit:
         """The re-scraped rows of all feeds and attempts; ``daily`` is as delivered."""
         return standard_rescrapes(self.tables["rescrape_detail"])
 
+    @cached_property
+    def _selection(self) -> RunSelection:
+        return RunSelection(self.runs)
+
     @cached_property
     def _detail_per_report(self) -> list[DataFrame]:
-        return [standard_detail(self.tables[report.table], report) for report in self.reports]
+        """Each report's rows, without optional columns that another report's table lacks."""
+        details = [standard_detail(self.tables[report.table], report) for report in self.reports]
+        shared = set.intersection(*(set(detail.columns) for detail in details))
+        return [detail.drop(*set(detail.columns) - shared) for detail in details]

@@ -1,15 +1,16 @@
 """A table of what the audit flags on each audit date, filled for many dates at once."""
 
-from datetime import date
+from dataclasses import replace
+from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from feedaudit.audit import Audit
 from feedaudit.columns import FEED, MEASURES, ROWS
-from feedaudit.frames import cluster_by, materialize
 from feedaudit.operators.replay import replay_audits
-from feedaudit.sources.storage import overwrite_partitions, read_if_present
+from feedaudit.session import run_together
+from feedaudit.sources.storage import Folder, overwrite_partitions, read_if_present
 
 BACKFILL_SCHEMA = {
     "audit_date": "date",
@@ -18,30 +19,32 @@ BACKFILL_SCHEMA = {
     **dict.fromkeys(MEASURES, "double"),
     ROWS: "bigint",
 }
+_PARTITION = ["audit_date", "report_type"]
 
 
 def run_backfill(audit: Audit, first_date: date, folder: str) -> None:
     """Write the findings of every audit date from ``first_date`` to the audit's own.
 
-    Each date is a partition. Dates in the range are replaced, and all others stay.
+    Each date and report type is a partition. Those of the audited report types in the range are
+    replaced, and all others stay. Only the rows of runs that these dates select are summed.
     """
-    replayed = replay_audits(
-        audit.run_days, audit.all_runs, first_date, audit.window, audit.rule, audit.reports
-    )
-    findings = materialize(replayed)
-    now_clean = (
-        read_backfill(findings.sparkSession, folder)
-        .where(F.col("audit_date").between(first_date, audit.window.audit_date))
-        .select("audit_date")
-        .distinct()
-        .join(findings.select("audit_date").distinct(), "audit_date", "left_anti")
-        .collect()
-    )
-    overwrite_partitions(cluster_by(findings, ["audit_date"]), folder, ["audit_date"])
-    # That write only reaches dates with findings; a date that no longer has any is emptied here.
-    nothing = findings.drop("audit_date").limit(0)
-    for row in now_clean:
-        nothing.write.parquet(f"{folder}/audit_date={row.audit_date}", mode="overwrite")
+    spark, last = audit.tables.spark, audit.window
+    span = replace(audit, window=last.reaching_back_to(first_date))
+    findings = replay_audits(span.run_days, span.runs, first_date, last, audit.rule, audit.reports)
+
+    days = (first_date + timedelta(days=n) for n in range((last.audit_date - first_date).days + 1))
+    partitions = [
+        Folder(spark, f"{folder}/audit_date={day}/report_type={report.name}")
+        for day in (days if Folder(spark, folder).exists() else ())
+        for report in audit.reports
+    ]
+    earlier_files = {partition: set(partition.names("part-*")) for partition in partitions}
+    overwrite_partitions(findings.hint("rebalance", *_PARTITION), folder, _PARTITION)
+
+    # That write only reaches partitions with findings. One that kept its files no longer has any.
+    clean = [old.path for old, files in earlier_files.items() if files & set(old.names("part-*"))]
+    nothing = findings.drop(*_PARTITION).limit(0)
+    run_together(spark, *(partial(nothing.write.parquet, path, "overwrite") for path in clean))
 
 
 def read_backfill(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,6 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedaudit.columns import SOURCE_RUN_ID
+from feedaudit.frames import cluster_by, stage
 from feedaudit.functions.measures import finite, total
 from feedaudit.settings import ReportSpec
 from feedaudit.sources.storage import write_new
@@ -17,9 +19,11 @@ def combine_tenant_sources(
 ) -> DataFrame:
     """Write all sources' rows as the report's detail table of a data folder that has none yet.
 
+    The files are sorted by run and client, so that an audit can skip those of older runs.
     Returns control totals per client, from the written table, to hold against the sources.
     """
     path = SourceTables(sources.sparkSession, data_dir).path(report.table)
-    table = write_new(read_tenant_sources(sources, host_folders, report), path)
+    rows = stage(read_tenant_sources(sources, host_folders, report), "ingest")
+    table = write_new(cluster_by(rows, [SOURCE_RUN_ID, "client"]), path)
     sums = (total(finite(name)).alias(name) for name in report.measures.values())
     return table.groupBy("client", "source_host").agg(F.count("*").alias("row_count"), *sums)

@@ -2,15 +2,17 @@
 
 from collections.abc import Iterable
 from datetime import timedelta
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedaudit.columns import FEED, FEED_DAY, MEASURES, RUN, SOURCE_RUN_ID
-from feedaudit.frames import lookup, materialize, try_broadcast, union_all
+from feedaudit.frames import fits_broadcast, lookup, materialize, try_broadcast, union_all
 from feedaudit.functions.days import day_text, with_day, written_day
 from feedaudit.functions.measures import finite
 from feedaudit.functions.names import canonical
+from feedaudit.operators.totals import daily_totals, feed_day_totals, run_day_totals
 from feedaudit.settings import AuditWindow, ReportSpec
 
 
@@ -33,16 +35,54 @@ def standard_detail(source: DataFrame, report: ReportSpec) -> DataFrame:
     )
 
 
-def rows_of_runs(details: Iterable[DataFrame], runs: DataFrame) -> DataFrame:
-    """The rows of the given feed runs in any of the detail frames, each with its ``provider``.
+class RunSelection:
+    """Feed runs, measured so that the rows of all other runs can be dropped at the scan.
+
+    The lowest and highest run id are pushed into the scan, which lets it skip the files of older
+    runs. The runs are then broadcast if they fit. If they do not, each client's own span of ids
+    is, which rules out most of its history because run ids grow over time.
 
     Rows are neither filtered by day nor de-duplicated: doubling is what the audit looks for.
     """
-    wanted = materialize(runs.select(*RUN, "provider"))
-    small = try_broadcast(wanted)
-    if small is None:
-        return _within_run_spans(union_all(details), wanted).join(wanted, RUN)
-    return union_all(detail.join(small, RUN) for detail in details)
+
+    def __init__(self, runs: DataFrame) -> None:
+        wanted = materialize(runs.select(*RUN, "provider"))
+        measures = wanted.agg(fits_broadcast(wanted), F.min("run_id"), F.max("run_id"))
+        self._fits, self._low, self._high = measures.first()
+        self._runs = F.broadcast(wanted) if self._fits else wanted
+
+    def narrow(self, rows: DataFrame) -> DataFrame:
+        """Of rows or sums with a run, all of the selected runs and few others, without a shuffle."""
+        if self._fits:
+            return self._bounded(rows).join(self._runs, RUN, "left_semi")
+        if self._spans is None:
+            return self._bounded(rows)
+        spanned = self._bounded(rows).join(self._spans, ["report_type", "client"])
+        return spanned.where("run_id BETWEEN low AND high").drop("low", "high")
+
+    def rows(self, details: Iterable[DataFrame]) -> DataFrame:
+        """The runs' rows in any of the detail frames, each with its ``provider``."""
+        if self._fits:
+            return union_all(self._bounded(detail).join(self._runs, RUN) for detail in details)
+        return self.narrow(union_all(details)).join(self._runs, RUN)
+
+    def run_days(self, details: Iterable[DataFrame]) -> DataFrame:
+        """The totals per run and day of the rows that :meth:`narrow` lets through."""
+        return union_all(run_day_totals(self.narrow(detail)) for detail in details)
+
+    def daily_totals(self, details: Iterable[DataFrame]) -> DataFrame:
+        """The four totals per feed and day. Only sums are shuffled, however many runs there are."""
+        if self._fits:
+            return union_all(feed_day_totals(self.rows([detail])) for detail in details)
+        return daily_totals(self.run_days(details), self._runs)
+
+    def _bounded(self, rows: DataFrame) -> DataFrame:
+        return rows.where(F.col("run_id").between(F.lit(self._low), F.lit(self._high)))
+
+    @cached_property
+    def _spans(self) -> DataFrame | None:
+        bounds = F.min("run_id").alias("low"), F.max("run_id").alias("high")
+        return try_broadcast(materialize(self._runs.groupBy("report_type", "client").agg(*bounds)))
 
 
 def rows_on_days(rows: DataFrame, days: DataFrame, *carried: Column) -> DataFrame:
@@ -73,18 +113,3 @@ def preview(rows: DataFrame, size: int = 10) -> DataFrame:
     order = [F.col(name).asc_nulls_last() for name in rows.columns]
     position = F.row_number().over(Window.orderBy(*order))
     return rows.orderBy(*order).limit(size).select(position.alias("position"), "*")
-
-
-def _within_run_spans(detail: DataFrame, runs: DataFrame) -> DataFrame:
-    """Thin out rows ahead of a shuffle join with runs that are too many to broadcast.
-
-    Run ids grow over time, so each client's lowest and highest wanted id, which are far fewer
-    than the runs, already rule out most of its history.
-    """
-    owner = ["report_type", "client"]
-    spans = runs.groupBy(*owner).agg(F.min("run_id").alias("low"), F.max("run_id").alias("high"))
-    small = try_broadcast(materialize(spans))
-    if small is None:
-        return detail
-    within = F.col("run_id").between(small["low"], small["high"])
-    return detail.join(small, owner).where(within).select(*detail.columns)

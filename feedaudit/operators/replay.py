@@ -40,14 +40,12 @@ def replay_audits(
     """What the audit flags on every ``audit_date`` from ``first_date`` to that of ``last``.
 
     If ``run_days`` come from :func:`run_days_by_arrival`, each audit sees only the rows loaded
-    by the time it was due. A run is selected by the audits shortly after its start and its end,
-    so its sums are copied to those dates alone and no calendar is joined.
+    by the time it was due; if the runs have a ``logged_from`` date, only the runs logged by then.
+    A run is selected by the audits shortly after its start and its end, so its sums are copied to
+    those dates alone and no calendar is joined.
     """
-    if first_date > last.audit_date:
-        raise ValueError(f"The first audit date {first_date} is after the last, {last.audit_date}")
-    seen_from = F.lit(first_date)
-    if "seen_from" in run_days.columns:
-        seen_from = F.greatest("seen_from", seen_from)
+    arrivals = sorted({"seen_from", "logged_from"} & {*run_days.columns, *all_runs.columns})
+    seen_from = F.greatest(F.lit(first_date), *arrivals) if arrivals else F.lit(first_date)
 
     def audits_selecting(run_date: str) -> Column:
         earliest = F.greatest(F.date_add(run_date, 1), "seen_from")
@@ -55,11 +53,10 @@ def replay_audits(
         dates = F.when(F.col(run_date).isNotNull(), days_between(earliest, latest))
         return F.coalesce(dates, F.array())
 
-    whole_span = AuditWindow(last.audit_date, last.days + (last.audit_date - first_date).days)
     parts = daily_totals(
-        run_days.withColumn("seen_from", seen_from),
-        all_runs.where(is_selected(whole_span)),
-        by=[*FEED_DAY, *RUN_DATES, "seen_from"],
+        run_days,
+        all_runs.where(is_selected(last.reaching_back_to(first_date))),
+        by=[*FEED_DAY, *RUN_DATES, seen_from.alias("seen_from")],
     )
     # Feeds are brought together while they are small, and nothing is shuffled after the copying.
     totals = (

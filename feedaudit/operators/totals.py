@@ -1,7 +1,7 @@
 """Daily totals: the one step of an audit that touches every detail row.
 
-Rows are summed per run and day text straight off the scan. Parsing the day and joining the run
-log then work on those sums, so no detail row is shuffled, however large one feed or run is.
+Rows are summed by their day's text straight off the scan, and the day is parsed from those sums.
+No detail row is shuffled, however large one feed or run is.
 """
 
 from collections.abc import Mapping, Sequence
@@ -19,7 +19,9 @@ def run_day_totals(detail: DataFrame, *also_by: Column) -> DataFrame:
     return dated(detail.groupBy(*RUN, written_day(), *also_by).agg(*totals_of_rows()))
 
 
-def daily_totals(run_days: DataFrame, runs: DataFrame, by: Sequence[str] = FEED_DAY) -> DataFrame:
+def daily_totals(
+    run_days: DataFrame, runs: DataFrame, by: Sequence[str | Column] = FEED_DAY
+) -> DataFrame:
     """The four totals per feed and day over the given feed runs. Overlapping runs add up."""
     return run_days.join(runs, RUN).groupBy(*by).agg(*totals_of_totals())
 

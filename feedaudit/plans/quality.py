@@ -39,7 +39,7 @@ def window_blind_spots(
 ) -> DataFrame:
     """The runs whose rows for the window's days the audit never sees."""
     audit = open_audit(spark, data_dir, window)
-    return coverage.blind_spots(audit.run_days, audit.all_runs, window)
+    return coverage.blind_spots(audit.all_run_days, audit.all_runs, window)
 
 
 def overlapping_runs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,6 +67,12 @@ class AuditWindow:
         """The local time at which this window's audit is due."""
         return datetime.combine(self.audit_date, AUDIT_TIME)
 
+    def reaching_back_to(self, first_date: date) -> "AuditWindow":
+        """The span of this window and of those of all audit dates from ``first_date`` on."""
+        if first_date > self.audit_date:
+            raise ValueError(f"The first audit date {first_date} is after {self.audit_date}")
+        return AuditWindow(self.audit_date, self.days + (self.audit_date - first_date).days)
+
 
 @dataclass(frozen=True)
 class FenceRule:

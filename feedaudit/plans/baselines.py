@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedaudit.columns import FEED
 from feedaudit.jobs.backfill import read_backfill, run_backfill
-from feedaudit.operators import baselines, replay
+from feedaudit.operators import baselines, replay, shifts
 from feedaudit.operators.diagnosis import mark_flagged
 from feedaudit.plans.sandbox import DEFAULT_WINDOW, open_audit
 from feedaudit.session import scratch_folder
 from feedaudit.settings import AuditWindow
 
 REPLAYED_DATES = 24
+WINDOW_LENGTHS = (21, 31)
 
 
 def trailing_fence_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +28,14 @@ def weekday_fence_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return baselines.weekday_outliers(days, FEED, "quantity")
 
 
+def level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Over the whole history, trial feeds included, the days on which a level changed for good."""
+    audit = open_audit(spark, data_dir)
+    logged = baselines.daily_quantity(audit.all_daily_totals)
+    days = shifts.with_trial_days(logged, audit.tables["trial_detail"])
+    return shifts.level_shifts(days, FEED, "quantity")
+
+
 def masked_outlier_peeling(
     spark: SparkSession, data_dir: str, window: AuditWindow = DEFAULT_WINDOW
 ) -> DataFrame:
@@ -75,5 +84,5 @@ def fence_sensitivity(
     spark: SparkSession, data_dir: str, window: AuditWindow = DEFAULT_WINDOW
 ) -> DataFrame:
     """How much the audit flags with 21 or 31 days, inner or outer fences, gated or not."""
-    audit = open_audit(spark, data_dir, window)
-    return replay.sensitivity(audit.run_days, audit.all_runs, window.audit_date)
+    widest = open_audit(spark, data_dir, AuditWindow(window.audit_date, max(WINDOW_LENGTHS)))
+    return replay.sensitivity(widest.run_days, widest.runs, window.audit_date, WINDOW_LENGTHS)

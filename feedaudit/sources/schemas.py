@@ -28,6 +28,12 @@ SCHEMAS: Mapping[str, Schema] = {
         **_INVENTORY_MEASURES,
         **_ITEM,
     },
+    "trial_detail": {
+        **dict.fromkeys(["client", "report_type", "provider", "daily"], "string"),
+        **_SELLOUT_MEASURES,
+        **_INVENTORY_MEASURES,
+        **dict.fromkeys(["store", "product"], "string"),
+    },
     "scrape_runs": {
         "client": "string",
         "id": "bigint",

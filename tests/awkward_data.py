@@ -7,7 +7,7 @@ import random
 from datetime import date, datetime, time, timedelta
 from math import inf, nan
 
-from tests.support import detail_row, jan
+from tests.support import detail_row, jan, trial_series
 
 LONG_NAME = "ALMACÉN " + "MUY " * 15 + "LARGO"
 ODD_CLIENT = "O'HARA/[SUR]: 100% {*}, S.A."
@@ -122,6 +122,7 @@ def awkward_tables(seed=1):
         "sellout_detail": details["SELLOUT"] + details["ORDERS"],
         "inventory_detail": details["INVENTORY"],
         "rescrape_detail": rescrapes,
+        "trial_detail": _trial_rows(),
         "provider_ids": [("SHOP", 1), ("SHOP ONLINE", 1), (LONG_NAME, 4)],
         "report_ids": [("SELLOUT", 1), ("INVENTORY", 2)],
         "lineitem": _shipments(chance),
@@ -166,6 +167,21 @@ def _odd_row(chance):
     )
 
 
+def _trial_rows():
+    """Feeds that wander between levels, with gaps, odd days and odd values."""
+    chance, rows = random.Random(1), []
+    for number in range(12):
+        levels = [chance.choice([0, 0.5, 8, 40]) for _ in range(4)]
+        values = [level + chance.choice([0, 0, 0.25]) for level in levels for _ in range(28)]
+        odd_values = (_usually(chance, value, ODD_VALUES) for value in values)
+        report = chance.choice(["SELLOUT", "SELLOUT", "INVENTORY", "ORDERS"])
+        rows += [
+            {**row, "report_type": report, "daily": _usually(chance, row["daily"], ODD_DAYS)}
+            for row in trial_series(f"SITE {number}" if number else "SHOP", *odd_values)
+        ]
+    return rows
+
+
 def _shipments(chance):
     return [
         (

@@ -1,2 +1,2 @@
 -- uses: replayed_findings
-SELECT * EXCLUDE (by_arrival) FROM replayed_findings WHERE NOT by_arrival
+SELECT * EXCLUDE (awaited) FROM replayed_findings WHERE awaited = 'nothing'

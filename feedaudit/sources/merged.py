@@ -1,62 +1,90 @@
 """Upserts into plain Parquet, which has no ``MERGE`` of its own."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from feedaudit.frames import cluster_by
 from feedaudit.sources.schemas import Schema, conform, ddl
-from feedaudit.sources.storage import Folder, overwrite_partitions, read_if_present
+from feedaudit.sources.storage import Folder, no_rows
 
-_PENDING, _DONE = "_pending_", "_done_"
+_COMPLETE = "_complete"
+
+
+class _Part(NamedTuple):
+    """A folder with the combined rows of the deliveries ``first`` to ``last``."""
+
+    first: int
+    last: int
 
 
 @dataclass(frozen=True)
 class MergedTable:
-    """A partitioned table in which a delivery rewrites only the partitions that it touches.
+    """A table to which each delivery appends its own reduced rows; readers combine them.
 
-    Swapping several partitions is not atomic, so their new contents go to a journal first.
-    Whenever a merge is cut off, the next one finishes the swap from there, and a delivery that
-    is offered again is not applied twice. There must be one writer at a time.
+    A delivery thus costs what it holds, and reads no stored row. So that readers do not meet ever
+    more folders, ``compact_at`` folders of like age are now and then combined into one. Each row is
+    rewritten a logarithmic number of times.
+
+    A folder counts only once it is marked complete, so a write that is cut off changes nothing.
+    There must be one writer at a time.
 
     Attributes:
-        partition: a column with few distinct values, such as a day, that is never null.
-        combine: reduces stored and delivered rows to the rows to keep, emptying no partition.
+        combine: reduces rows to the rows to keep. Reducing in steps must equal reducing at once.
     """
 
     spark: SparkSession
     folder: str
     schema: Schema
-    partition: str
-    combine: Callable[[DataFrame], DataFrame]
+    combine: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    compact_at: int = 8
+    _own_parts: set[_Part] = field(default_factory=set, init=False, repr=False)
+
+    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The table. ``narrow`` may drop whole keys before their rows are combined."""
+        return self._combined(self._parts(), narrow)
 
-    def read(self) -> DataFrame:
-        return read_if_present(self.spark, self._data, self.schema)
+    def next_delivery(self) -> int:
+        """The lowest number that a new delivery can have."""
+        return max((part.last + 1 for part in self._parts()), default=0)
 
     def merge(self, rows: DataFrame, delivery: int) -> None:
-        """Merge ``rows``, unless ``delivery`` is the number of the delivery merged last."""
-        journal = Folder(self.spark, f"{self.folder}/journal")
-        self._finish_swap(journal)
-        if journal.names(f"{_DONE}{delivery}"):
+        """Merge ``rows``. Deliveries are numbered upwards, and one offered again is ignored."""
+        if delivery < self.next_delivery():
             return
-        rows = conform(rows, self.schema)
-        # As text, since a date that is centuries off would not survive the trip through Python.
-        partition = F.col(self.partition).cast("string")
-        touched = [row[0] for row in rows.select(partition).distinct().collect()]
-        stored = self.read().where(partition.isin(touched))
-        merged = conform(self.combine(stored.unionByName(rows)), self.schema)
-        merged.write.parquet(journal.path, mode="overwrite")
-        journal.mark(f"{_PENDING}{delivery}")
-        self._finish_swap(journal)
-
-    @property
-    def _data(self) -> str:
-        return f"{self.folder}/data"
-
-    def _finish_swap(self, journal: Folder) -> None:
-        for marker in journal.names(f"{_PENDING}*"):
-            merged = self.spark.read.schema(ddl(self.schema)).parquet(journal.path)
-            overwrite_partitions(cluster_by(merged, [self.partition]), self._data, [self.partition])
-            journal.rename(marker, marker.replace(_PENDING, _DONE))
+        self._write(self.combine(conform(rows, self.schema)), _Part(delivery, delivery))
+        while len(newest := self._parts()[-self.compact_at :]) == self.compact_at:
+            oldest, merged = newest[0], _Part(newest[0].first, newest[-1].last)
+            if 2 * (oldest.last - oldest.first + 1) > merged.last - merged.first + 1:
+                break
+            self._write(self._combined(newest), merged)
+            for part in self._own_parts.intersection(newest):
+                self._folder_of(part).remove()
+                self._own_parts.remove(part)
+
+    def _parts(self) -> list[_Part]:
+        """The complete folders that no wider one has replaced, oldest first."""
+        names = Folder(self.spark, self.folder).holding(_COMPLETE)
+        found = (_Part(*map(int, name.split("-")[1:])) for name in names)
+        parts: list[_Part] = []
+        for part in sorted(found, key=lambda part: (part.first, -part.last)):
+            if not parts or part.first > parts[-1].last:
+                parts.append(part)
+        return parts
+
+    def _combined(self, parts: Sequence[_Part], narrow: Callable = lambda rows: rows) -> DataFrame:
+        if not parts:
+            return no_rows(self.spark, self.schema)
+        paths = (self._folder_of(part).path for part in parts)
+        rows = narrow(self.spark.read.schema(ddl(self.schema)).parquet(*paths))
+        return conform(self.combine(rows) if len(parts) > 1 else rows, self.schema)
+
+    def _write(self, rows: DataFrame, part: _Part) -> None:
+        folder = self._folder_of(part)
+        conform(rows, self.schema).write.parquet(folder.path, mode="overwrite")
+        folder.mark(_COMPLETE)
+        self._own_parts.add(part)
+
+    def _folder_of(self, part: _Part) -> Folder:
+        return Folder(self.spark, f"{self.folder}/deliveries-{part.first}-{part.last}")

@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep tables current as files arrive.
 
 Re-scraped rows can be dated any time in the past, so no watermark would be safe. Running totals
-therefore live in partitioned tables, where old days cost nothing until a row arrives for them.
+therefore live in tables to which a batch only appends, so that old days cost it nothing.
 """

@@ -1,10 +1,22 @@
 """What all streaming jobs share."""
 
+import time
 from abc import ABC, abstractmethod
+from collections.abc import Iterable, Iterator
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from feedaudit.settings import business_now
+
+
+def clock_readings(interval: timedelta) -> Iterator[datetime]:
+    """The business's wall clock, read at once and then after every ``interval``, for ever."""
+    while True:
+        yield business_now()
+        time.sleep(interval.total_seconds())
+
 
 class StreamJob(ABC):
     """A job whose checkpoint and tables lie together in one folder.
@@ -13,8 +25,6 @@ class StreamJob(ABC):
     applies a batch so that a second time changes nothing, which makes its tables exactly-once.
     """
 
-    output_mode = "append"
-
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
@@ -24,8 +34,7 @@ class StreamJob(ABC):
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.prepare(stream)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
+            .writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(self.apply)
             .trigger(**trigger)
             .start()
@@ -35,6 +44,15 @@ class StreamJob(ABC):
         """Process what has arrived since the last time, and wait for it."""
         self.start(stream).awaitTermination()
 
+    def follow(self, stream: DataFrame, clock: Iterable[datetime]) -> None:
+        """At each reading of the clock, catch up and then :meth:`settle`."""
+        for now in clock:
+            self.catch_up(stream)
+            self.settle(now)
+
+    def settle(self, now: datetime) -> None:
+        """Do what is due at ``now`` even if no file has arrived; for most jobs that is nothing."""
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The transformations that run on the stream itself."""
         return stream

@@ -7,7 +7,7 @@ from feedaudit.functions.days import dated
 from feedaudit.functions.measures import totals_of_rows
 from feedaudit.operators.regeneration import highest_attempts, standard_rescrapes
 from feedaudit.sources.merged import MergedTable
-from feedaudit.sources.storage import publish
+from feedaudit.sources.storage import PublishedTable
 from feedaudit.streaming.job import StreamJob
 from feedaudit.warehouse.reports import FINDING_IN_LOAD, fact_sums, latest_per_report, named_report
 from feedaudit.warehouse.star import Star
@@ -29,7 +29,7 @@ class NewestRescrapes(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.rows = MergedTable(spark, f"{folder}/rows", _ROWS_SCHEMA, "daily", highest_attempts)
+        self.rows = MergedTable(spark, f"{folder}/rows", _ROWS_SCHEMA, highest_attempts)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return dated(standard_rescrapes(stream))
@@ -55,15 +55,15 @@ class ReportPublisher(StreamJob):
     def __init__(self, dimensions: Star, folder: str, table: str) -> None:
         super().__init__(dimensions.days.sparkSession, folder)
         self.dimensions = dimensions
-        self.table = table
-        self.facts = MergedTable(self.spark, f"{folder}/facts", _FACTS_SCHEMA, "report_id", _newest)
+        self.published = PublishedTable(self.spark, table)
+        self.facts = MergedTable(self.spark, f"{folder}/facts", _FACTS_SCHEMA, _newest)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.facts.merge(batch, batch_id)
-        publish(named_report(self.dimensions.with_facts(self.facts.read())), self.table)
+        self.published.replace(named_report(self.dimensions.with_facts(self.facts.read())))
 
     def result(self) -> DataFrame:
-        return self.spark.table(self.table)
+        return self.published.read()
 
 
 def _newest(facts: DataFrame) -> DataFrame:

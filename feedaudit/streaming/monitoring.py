@@ -3,15 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedaudit.audit import Audit
-from feedaudit.columns import FEED, POS_QTY, POS_SALES, ROWS, RUN
-from feedaudit.frames import lookup, materialize
-from feedaudit.functions.days import dated, week_start, with_day
+from feedaudit.columns import POS_QTY, POS_SALES
+from feedaudit.functions.days import with_day
 from feedaudit.functions.measures import total
-from feedaudit.operators.feeds import feed_runs
-from feedaudit.operators.outliers import series_fences
 from feedaudit.sources.merged import MergedTable
-from feedaudit.sources.storage import Folder, read_if_present
 from feedaudit.streaming.job import StreamJob
 
 _COUNTS = ["row_count", "bad_day_rows", "bad_measure_rows"]
@@ -19,7 +14,6 @@ _HOURS_SCHEMA = {
     "client": "string",
     "hour_start": "timestamp_ntz",
     **dict.fromkeys(_COUNTS, "bigint"),
-    "week": "date",
 }
 _RUNS_SCHEMA = {
     "client": "string",
@@ -29,20 +23,7 @@ _RUNS_SCHEMA = {
     "finished_at": "timestamp_ntz",
     "row_count": "bigint",
     "pos_qty": "double",
-    "bucket": "int",
 }
-_FENCES_SCHEMA = dict.fromkeys(FEED, "string") | {"upper_fence": "double"}
-_ALERTS_SCHEMA = {
-    **dict.fromkeys(FEED, "string"),
-    "daily": "date",
-    "upper_fence": "double",
-    "rows_at_alert": "bigint",
-    "batch_id": "bigint",
-}
-
-# Run ids grow over time, so keeping neighbours together confines a batch to a few buckets.
-_RUNS_PER_STRETCH = 256
-_RUN_BUCKETS = 256
 
 
 class HourlyArrivals(StreamJob):
@@ -50,7 +31,7 @@ class HourlyArrivals(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.hours = MergedTable(spark, f"{folder}/hours", _HOURS_SCHEMA, "week", self._add_up)
+        self.hours = MergedTable(spark, f"{folder}/hours", _HOURS_SCHEMA, self._add_up)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         midnight = F.col("loaded_at").cast("date").cast("timestamp_ntz")
@@ -59,21 +40,16 @@ class HourlyArrivals(StreamJob):
         counts = batch.groupBy("client", hour_start.alias("hour_start"), "daily").agg(
             F.count("*").alias("row_count"), F.count_if(bad_measure).alias("bad_measure_rows")
         )
-        counts = with_day(counts).withColumns(
-            {
-                "bad_day_rows": F.when(F.col("daily").isNull(), F.col("row_count")).otherwise(0),
-                "week": week_start(F.col("hour_start").cast("date")),
-            }
-        )
-        self.hours.merge(materialize(counts), batch_id)
+        bad_day_rows = F.when(F.col("daily").isNull(), F.col("row_count")).otherwise(0)
+        self.hours.merge(with_day(counts).withColumn("bad_day_rows", bad_day_rows), batch_id)
 
     def result(self) -> DataFrame:
-        return self.hours.read().drop("week")
+        return self.hours.read()
 
     @staticmethod
     def _add_up(rows: DataFrame) -> DataFrame:
         sums = (F.sum(name).alias(name) for name in _COUNTS)
-        return rows.groupBy("client", "hour_start", "week").agg(*sums)
+        return rows.groupBy("client", "hour_start").agg(*sums)
 
 
 def rows_and_runs(sellout: DataFrame, run_log: DataFrame) -> DataFrame:
@@ -105,69 +81,18 @@ class RunMatching(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.runs = MergedTable(spark, f"{folder}/runs", _RUNS_SCHEMA, "bucket", self._fold)
+        self.runs = MergedTable(spark, f"{folder}/runs", _RUNS_SCHEMA, self._fold)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.runs.merge(materialize(self._fold(batch)), batch_id)
+        self.runs.merge(batch, batch_id)
 
     def result(self) -> DataFrame:
-        return self.runs.read().where(F.col("row_count") > 0).drop("bucket")
+        return self.runs.read().where(F.col("row_count") > 0)
 
     @staticmethod
     def _fold(events: DataFrame) -> DataFrame:
-        bucket = F.pmod(F.floor(F.col("run_id") / _RUNS_PER_STRETCH), F.lit(_RUN_BUCKETS))
-        runs = events.groupBy("client", "run_id").agg(
+        return events.groupBy("client", "run_id").agg(
             *(F.max(name).alias(name) for name in ("matched", "config_report_id", "finished_at")),
             F.sum("row_count").alias("row_count"),
             total("pos_qty").alias("pos_qty"),
         )
-        return runs.withColumn("bucket", bucket)
-
-
-class RowCountAlerts(StreamJob):
-    """Alerts once per feed day, with the batch that takes its row count above the feed's fence.
-
-    Takes a stream of standard detail rows and watches the days from the audit date of
-    ``baseline`` on. The fences are that audit's, and are stored at the first start so that a
-    restart judges by the same ones. The running counts are Spark state, one per feed and watched
-    day; moving to a newer baseline, in a new folder, lets go of them. The run log is read at each
-    start, and a row counts only if its run was logged by then.
-    """
-
-    output_mode = "update"
-
-    def __init__(self, baseline: Audit, folder: str) -> None:
-        super().__init__(baseline.tables.spark, folder)
-        self.baseline = baseline
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        runs = feed_runs(self.baseline.feeds, self.baseline.tables["scrape_runs"])
-        watched = runs.join(self._fences(), FEED)
-        rows = stream.join(lookup(watched.select(*RUN, "provider", "upper_fence")), RUN)
-        return (
-            dated(rows)
-            .where(F.col("daily") >= self.baseline.window.audit_date)
-            .groupBy(*FEED, "daily", "upper_fence")
-            .agg(F.count("*").alias("rows_at_alert"))
-        )
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        # Spark saves the counts only if the batch is read to its end, which a join need not do.
-        over = materialize(batch.where(F.col("rows_at_alert") > F.col("upper_fence")))
-        earlier = self._alerts().where(F.col("batch_id") < batch_id)
-        new = over.join(earlier, [*FEED, "daily"], "left_anti")
-        new.write.parquet(f"{self.folder}/alerts/batch_id={batch_id}", mode="overwrite")
-
-    def result(self) -> DataFrame:
-        return self._alerts().drop("batch_id")
-
-    def _alerts(self) -> DataFrame:
-        return read_if_present(self.spark, f"{self.folder}/alerts", _ALERTS_SCHEMA)
-
-    def _fences(self) -> DataFrame:
-        stored = Folder(self.spark, f"{self.folder}/fences")
-        if not stored.names("_complete"):
-            fences = series_fences(self.baseline.daily_totals, FEED, [ROWS], self.baseline.rule)
-            fences.select(*_FENCES_SCHEMA).write.parquet(stored.path, mode="overwrite")
-            stored.mark("_complete")
-        return read_if_present(self.spark, stored.path, _FENCES_SCHEMA)

@@ -1,28 +1,31 @@
 """Incremental audits: sum each detail file once, and audit the sums."""
 
 from dataclasses import replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedaudit.audit import Audit
-from feedaudit.columns import MEASURES, ROWS, RUN_DAY
+from feedaudit.columns import FEED, FEED_DAY, MEASURES, ROWS, RUN_DAY, TOTALS
 from feedaudit.frames import materialize
-from feedaudit.functions.days import week_start, with_day
+from feedaudit.functions.days import with_day
 from feedaudit.functions.measures import totals_of_totals
-from feedaudit.operators.totals import run_day_totals
+from feedaudit.operators.extract import RunSelection
+from feedaudit.operators.outliers import score_feed_days
+from feedaudit.operators.totals import daily_totals, run_day_totals
 from feedaudit.sources.merged import MergedTable
-from feedaudit.sources.storage import publish
+from feedaudit.sources.storage import PublishedTable
+from feedaudit.streaming.changes import ChangedFeeds
 from feedaudit.streaming.job import StreamJob
 
-_SCHEMA = {
+RUN_DAYS_SCHEMA = {
     "report_type": "string",
     "client": "string",
     "run_id": "bigint",
     "daily": "date",
     **dict.fromkeys(MEASURES, "double"),
     ROWS: "bigint",
-    "week": "date",
 }
 
 
@@ -35,40 +38,60 @@ class RunDayTotals(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.totals = MergedTable(spark, f"{folder}/totals", _SCHEMA, "week", _add_up)
+        self.totals = MergedTable(spark, f"{folder}/totals", RUN_DAYS_SCHEMA, _add_up)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        self.add(batch, batch_id)
+
+    def add(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Apply a batch, and return its own totals."""
         has_run = F.col("run_id").isNotNull()
         unusable = with_day(batch, into="day").where(~has_run | F.col("day").isNull()).drop("day")
         unusable.write.parquet(f"{self.folder}/quarantine/batch_id={batch_id}", mode="overwrite")
-        sums = run_day_totals(batch.where(has_run)).withColumn("week", week_start("daily"))
-        self.totals.merge(materialize(sums), batch_id)
+        sums = materialize(run_day_totals(batch.where(has_run)))
+        self.totals.merge(sums, batch_id)
+        return sums
 
     def result(self) -> DataFrame:
-        return self.totals.read().drop("week")
+        return self.totals.read()
 
 
 class AuditRefresh(StreamJob):
     """Publishes an audit's flagged days anew after each batch of standard detail rows.
 
     Fences are recomputed from the stored totals, so a day can be flagged and later cleared,
-    and no detail file is read by a later batch than its own.
+    and no detail file is read by a later batch than its own. Only the feeds that have changed are
+    scored again. Under :meth:`follow` the audit date moves with the clock; otherwise it stays.
     """
 
     def __init__(self, audit: Audit, folder: str, table: str) -> None:
         super().__init__(audit.tables.spark, folder)
         self.audit = audit
-        self.table = table
         self.run_days = RunDayTotals(self.spark, folder)
+        self._published = PublishedTable(self.spark, table)
+        self._changes = ChangedFeeds()
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.run_days.apply(batch, batch_id)
-        so_far = replace(self.audit, stored_run_days=self.run_days.result())
-        publish(so_far.flagged_days, self.table)
+        self._publish(self.run_days.add(batch, batch_id))
+
+    def settle(self, now: datetime) -> None:
+        self.audit = replace(self.audit, window=replace(self.audit.window, audit_date=now.date()))
+        self._publish(None)
 
     def result(self) -> DataFrame:
-        return self.spark.table(self.table)
+        return self._published.read()
+
+    def _publish(self, new_totals: DataFrame | None) -> None:
+        # A copy of the audit reads the run log and the registry as they are now.
+        audit = replace(self.audit)
+        with self._changes.judging(audit.runs, new_totals) as (feeds, runs):
+            totals = daily_totals(self.run_days.totals.read(RunSelection(runs).narrow), runs)
+            scored = score_feed_days(totals, audit.rule, audit.reports)
+            flagged = scored.where("flagged").select(*FEED_DAY, *TOTALS)
+            if feeds is not None:
+                flagged = flagged.unionByName(self._published.read().join(feeds, FEED, "left_anti"))
+            self._published.replace(flagged)
 
 
 def _add_up(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*RUN_DAY, "week").agg(*totals_of_totals())
+    return rows.groupBy(*RUN_DAY).agg(*totals_of_totals())

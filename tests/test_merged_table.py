@@ -1,15 +1,15 @@
-"""Upserts that survive being cut off and being repeated."""
+"""Upserts that cost what they deliver, and that survive being cut off and being repeated."""
 
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from feedaudit.sources import merged
 from feedaudit.sources.merged import MergedTable
 from feedaudit.sources.storage import Folder
-from tests.support import frame, jan, rows_of
+from tests.support import failing, frame, jan, rows_of
 
 SCHEMA = {"daily": "date", "key": "string", "amount": "bigint"}
 
@@ -18,9 +18,17 @@ def add_up(rows):
     return rows.groupBy("daily", "key").agg(F.sum("amount").alias("amount"))
 
 
+def data_files(table):
+    return set(Path(table.folder).glob("*/*.parquet"))
+
+
+def folders(table):
+    return sorted(path.name.removeprefix("deliveries-") for path in Path(table.folder).iterdir())
+
+
 @pytest.fixture
 def table(spark, tmp_path):
-    sums = MergedTable(spark, str(tmp_path), SCHEMA, "daily", add_up)
+    sums = MergedTable(spark, str(tmp_path), SCHEMA, add_up, compact_at=3)
     sums.merge(frame(spark, SCHEMA, [(jan(1), "a", 1), (jan(2), "a", 1), (jan(2), "b", 1)]), 0)
     return sums
 
@@ -33,18 +41,23 @@ def delivery(spark):
 MERGED = [(jan(1), "a", 1), (jan(2), "a", 11), (jan(2), "b", 1), (jan(3), "a", 10)]
 
 
-def test_a_delivery_rewrites_only_its_partitions_and_counts_once(table, delivery):
-    def untouched_files():
-        return sorted(Path(table.folder).glob("data/daily=2024-01-01/*.parquet"))
-
-    before = untouched_files()
-
+def test_a_delivery_counts_once(table, delivery):
     table.merge(delivery, 1)
     table.merge(delivery, 1)
     table.merge(delivery.limit(0), 2)
 
     assert rows_of(table.read()) == MERGED
-    assert before and untouched_files() == before
+
+
+def test_a_delivery_neither_reads_nor_rewrites_a_stored_row(spark, table, delivery):
+    stored = data_files(table)
+    for file in stored:
+        file.write_text("made unreadable by the test")
+
+    table.merge(delivery, 1)
+
+    assert stored and stored < data_files(table)
+    assert rows_of(spark.read.parquet(*map(str, data_files(table) - stored))) == rows_of(delivery)
 
 
 def test_days_that_are_centuries_off_are_merged_like_any_other(spark, table):
@@ -57,32 +70,45 @@ def test_days_that_are_centuries_off_are_merged_like_any_other(spark, table):
     assert rows_of(table.read().where("key = 'odd'")) == [(day, "odd", 2) for day in days]
 
 
-def test_a_merge_cut_off_before_its_swap_changes_nothing(table, delivery, monkeypatch):
-    def power_cut(*_):
-        raise OSError
+def test_only_folders_of_like_age_are_compacted(table, delivery):
+    for number in range(1, 7):
+        table.merge(delivery, number)
+
+    assert folders(table) == ["0-6"]
+    table.merge(delivery, 7)
+    table.merge(delivery, 8)
+    assert folders(table) == ["0-6", "7-7", "8-8"]
+    assert rows_of(table.read(), "amount") == [(1,), (1,), (80,), (81,)]
 
+
+def test_a_merge_that_fails_while_writing_changes_nothing(table, delivery):
     before = rows_of(table.read())
-    with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(Folder, "mark", power_cut)
-        table.merge(delivery, 1)
+    with pytest.raises(Exception, match="power cut"):
+        table.merge(failing(delivery, "amount"), 1)
     assert rows_of(table.read()) == before
 
     table.merge(delivery, 1)
     assert rows_of(table.read()) == MERGED
 
 
-@pytest.mark.parametrize("retried", [True, False])
-def test_a_swap_cut_off_halfway_is_finished_by_the_next_merge(
-    table, delivery, monkeypatch, retried
+@pytest.mark.parametrize("cut_off", ["deliveries-2-2", "deliveries-0-2"])
+def test_a_merge_or_compaction_that_is_cut_off_is_safe_to_repeat(
+    table, delivery, monkeypatch, cut_off
 ):
-    def lose_a_partition(rows, folder, _):
-        rows.drop("daily").limit(0).write.parquet(f"{folder}/daily=2024-01-02", mode="overwrite")
-        raise OSError
+    mark = Folder.mark
+
+    def power_cut(folder, name):
+        if folder.path.endswith(cut_off):
+            raise OSError
+        mark(folder, name)
 
+    table.merge(delivery.limit(0), 1)
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(merged, "overwrite_partitions", lose_a_partition)
-        table.merge(delivery, 1)
+        patch.setattr(Folder, "mark", power_cut)
+        table.merge(delivery, 2)
 
-    table.merge(*((delivery, 1) if retried else (delivery.limit(0), 2)))
+    restarted = replace(table)
+    restarted.merge(delivery, 2)
+    restarted.merge(delivery.limit(0), 3)
 
-    assert rows_of(table.read()) == MERGED
+    assert rows_of(restarted.read()) == MERGED

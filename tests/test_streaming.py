@@ -10,24 +10,24 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from feedaudit import SELLOUT, Audit, AuditWindow, SourceTables
-from feedaudit.columns import POS_QTY, ROWS
+from feedaudit.columns import FEED, POS_QTY, ROWS
 from feedaudit.operators.extract import standard_detail
-from feedaudit.plans.sandbox import scratch_database
+from feedaudit.plans.sandbox import scratch_database, scratch_warehouse
 from feedaudit.sources.schemas import SCHEMAS
+from feedaudit.sources.storage import Folder
 from feedaudit.sources.tables import read_arrivals
+from feedaudit.streaming.alerts import RowCountAlerts
+from feedaudit.streaming.changes import ChangedFeeds
 from feedaudit.streaming.latest import NewestRescrapes, ReportPublisher
-from feedaudit.streaming.monitoring import (
-    HourlyArrivals,
-    RowCountAlerts,
-    RunMatching,
-    rows_and_runs,
-)
+from feedaudit.streaming.monitoring import HourlyArrivals, RunMatching, rows_and_runs
+from feedaudit.streaming.mornings import MorningAudits, rows_and_run_log
 from feedaudit.streaming.totals import AuditRefresh, RunDayTotals
-from feedaudit.warehouse.star import Star
+from feedaudit.warehouse.star import INDICATORS, Star
 from tests.support import (
     WINDOW,
     arrow_table,
     detail_row,
+    frame,
     jan,
     one_client,
     rescrape_row,
@@ -52,8 +52,8 @@ class Landing:
 
     def deliver(self, *rows, table="sellout_detail"):
         path = self.folder / table / f"{next(self.numbers)}.parquet"
-        pq.write_table(arrow_table(SCHEMAS[table], rows), path)
-        return path
+        pq.write_table(arrow_table(SCHEMAS[table], rows), self.folder / "in transit")
+        return (self.folder / "in transit").rename(path)
 
 
 @pytest.fixture
@@ -109,6 +109,64 @@ def test_a_refresh_clears_a_day_without_reading_old_files(spark, landing, folder
     assert rows_of(job.result()) == []
 
 
+def test_a_refresh_moves_its_window_at_midnight_without_new_files(spark, landing, folder, tmp_path):
+    runs = [("ACME", 1, 1, jan(10), jan(10), None)]
+    tables = SourceTables(spark, write_tables(tmp_path / "data", **one_client(scrape_runs=runs)))
+    job = AuditRefresh(Audit(tables, WINDOW), folder, f"{scratch_database(spark)}.findings")
+    stream, published = landing.sellout(), []
+    landing.deliver(*series(5, 5, 5, 5, 9))
+
+    def clock():
+        for now in (datetime(2024, 1, 31, 23, 59), datetime(2024, 2, 1)):
+            yield now
+            published.append(rows_of(job.result(), "daily"))
+
+    job.follow(stream, clock())
+
+    assert published == [[(jan(14),)], []]
+
+
+def test_only_feeds_with_new_rows_or_other_runs_are_judged_again(spark):
+    def runs(**run_of_site):
+        rows = [("SELLOUT", "ACME", *item) for item in run_of_site.items()]
+        return frame(spark, dict.fromkeys(FEED, "string") | {"run_id": "bigint"}, rows)
+
+    changes = ChangedFeeds()
+    with changes.judging(runs(QUIET=1, BUSY=2, ENDED=3), None) as (feeds, _):
+        assert feeds is None
+
+    with changes.judging(runs(QUIET=1, BUSY=2, NEW=4), runs(ANY=2)) as (feeds, their_runs):
+        assert rows_of(feeds, "provider") == [("BUSY",), ("ENDED",), ("NEW",)]
+        assert rows_of(their_runs, "run_id") == [(2,), (4,)]
+
+
+def test_each_morning_is_loaded_once_with_what_had_arrived(spark, landing, folder, tmp_path):
+    tables = SourceTables(spark, write_tables(tmp_path / "data", **one_client(scrape_runs=[])))
+    warehouse, first = scratch_warehouse(spark), Audit(tables, AuditWindow(jan(15)), [SELLOUT])
+    stream = rows_and_run_log(landing.sellout(), landing.stream("scrape_runs"))
+
+    def run_until(day, hour):
+        job = MorningAudits(first, warehouse, folder, f"{warehouse.database}.latest")
+        job.follow(stream, [datetime(2024, 1, day, hour)])
+        return rows_of(warehouse.read(INDICATORS), "execution_id"), job.result().count()
+
+    # The 14th is short until the 18th, and its run is logged just in time for the 16th.
+    landing.deliver(*series(5, 5, 5, 5, 2, loaded_at=datetime(2024, 1, 15)))
+    landing.deliver(detail_row(14, 3, loaded_at=datetime(2024, 1, 17, 9, 30, 1)))
+    logged = ("ACME", 1, 1, jan(10), jan(14), datetime(2024, 1, 16, 9, 30))
+    landing.deliver(logged, table="scrape_runs")
+    assert run_until(17, 9) == ([(202401160930,)], 1)
+
+    def power_cut(*_):
+        raise OSError
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Folder, "mark", power_cut)
+        run_until(17, 10)
+
+    assert run_until(18, 10) == ([(202401160930,), (202401170930,)], 0)
+
+
 def test_hours_take_in_rows_however_late_they_come(spark, landing, folder):
     job, stream = HourlyArrivals(spark, folder), landing.sellout()
     landing.deliver(detail_row(10, 1, loaded_at=datetime(2024, 3, 10, 2, 59, 59)))
@@ -164,6 +222,27 @@ def test_an_alert_is_raised_once_by_the_batch_that_passes_the_fence(
     assert rows_of(job.result()) == [("SELLOUT", "ACME", "SHOP", jan(17), 2, 3)]
 
 
+def test_rows_alert_once_when_their_run_is_logged_after_them(spark, landing, folder, tmp_path):
+    tables = one_client(sellout_detail=series(1, 1, 1) * 2)
+    data = SourceTables(spark, write_tables(tmp_path / "data", **tables))
+    job = RowCountAlerts(Audit(data, AuditWindow(jan(17)), [SELLOUT]), folder)
+    polling = job.start(landing.sellout(), "100 milliseconds")
+    try:
+        landing.deliver(*[detail_row(17, 1, run=9)] * 3)
+        polling.processAllAvailable()
+        assert rows_of(job.result()) == []
+
+        tables["scrape_runs"].append(("ACME", 9, 1, jan(17), jan(17), None))
+        write_tables(data.folder, **tables)
+        landing.deliver(detail_row(18, 1, run=77))
+        polling.processAllAvailable()
+    finally:
+        polling.stop()
+    job.settle(datetime(2024, 1, 19))
+
+    assert rows_of(job.result()) == [("SELLOUT", "ACME", "SHOP", jan(17), 2, 3)]
+
+
 def test_only_a_higher_attempt_replaces_a_day(spark, landing, folder):
     job, stream = NewestRescrapes(spark, folder), landing.stream("rescrape_detail")
     landing.deliver(*(rescrape_row(day, 1, 2) for day in (1, 2, 3)), table="rescrape_detail")

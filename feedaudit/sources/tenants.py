@@ -5,7 +5,6 @@ as a Spark or Hive job that partitions by ``source_name`` writes it. The files h
 of the report's detail table except ``client``.
 """
 
-import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -19,15 +18,9 @@ from feedaudit.sources.schemas import SCHEMAS, Schema
 from feedaudit.sources.storage import no_rows
 
 _LOCATION = ["source_host", "source_name"]
-
-# The characters that Spark and Hive percent-encode in the name of a partition folder.
-_ENCODED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
-
-
-def source_folder(host_folder: str, source_name: str) -> str:
-    """Where a source lies."""
-    encoded = _ENCODED.sub(lambda match: f"%{ord(match[0]):02X}", source_name)
-    return f"{host_folder}/source_name={encoded}"
+_FILE_LISTING = (
+    "path string, modificationTime timestamp, length bigint, content binary, source_name string"
+)
 
 
 def file_schema(report: ReportSpec) -> Schema:
@@ -42,33 +35,34 @@ def read_tenant_sources(
     """The report's detail table from all clients' sources, with each row's ``source_host``.
 
     ``sources`` maps each ``client`` to its ``source_host`` and ``source_name``. There is one scan
-    per host, however many clients it has. A missing or unreadable source, or a measure that is
-    not a number, fails the job.
+    of each host's folder, however many clients it has, which Spark prunes to the listed sources.
+    A source without readable files, or a measure that is not a number, fails the job.
     """
     spark = sources.sparkSession
     sources = lookup(sources.select("client", *_LOCATION))
+    if unknown := sources.where(~F.col("source_host").isin(list(host_folders))).first():
+        raise ValueError(f"No folder is given for the source host {unknown.source_host!r}")
+    if twice := sources.groupBy(*_LOCATION).count().where("count > 1").first():
+        raise ValueError(f"Two clients share the source {twice[1]!r} on {twice[0]!r}")
+
     scans = []
-    for host, names in _names_per_host(sources).items():
-        if host not in host_folders:
-            raise ValueError(f"No folder is given for the source host {host!r}")
-        # A closing brace is the one glob character that folder names leave unencoded.
-        paths = [source_folder(host_folders[host], name).replace("}", r"\}") for name in names]
-        reader = csv_reader(spark, {**file_schema(report), "source_name": "string"})
-        scan = reader.option("basePath", host_folders[host]).load(paths)
-        scans.append(scan.withColumn("source_host", F.lit(host)))
+    for host, folder in host_folders.items():
+        on_host = sources.where(F.col("source_host") == host)
+        if not on_host.isEmpty():
+            _require_files(on_host, folder)
+            scan = csv_reader(spark, {**file_schema(report), "source_name": "string"}).load(folder)
+            scans.append(scan.join(on_host, "source_name"))
 
     schema = {**SCHEMAS[report.table], "source_host": "string"}
     if not scans:
         return no_rows(spark, schema)
     numbers = {name: strict_number(name) for name in report.measures.values()}
-    return union_all(scans).join(sources, _LOCATION).withColumns(numbers).select(*schema)
+    return union_all(scans).withColumns(numbers).select(*schema)
 
 
-def _names_per_host(sources: DataFrame) -> dict[str, set[str]]:
-    """The folders to list: one short name per client, which Spark needs to plan the scan."""
-    names: dict[str, set[str]] = {}
-    for host, name in sources.select(*_LOCATION).collect():
-        if name in names.setdefault(host, set()):
-            raise ValueError(f"Two clients share the source {name!r} on {host!r}")
-        names[host].add(name)
-    return names
+def _require_files(sources: DataFrame, host_folder: str) -> None:
+    files = sources.sparkSession.read.load(host_folder, "binaryFile", _FILE_LISTING)
+    missing = sources.join(files.select("source_name"), "source_name", "left_anti")
+    count, example = missing.agg(F.count("*"), F.min("source_name")).first()
+    if count:
+        raise FileNotFoundError(f"{host_folder} lacks {count} of its sources, such as {example!r}")

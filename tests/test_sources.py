@@ -1,34 +1,38 @@
-"""CSV exports, per-client files, databases and nested registries."""
+"""CSV exports, stored and published tables, per-client files and nested registries."""
 
 import csv
 import json
 from itertools import groupby
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
-from feedaudit import INVENTORY, SELLOUT, Audit, SourceTables
-from feedaudit.columns import FEED_DAY, ON_HAND, POS_QTY, POS_SALES, ROWS, SOURCE_RUN_ID
+from feedaudit import SELLOUT, Audit, SourceTables
+from feedaudit.columns import FEED_DAY, POS_QTY, POS_SALES, SOURCE_RUN_ID
+from feedaudit.frames import SPLIT_ROWS_SETTING
+from feedaudit.plans.sandbox import scratch_database
 from feedaudit.sources.csv_files import csv_reader, write_csv
-from feedaudit.sources.databases import ScraperDatabase, extract_window
-from feedaudit.sources.exports import REPORT_SCHEMA, Exports
-from feedaudit.sources.jdbc import Database, create_table_sql
+from feedaudit.sources.exports import EVIDENCE_SCHEMA, REPORT_SCHEMA, Exports
 from feedaudit.sources.registry import read_nested_registry
 from feedaudit.sources.schemas import SCHEMAS
+from feedaudit.sources.storage import PublishedTable
+from feedaudit.sources.tables import MissingColumnsError
 from feedaudit.sources.tenants import file_schema, read_tenant_sources
 from tests.support import (
     WINDOW,
     detail_row,
-    embedded_database,
+    failing,
     frame,
     jan,
     one_client,
     rows_of,
+    series,
     write_tables,
 )
 
 SOURCES = {"client": "string", "source_host": "string", "source_name": "string"}
+JAVA_LITERALS = ["12f", "7D", "0x1p3"]
 
 
 def test_csv_keeps_any_text_and_every_digit(spark, tmp_path):
@@ -88,6 +92,20 @@ def test_evidence_keeps_each_day_in_one_stretch_of_one_file(spark, awkward_dir,
     assert len(stretches) == len(set(stretches)) == rows.select(*FEED_DAY).distinct().count()
 
 
+def test_a_hot_day_runs_through_adjacent_files_in_one_stretch(spark, configure, tmp_path):
+    configure({SPLIT_ROWS_SETTING: 100})
+    days = [15 if n % 2 else 1 + n % 31 for n in range(6000)]
+    rows = [("SELLOUT", "A", "B", n, jan(day), "S", "P", 1, 1, 1) for n, day in enumerate(days)]
+    exports = Exports(spark, str(tmp_path))
+
+    exports.write_evidence(frame(spark, EVIDENCE_SCHEMA, rows))
+
+    files = sorted(Path(exports.evidence_path).glob("report_type=*/*.csv"))
+    written = [[row["daily"] for row in csv.DictReader(f.read_text().splitlines())] for f in files]
+    assert sum("2024-01-15" in file for file in written) >= 3
+    assert len(list(groupby(day for file in written for day in file))) == 31
+
+
 def write_sources(spark, folder, quantities):
     rows = [detail_row(10, text, source_name=name) for name, text in quantities]
     schema = {**file_schema(SELLOUT), "source_name": "string"}
@@ -102,6 +120,7 @@ def test_each_client_is_read_from_its_own_host_only(spark, tmp_path):
         "b": write_sources(spark, tmp_path / "b", [(odd, "2.5"), ("unlisted", "99")]),
     }
     sources = frame(spark, SOURCES, [("BOND", "a", "007"), ("ODD", "b", odd)])
+    (tmp_path / "b" / "source_name=unlisted" / "notes.csv").write_text("never,read\n1,2\n")
 
     rows = read_tenant_sources(sources, hosts, SELLOUT)
 
@@ -116,78 +135,52 @@ def test_each_client_is_read_from_its_own_host_only(spark, tmp_path):
 @pytest.mark.parametrize(
     ("sources", "error"),
     [
-        ([("A", "a", "absent")], "PATH_NOT_FOUND"),
+        ([("A", "a", "absent")], "lacks 1 of its sources, such as 'absent'"),
         ([("A", "a", "wordy")], "is not a number: many"),
+        *(([("A", "a", text)], f"is not a number: {text}") for text in JAVA_LITERALS),
         ([("A", "z", "sound")], "source host 'z'"),
         ([("A", "a", "sound"), ("B", "a", "sound")], "share the source"),
     ],
 )
 def test_a_bad_source_is_an_error_and_not_an_empty_result(spark, tmp_path, sources, error):
-    hosts = {"a": write_sources(spark, tmp_path, [("sound", "1"), ("wordy", "many")])}
+    quantities = [("sound", "1"), ("wordy", "many"), *zip(JAVA_LITERALS, JAVA_LITERALS)]
+    hosts = {"a": write_sources(spark, tmp_path, quantities)}
 
     with pytest.raises(Exception, match=error):
         read_tenant_sources(frame(spark, SOURCES, sources), hosts, SELLOUT).collect()
 
 
-def fill(database, table, schema, rows):
-    database.execute(create_table_sql(table, schema))
-    database.append(frame(database.spark, schema, rows), table)
-
-
-@pytest.mark.parametrize("connections", [1, 3])
-def test_a_shared_database_sends_the_window_s_rows_exactly_once(spark, connections):
-    database = embedded_database(spark, connections)
-    run_ids = [-4, -3, 0, 1, 2, 2**40]
-    runs = [("ACME", run, 2, jan(5), jan(10), None) for run in run_ids]
-    runs += [("ACME", 7, 2, jan(1), jan(9), None), ("BOLT", 1, 2, jan(1), None, None)]
-    rows = [detail_row(10, 1, run, client) for client, run, *_ in runs] * 2
-    fill(database, "scrape_runs", SCHEMAS["scrape_runs"], runs)
-    fill(database, INVENTORY.table, SCHEMAS[INVENTORY.table], [*rows, detail_row(10, 1, run=None)])
-
-    extracted = extract_window([ScraperDatabase(database)], WINDOW, [INVENTORY], max_connections=2)
-
-    detail = extracted[INVENTORY.table]
-    expected = [("ACME", run) for run in run_ids for _ in range(2)]
-    assert rows_of(detail, "client", SOURCE_RUN_ID) == expected
-    assert rows_of(extracted["scrape_runs"]) == runs[: len(run_ids)]
-    assert detail.select(F.spark_partition_id()).distinct().count() <= 2
-
-
-def test_an_audit_can_run_on_a_client_s_own_database(spark, tmp_path):
-    database = embedded_database(spark)
-    run_log = {"id": "int", "config_report_id": "int"}
-    run_log |= {"report_start_date": "date", "report_end_date": "date"}
-    stock = {SOURCE_RUN_ID: "int", "daily": "date", "curr_on_hand_qty": "string"}
-    fill(database, "run_log", run_log, [(1, 2, jan(10), jan(16))])
-    fill(database, "stock", stock, [(1, jan(10), "1.5"), (1, jan(10), "2")])
-    source = ScraperDatabase(database, "ACME", {"scrape_runs": "run_log", INVENTORY.table: "stock"})
-    tables = SourceTables(spark, write_tables(tmp_path, **one_client()))
-
-    tables = tables.replacing(**extract_window([source], WINDOW, [INVENTORY]))
+def test_a_missing_column_fails_the_jobs_that_need_it(spark, tmp_path):
+    tables = SourceTables(spark, write_tables(tmp_path, **one_client(sellout_detail=series(1))))
+    stored = pq.read_table(tables.path(SELLOUT.table))
 
-    totals = Audit(tables, WINDOW, [INVENTORY]).daily_totals
-    assert rows_of(totals, "client", "daily", ON_HAND, ROWS) == [("ACME", jan(10), 3.5, 2)]
+    pq.write_table(stored.drop_columns("store"), tables.path(SELLOUT.table))
+    assert Audit(tables, WINDOW).daily_totals.count() == 1
+    with pytest.raises(Exception, match="`store` cannot be resolved"):
+        Audit(tables, WINDOW).rows.select("store")
 
+    pq.write_table(stored.drop_columns([SOURCE_RUN_ID, "pos_qty"]), tables.path(SELLOUT.table))
+    with pytest.raises(MissingColumnsError, match=f"{SOURCE_RUN_ID}, pos_qty$"):
+        Audit(tables, WINDOW).daily_totals.count()
 
-def test_a_database_error_ends_the_extract(spark):
-    with pytest.raises(Exception, match="SCRAPE_RUNS"):
-        extract_window([ScraperDatabase(embedded_database(spark))], WINDOW)
 
+def test_a_partition_folder_supplies_its_column(spark, tmp_path):
+    tables, rows = SourceTables(spark, str(tmp_path)), frame(spark, SELLOUT.table, series(1))
 
-def test_statements_take_effect_together_or_not_at_all(spark):
-    database = embedded_database(spark)
+    rows.write.parquet(tables.path(SELLOUT.table), partitionBy="client")
 
-    with pytest.raises(Exception, match="ABSENT"):
-        database.execute("CREATE TABLE half_done (x INTEGER)", "DELETE FROM absent")
+    assert rows_of(tables[SELLOUT.table], *rows.columns) == rows_of(rows)
 
-    assert not database.has_table("half_done")
 
+def test_a_publish_that_fails_while_writing_leaves_the_previous_rows(spark):
+    table = PublishedTable(spark, f"{scratch_database(spark)}.published")
+    for size in (1, 2, 3):
+        table.replace(spark.range(size))
 
-def test_connection_settings_stay_out_of_logs(spark):
-    # The password is made up for this test.
-    database = Database(spark, "jdbc:x;password=made-up", {"password": "made-up"})
+    with pytest.raises(Exception, match="power cut"):
+        table.replace(failing(spark.range(9), "id"))
 
-    assert "made-up" not in repr(database)
+    assert rows_of(table.read()) == [(0,), (1,), (2,)]
 
 
 def test_a_nested_registry_is_flattened(spark, tmp_path):

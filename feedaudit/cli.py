@@ -5,31 +5,37 @@ import inspect
 import json
 import logging
 import os
-from collections.abc import Callable, Sequence
+import sys
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date, datetime
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from feedaudit.audit import Audit
 from feedaudit.frames import union_all
 from feedaudit.jobs import cleaning
 from feedaudit.jobs.backfill import run_backfill
 from feedaudit.jobs.daily_audit import run_audit
+from feedaudit.jobs.database_audit import audit_databases, from_databases
 from feedaudit.jobs.ingest import combine_tenant_sources
+from feedaudit.jobs.mirror import SourceMirror
 from feedaudit.operators.extract import standard_detail
 from feedaudit.operators.feeds import active_clients
 from feedaudit.plans import PLANS
 from feedaudit.session import session_builder
 from feedaudit.settings import BUSINESS_ZONE, REPORTS, AuditWindow, FenceRule, business_now
-from feedaudit.sources.databases import ScraperDatabase, extract_window
+from feedaudit.sources.databases import SourceHost
 from feedaudit.sources.exports import Exports
 from feedaudit.sources.jdbc import Database
 from feedaudit.sources.registry import read_nested_registry
 from feedaudit.sources.storage import publish
 from feedaudit.sources.tables import SourceTables, read_arrivals
+from feedaudit.streaming.job import clock_readings
+from feedaudit.streaming.mornings import MorningAudits, rows_and_run_log
 from feedaudit.streaming.totals import AuditRefresh
 from feedaudit.warehouse.catalog import CatalogWarehouse
+from feedaudit.warehouse.loading import UnmappedNameError
 from feedaudit.warehouse.relational import RelationalWarehouse
 from feedaudit.warehouse.reports import current_findings, latest_report
 from feedaudit.warehouse.star import Star, Warehouse
@@ -58,6 +64,7 @@ def parse_arguments(argv: Sequence[str] | None = None) -> Options:
     """Parse a command line. The clock is read once, so midnight cannot split a job."""
     options = _parser().parse_args(argv)
     options.executed_at = getattr(options, "executed_at", None) or business_now()
+    options.follows_clock = getattr(options, "audit_date", None) is None
     options.audit_date = getattr(options, "audit_date", None) or options.executed_at.date()
     return options
 
@@ -66,7 +73,26 @@ def _run_audit(spark: SparkSession, options: Options) -> None:
     """Flag days, load them into the warehouse, reconcile the load and export the reports."""
     audit, warehouse = _audit(spark, options), _warehouse(spark, options)
     exports = Exports(spark, options.output)
-    run_audit(audit, options.executed_at, warehouse, exports, options.strict)
+    if options.source_hosts:
+        audit = from_databases(audit, _source_hosts(spark, options))
+    try:
+        run_audit(audit, options.executed_at, warehouse, exports, options.strict)
+    except UnmappedNameError as error:
+        for name in error.every_name():
+            print(f"No warehouse id for {name}", file=sys.stderr)
+        raise
+
+
+def _audit_databases(spark: SparkSession, options: Options) -> None:
+    """Publish the flagged days straight from the clients' databases, and write control totals."""
+    totals = audit_databases(_audit(spark, options), _source_hosts(spark, options), options.table)
+    totals.write.parquet(f"{options.output}/control_totals", mode="overwrite")
+
+
+def _sync_mirror(spark: SparkSession, options: Options) -> None:
+    """Bring a stored copy of the detail tables in step with those of the data folder."""
+    changes = SourceMirror(spark, options.output).sync(SourceTables(spark, options.data))
+    changes.groupBy("report_type").sum("rows_inserted", "rows_deleted").show()
 
 
 def _backfill(spark: SparkSession, options: Options) -> None:
@@ -77,12 +103,19 @@ def _backfill(spark: SparkSession, options: Options) -> None:
 def _refresh(spark: SparkSession, options: Options) -> None:
     """Publish the flagged days as detail files arrive, reading only the new ones."""
     audit = _audit(spark, options)
-    arrivals = union_all(
-        standard_detail(read_arrivals(spark, spec.table, f"{options.landing}/{spec.table}"), spec)
-        for spec in audit.reports
-    )
-    job = AuditRefresh(audit, options.output, options.table)
-    job.start(arrivals, options.interval).awaitTermination()
+    job, stream = AuditRefresh(audit, options.output, options.table), _arriving_rows(audit, options)
+    if options.interval and options.follows_clock:
+        job.follow(stream, _clock(spark, options))
+    else:
+        job.start(stream, options.interval).awaitTermination()
+
+
+def _mornings(spark: SparkSession, options: Options) -> None:
+    """Load every morning's findings, from the audit date on, as rows and runs arrive."""
+    audit = _audit(spark, options)
+    run_log = read_arrivals(spark, "scrape_runs", f"{options.landing}/scrape_runs")
+    job = MorningAudits(audit, _warehouse(spark, options), options.output, options.table)
+    job.follow(rows_and_run_log(_arriving_rows(audit, options), run_log), _clock(spark, options))
 
 
 def _ingest(spark: SparkSession, options: Options) -> None:
@@ -160,18 +193,33 @@ def _audit(spark: SparkSession, options: Options) -> Audit:
     if options.nested_registry:
         registry = read_nested_registry(spark, options.nested_registry)
         tables = tables.replacing(feed_registry=registry)
-    if getattr(options, "source_databases", None):
-        entries = json.loads(options.source_databases.read_text(encoding="utf-8"))
-        sources = [_scraper_database(spark, **entry) for entry in entries]
-        tables = tables.replacing(**extract_window(sources, window, reports))
+    if options.mirror:
+        tables = tables.replacing(**SourceMirror(spark, options.mirror, reports).tables())
     rule = FenceRule(options.multiplier, require_kpi_outlier=not options.ungated)
     return Audit(tables, window, reports, rule)
 
 
-def _scraper_database(
-    spark: SparkSession, url: str, max_connections: int = 1, **settings: object
-) -> ScraperDatabase:
-    return ScraperDatabase(Database(spark, url, _login("SOURCE"), max_connections), **settings)
+def _source_hosts(spark: SparkSession, options: Options) -> dict[str, SourceHost]:
+    def host(url: str, max_connections: int = Database.max_connections, **layout) -> SourceHost:
+        return SourceHost(Database(spark, url, _login("SOURCE"), max_connections), **layout)
+
+    settings = json.loads(options.source_hosts.read_text(encoding="utf-8"))
+    return {name: host(**setting) for name, setting in settings.items()}
+
+
+def _arriving_rows(audit: Audit, options: Options) -> DataFrame:
+    spark = audit.tables.spark
+    return union_all(
+        standard_detail(read_arrivals(spark, spec.table, f"{options.landing}/{spec.table}"), spec)
+        for spec in audit.reports
+    )
+
+
+def _clock(spark: SparkSession, options: Options) -> Iterable[datetime]:
+    """A reading every ``--interval``; without one, only the moment of the execution."""
+    if not options.interval:
+        return [options.executed_at]
+    return clock_readings(spark.sql("SELECT INTERVAL {text}", text=options.interval).first()[0])
 
 
 def _warehouse(spark: SparkSession, options: Options) -> Warehouse:
@@ -219,6 +267,7 @@ def _audit_options(parser: Parser) -> None:
         "--ungated", action="store_true", help="also flag feeds where only the row count is odd"
     )
     parser.add_argument("--nested-registry", help="JSON lines to use in place of feed_registry")
+    parser.add_argument("--mirror", help="folder of a synced copy to take the detail rows from")
 
 
 def _warehouse_options(parser: Parser) -> None:
@@ -234,6 +283,19 @@ def _table_options(parser: Parser) -> None:
     parser.add_argument("--table", required=True, help="catalog table to publish to")
 
 
+def _execution_options(parser: Parser) -> None:
+    parser.add_argument(
+        "--executed-at", type=datetime.fromisoformat, help=f"default: now in {BUSINESS_ZONE}"
+    )
+
+
+def _stream_options(parser: Parser) -> None:
+    for add_options in (_audit_options, _output_options, _table_options):
+        add_options(parser)
+    parser.add_argument("--landing", required=True, help="folder with one subfolder per table")
+    parser.add_argument("--interval", help="keep running and poll this often, e.g. '5 minutes'")
+
+
 def _parser() -> Parser:
     parser = Parser(prog="feedaudit", description="Audit scraped retail feeds.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
@@ -246,20 +308,22 @@ def _parser() -> Parser:
         return added
 
     audit = command("audit", _run_audit, _audit_options, _warehouse_options, _output_options)
-    audit.add_argument(
-        "--executed-at", type=datetime.fromisoformat, help=f"default: now in {BUSINESS_ZONE}"
-    )
+    _execution_options(audit)
     audit.add_argument("--strict", action="store_true", help="fail if a flagged name has no id")
-    audit.add_argument(
-        "--source-databases", type=Path, help="JSON list of databases to read runs and rows from"
+    hosts_help = "JSON with one database setting per source host, to read runs and rows from"
+    audit.add_argument("--source-hosts", type=Path, help=hosts_help)
+
+    databases = command(
+        "audit-databases", _audit_databases, _audit_options, _output_options, _table_options
     )
+    databases.add_argument("--source-hosts", type=Path, required=True, help=hosts_help)
 
     backfill = command("backfill", _backfill, _audit_options, _output_options)
     backfill.add_argument("--first-date", type=date.fromisoformat, required=True)
 
-    refresh = command("refresh", _refresh, _audit_options, _output_options, _table_options)
-    refresh.add_argument("--landing", required=True, help="folder with one subfolder per table")
-    refresh.add_argument("--interval", help="keep running and poll this often, e.g. '5 minutes'")
+    command("refresh", _refresh, _stream_options)
+    command("mornings", _mornings, _stream_options, _warehouse_options, _execution_options)
+    command("sync-mirror", _sync_mirror, _data_options, _output_options)
 
     ingest = command("ingest", _ingest, _data_options, _output_options)
     ingest.add_argument("--report", required=True, choices=_REPORT_NAMES)

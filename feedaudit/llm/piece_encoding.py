@@ -15,7 +15,8 @@ a few frequent words. So the join is made per *block* of neighbouring documents:
 
 import zlib
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 from functools import cache, partial
 from itertools import count, islice
 
@@ -26,6 +27,7 @@ import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 
 from feedaudit.frames import shuffle_tasks, spread, stage_bucketed
 from feedaudit.llm.pieces import PieceModel
@@ -38,56 +40,63 @@ _END_OF_CHUNK = -1
 _ROWS_AT_ONCE = 256
 
 
+@dataclass(frozen=True)
+class Encoding:
+    """Which ids frame a text, and how the work is cut up.
+
+    ``block_bytes``, the text in a block, and ``shard_chunks``, the distinct chunks in a shard,
+    bound memory and change no result.
+    """
+
+    add_begin: bool = True
+    add_end: bool = True
+    block_bytes: int = 16 * 2**20
+    shard_chunks: int = 500_000
+
+
 def encode(
     docs: DataFrame,
     model: PieceModel,
+    encoding: Encoding = Encoding(),
     id_column: str = "doc_id",
     text: str = "text",
-    add_begin: bool = True,
-    add_end: bool = True,
-    block_bytes: int = 16 * 2**20,
-    shard_chunks: int = 500_000,
 ) -> DataFrame:
     """Per row, its id and the ``ids`` that the sentencepiece library gives its whole text.
 
     A null text is an empty one, and gets only the begin and end ids. Rows with null or repeated
-    ids are encoded like any other. Other columns are ignored. ``block_bytes``, the text in a
-    block, and ``shard_chunks``, the distinct chunks in a shard, bound memory and change no result.
+    ids are encoded like any other. Other columns are ignored.
     """
+
+    def present(_: SentencePieceProcessor, ids: list[np.ndarray]) -> dict[str, pa.Array]:
+        return {"ids": pa.array(ids, pa.list_(pa.int32()))}
+
     texts = docs.select(F.col(id_column).alias("id"), utf8(text).alias("text"))
-    id_type = texts.schema["id"].dataType.simpleString()
-    numbered = texts.mapInArrow(
-        partial(_number_chunks, model, block_bytes),
-        f"id {id_type}, block bigint, row int, positions array<int>, new_chunks array<binary>",
-    )
-    blocks = stage_bucketed(numbered, "chunk-blocks", "block")
+    return _encode(texts, model, encoding, present, "ids array<int>").toDF(id_column, "ids")
 
-    chunks = blocks.select(F.explode("new_chunks").alias("chunk"))
-    distinct_chunks = chunks.agg(F.approx_count_distinct("chunk")).first()[0]
-    shards = max(shuffle_tasks(docs), distinct_chunks // shard_chunks + 1)
-    chunk_model, processor = model.for_chunks(), model.processor()
-    begin, end = [processor.bos_id()] * add_begin, [processor.eos_id()] * add_end
-    if min([*begin, *end], default=0) < 0:
-        raise ValueError("The model has no begin or end id to add")
 
-    def ask(block: pa.Table) -> pa.Table:
-        return _requests(block, shards)
+def round_trip(
+    docs: DataFrame,
+    model: PieceModel,
+    encoding: Encoding = Encoding(),
+    id_column: str = "doc_id",
+    text: str = "text",
+) -> DataFrame:
+    """Like ``encode``, but with ``packed_ids`` and with the ``decoded`` text of those ids.
 
-    def answer(requests: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _answers(requests, chunk_model)
+    The ids are packed as little-endian unsigned 32-bit integers, the usual form for training.
+    They are decoded where they are laid out, which takes half the Python processes that ``decode``
+    after ``encode`` would.
+    """
 
-    def lay_out(block: pa.Table, answers: pa.Table) -> pa.Table:
-        return _lay_out(block, answers, shards, begin, end)
+    def present(processor: SentencePieceProcessor, ids: list[np.ndarray]) -> dict[str, pa.Array]:
+        return {
+            "packed_ids": pa.array([row.astype("<u4").tobytes() for row in ids], pa.binary()),
+            "decoded": pa.array([processor.decode(row) for row in ids], pa.string()),
+        }
 
-    message = "block bigint, shard int, packed binary"
-    lists = blocks.select("block", "row", "new_chunks").groupBy("block").applyInArrow(ask, message)
-    answered = spread(lists, ["shard"]).groupBy("shard").applyInArrow(answer, message)
-    return (
-        blocks.groupBy("block")
-        .cogroup(answered.groupBy("block"))
-        .applyInArrow(lay_out, f"id {id_type}, ids array<int>")
-        .toDF(id_column, "ids")
-    )
+    texts = docs.select(F.col(id_column).alias("id"), utf8(text).alias("text"))
+    both = _encode(texts, model, encoding, present, "packed_ids binary, decoded string")
+    return both.withColumnRenamed("id", id_column)
 
 
 def decode(ids: str | Column, model: PieceModel) -> Column:
@@ -109,19 +118,45 @@ def decode(ids: str | Column, model: PieceModel) -> Column:
     return decoded(ids)
 
 
-def pack_ids(ids: str | Column) -> Column:
-    """An array of ids as little-endian unsigned 32-bit integers, the usual form for training."""
+def _encode(
+    texts: DataFrame, model: PieceModel, encoding: Encoding, present: Callable, columns: str
+) -> DataFrame:
+    """``id`` and the ``columns`` that ``present`` makes of a batch of documents' ids."""
+    chunk_model, processor = model.for_chunks(), model.processor()
+    begin = np.array([processor.bos_id()] * encoding.add_begin, np.int32)
+    end = np.array([processor.eos_id()] * encoding.add_end, np.int32)
+    if min([*begin, *end], default=0) < 0:
+        raise ValueError("The model has no begin or end id to add")
 
-    @F.arrow_udf("binary")
-    def packed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            rows = [
-                row.values.drop_null().to_numpy().astype("<u4").tobytes() if row.is_valid else None
-                for row in batch
-            ]
-            yield pa.array(rows, pa.binary())
+    id_type = texts.schema["id"].dataType.simpleString()
+    numbered = texts.mapInArrow(
+        partial(_number_chunks, model, encoding.block_bytes),
+        f"id {id_type}, block bigint, row int, positions array<int>, new_chunks array<binary>",
+    )
+    blocks = stage_bucketed(numbered, "chunk-blocks", "block")
+    chunks = blocks.select(F.explode("new_chunks").alias("chunk"))
+    distinct_chunks = chunks.agg(F.approx_count_distinct("chunk")).first()[0]
+    shards = max(shuffle_tasks(texts), distinct_chunks // encoding.shard_chunks + 1)
+
+    def ask(block: pa.Table) -> pa.Table:
+        return _requests(block, shards)
+
+    def answer(requests: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _answers(requests, chunk_model)
+
+    def lay_out(block: pa.Table, answers: pa.Table) -> pa.Table:
+        ids_at, decoder, batches = _id_lookup(block, answers, shards), model.processor(), []
+        for rows in block.to_batches(_ROWS_AT_ONCE):
+            positions = (row.values.to_numpy() for row in rows["positions"])
+            ids = [np.concatenate([begin, ids_at(row), end]) for row in positions]
+            batches.append(pa.record_batch({"id": rows["id"], **present(decoder, ids)}))
+        return pa.Table.from_batches(batches)
 
-    return packed(ids)
+    message = "block bigint, shard int, packed binary"
+    lists = blocks.select("block", "row", "new_chunks").groupBy("block").applyInArrow(ask, message)
+    answered = spread(lists, ["shard"]).groupBy("shard").applyInArrow(answer, message)
+    joined = blocks.groupBy("block").cogroup(answered.groupBy("block"))
+    return joined.applyInArrow(lay_out, f"id {id_type}, {columns}")
 
 
 class _Block:
@@ -165,7 +200,9 @@ def _chunks_by_shard(block: pa.Table, shards: int) -> tuple[pa.Array, dict[int,
     """A block's list of chunks, and the positions in it that belong to each shard."""
     chunks = pc.list_flatten(block["new_chunks"].take(pc.sort_indices(block["row"])))
     shard_of = np.fromiter(map(zlib.crc32, chunks.to_numpy()), np.int64, len(chunks)) % shards
-    order = np.argsort(shard_of, kind="stable")
+    # Lists in alphabetical order compress better, and so do their answers.
+    alphabetical = pc.sort_indices(chunks).to_numpy().astype(np.int64)
+    order = alphabetical[np.argsort(shard_of[alphabetical], kind="stable")]
     present, starts = np.unique(shard_of[order], return_index=True)
     return chunks, dict(zip(present.tolist(), np.split(order, starts[1:])))
 
@@ -196,25 +233,23 @@ def _answers(requests: Iterator[pa.RecordBatch], model: PieceModel) -> Iterator[
         yield pa.record_batch({"block": batch["block"], "shard": batch["shard"], "packed": packed})
 
 
-def _lay_out(
-    block: pa.Table, answers: pa.Table, shards: int, begin: list[int], end: list[int]
-) -> pa.Table:
+def _id_lookup(
+    block: pa.Table, answers: pa.Table, shards: int
+) -> Callable[[np.ndarray], np.ndarray]:
+    """A function from positions in a block's list to the ids of those chunks, in a row."""
     _, parts = _chunks_by_shard(block, shards)
     answered = np.frombuffer(b"".join(_decompress(answers.sort_by("shard")["packed"])), "<i4")
     ends = np.flatnonzero(answered == _END_OF_CHUNK)
     answer_of = np.argsort(np.concatenate([np.empty(0, np.int64), *parts.values()]))
     lengths = (np.diff(ends, prepend=-1) - 1)[answer_of]
     ends = ends[answer_of]
-    before, after = np.array(begin, np.int32), np.array(end, np.int32)
 
     def ids_at(positions: np.ndarray) -> np.ndarray:
         sizes = lengths[positions]
         shifts = np.repeat(ends[positions] - np.cumsum(sizes), sizes)
-        return np.concatenate([before, answered[shifts + np.arange(len(shifts))], after])
+        return answered[shifts + np.arange(len(shifts))]
 
-    ids = [ids_at(row.values.to_numpy()) for row in block["positions"]]
-    encoded = pa.table({"id": block["id"], "ids": pa.array(ids, pa.list_(pa.int32()))})
-    return pa.Table.from_batches(encoded.to_batches(_ROWS_AT_ONCE))
+    return ids_at
 
 
 def _compress(values: Iterable[bytes]) -> pa.Array:

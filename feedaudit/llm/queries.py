@@ -162,13 +162,12 @@ def mixing_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 def encoding_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Every row's ids, packed for training, with digests of them and of their decoded text."""
-    model, packed = tokenizer(), piece_encoding.pack_ids("ids")
-    return piece_encoding.encode(docs, model).select(
+    return piece_encoding.round_trip(docs, tokenizer()).select(
         "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(packed, 256).alias("ids_sha256"),
-        F.sha2(piece_encoding.decode("ids", model), 256).alias("decoded_sha256"),
-        packed.alias("packed_ids"),
+        (F.length("packed_ids") / 4).cast("bigint").alias("n_tokens"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        "packed_ids",
     )
 
 

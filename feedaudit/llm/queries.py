@@ -85,7 +85,7 @@ def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document is toxic, with the probability of each link of the chain."""
     docs = read_table(spark, data_dir, "documents")
-    chain = _toxicity_chain(spark, docs, data_dir)
+    chain = _toxicity_chain(spark, data_dir)
     return toxicity.score_toxicity(docs, chain, REJECTED_CATEGORIES).select(
         "doc_id",
         (~F.col("kept")).alias("toxic"),
@@ -141,8 +141,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop toxic documents, by a chain trained on those of ``docs`` that have labels."""
-    return toxicity.drop_toxic(docs, _toxicity_chain(spark, docs, data_dir), REJECTED_CATEGORIES)
+    """Drop toxic documents, by a chain trained on the folder's labelled documents."""
+    return toxicity.drop_toxic(docs, _toxicity_chain(spark, data_dir), REJECTED_CATEGORIES)
 
 
 def quality_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -181,9 +181,7 @@ def tokenizer(folder: str | None = None) -> PieceModel:
     return PieceModel.load(Path(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
 
 
-def _toxicity_chain(
-    spark: SparkSession, docs: DataFrame, data_dir: str
-) -> toxicity.ClassifierChain:
+def _toxicity_chain(spark: SparkSession, data_dir: str) -> toxicity.ClassifierChain:
     """The labels know two kinds of unwanted text: junk, which only informs the chain, and toxic."""
     labels = read_table(spark, data_dir, "labels").withColumn("junk", F.col("quality") == 0)
-    return toxicity.train_chain(docs, labels, ["junk", "toxic"])
+    return toxicity.train_chain(read_table(spark, data_dir, "documents"), labels, ["junk", "toxic"])

@@ -117,6 +117,7 @@ def score(
         "common_logs double, symbol_logs double, rare array<binary>",
     )
     rows = stage(scored.withColumn("row", F.monotonically_increasing_id()), "symbol-scores")
+    # The hot tokens never get here. Should a rare one be hot, adaptive execution splits it.
     rare = (
         rows.select("row", F.explode("rare").alias("token"))
         .join(model.vocabulary, "token")

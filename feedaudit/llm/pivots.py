@@ -35,16 +35,28 @@ def cheapest_family_count(fingerprints: int, max_distance: int) -> int:
     return min(range(max_distance + 1, BITS + 1), key=cost)
 
 
+def smallest_worth_refining(max_distance: int) -> int:
+    """The size of cell from which a further set of pivots leaves fewer pairs to test.
+
+    Even the densest cell of ``n`` fingerprints varies in ``log2(n)`` bits. So ``d + 1`` more
+    families copy it ``d + 1`` times, and shrink each copy by the root of ``n`` of that degree.
+    """
+    return (max_distance + 1) ** (max_distance + 1)
+
+
 class Pivots:
-    """Reference fingerprints for a search at ``max_distance`` bits. Fingerprints are uint64."""
+    """Reference fingerprints for a search at ``max_distance`` bits. Fingerprints are uint64.
+
+    Each ``seed`` deals the bits into other blocks, and so gives cells that cut across the others'.
+    """
 
     def __init__(self, max_distance: int, families: int, seed: int = 0):
         if not 0 <= max_distance < families <= BITS:
             raise ValueError(f"Need 0 <= max_distance < families <= {BITS}")
         self.max_distance = max_distance
         random = np.random.default_rng(seed)
-        blocks = np.array_split(np.uint64(1) << np.arange(BITS, dtype=np.uint64), families)
-        masks = np.array([[block.sum()] for block in blocks])
+        bits = np.uint64(1) << random.permutation(BITS).astype(np.uint64)
+        masks = np.array([[block.sum()] for block in np.array_split(bits, families)])
         bases = random.integers(2**BITS, size=(families, 1), dtype=np.uint64)
         flips = random.integers(2**BITS, size=(families, PIVOTS_PER_FAMILY), dtype=np.uint64)
         self._pivots = bases ^ (flips & masks)

@@ -3,7 +3,7 @@
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import repeat
+from itertools import count, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -11,13 +11,15 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedaudit.frames import lookup, materialize
+from feedaudit.frames import lookup, materialize, union_all
 from feedaudit.llm.components import connected_components
 from feedaudit.llm.forest import SpanningForest
-from feedaudit.llm.pivots import BITS, Pivots, cheapest_family_count
+from feedaudit.llm.pivots import BITS, Pivots, cheapest_family_count, smallest_worth_refining
 from feedaudit.llm.text import per_value, utf8
 
 _HASHES_AT_ONCE = 32_768
+# A cell with more tiles than this is refined by further pivots, where that pays.
+_MAX_TILES = 8
 
 
 @dataclass(frozen=True)
@@ -108,14 +110,17 @@ def drop_near_duplicates(
 def fingerprint_links(fingerprints: DataFrame, simhash: SimHash = SimHash()) -> DataFrame:
     """Edges (``left``, ``right``) that connect exactly what the close pairs connect.
 
-    ``fingerprints`` holds distinct values of ``fingerprint`` and is read more than once. A crowded
-    cell is cut into tiles, and each two of its tiles are compared in a task of their own. Only a
-    spanning forest of each comparison is returned, never all of its pairs.
+    ``fingerprints`` holds distinct values of ``fingerprint`` and is read more than once. Near
+    copies of one text crowd into the same cells. Such cells are refined by further pivots, the
+    remaining large ones are cut into tiles, and each two tiles of a cell are compared on their own.
+    Only a spanning forest of each comparison is returned, never all of its pairs.
     """
     families = cheapest_family_count(fingerprints.count(), simhash.max_distance)
     pivots = Pivots(simhash.max_distance, families)
     return (
-        _tiles(fingerprints, pivots, simhash.tile_size)
+        _in_cells(fingerprints, pivots, simhash.tile_size)
+        .groupBy("cell", "tiles", F.pmod(F.xxhash64("fingerprint"), "tiles").alias("tile"))
+        .agg(F.collect_list("fingerprint").alias("members"))
         .where((F.size("members") > 1) | (F.col("tiles") > 1))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
         .groupBy("cell", F.least("tile", "other"), F.greatest("tile", "other"))
@@ -143,22 +148,34 @@ def _group_leaders(marked: DataFrame, simhash: SimHash) -> DataFrame:
     )
 
 
-def _tiles(fingerprints: DataFrame, pivots: Pivots, tile_size: int) -> DataFrame:
-    """The ``members`` of each ``tile`` of each ``cell``, and how many ``tiles`` the cell has."""
+def _in_cells(fingerprints: DataFrame, pivots: Pivots, tile_size: int) -> DataFrame:
+    """Each ``fingerprint`` with each ``cell`` of it, and the number of ``tiles`` in that cell.
+
+    A close pair shares a cell under any set of pivots, so it also shares a cell's subcell.
+    """
+    distance = pivots.max_distance
+    crowded = F.col("count") > float(max(_MAX_TILES * tile_size, smallest_worth_refining(distance)))
+    placed, settled = fingerprints.select("fingerprint", _each_cell(pivots).alias("cell")), []
+    for seed in count(1):
+        sizes = lookup(placed.groupBy("cell").count().where(F.col("count") > tile_size))
+        sized = placed.join(sizes, "cell", "left").fillna({"count": 1})
+        settled.append(sized.where(~crowded))
+        if sizes.where(crowded).isEmpty():
+            return union_all(settled).withColumn("tiles", F.ceil(F.col("count") / tile_size))
+        subcell = _each_cell(Pivots(distance, distance + 1, seed))
+        refined = materialize(sized.where(crowded)).withColumn("subcell", subcell)
+        placed = refined.select("fingerprint", F.xxhash64("cell", "subcell").alias("cell"))
+
+
+def _each_cell(pivots: Pivots) -> Column:
+    """Generator: one row for each cell of a ``fingerprint``."""
 
     @F.arrow_udf("array<bigint>")
     def cells(values: pa.Array) -> pa.Array:
         lines = pivots.cells(values.to_numpy().view(np.uint64))
         return pa.ListArray.from_arrays(np.arange(len(lines) + 1) * lines.shape[1], lines.ravel())
 
-    placed = fingerprints.select("fingerprint", F.explode(cells("fingerprint")).alias("cell"))
-    sizes = placed.groupBy("cell").agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
-    return (
-        placed.join(lookup(sizes.where("tiles > 1")), "cell", "left")
-        .fillna({"tiles": 1})
-        .groupBy("cell", "tiles", F.pmod(F.xxhash64("fingerprint"), "tiles").alias("tile"))
-        .agg(F.collect_list("fingerprint").alias("members"))
-    )
+    return F.explode(cells("fingerprint"))
 
 
 def _compare_tiles(pivots: Pivots, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -16,7 +16,7 @@ from feedaudit.llm.simhash import (
     fingerprint_links,
     near_duplicate_groups,
 )
-from tests.llm.support import ODD_TEXTS, documents, prose, smallest_reachable, table
+from tests.llm.support import ODD_TEXTS, documents, plan_of, prose, smallest_reachable, table
 from tests.support import rows_of
 
 
@@ -82,6 +82,17 @@ def test_a_crowded_cell_is_split_without_losing_a_link_or_listing_all_pairs(spar
     assert len(edges) < len(close) / 4
 
 
+def test_refining_an_overcrowded_cell_loses_no_link(spark):
+    values = random.Random(3).sample(range(2**17), 900)
+    fingerprints = table(spark, [(value,) for value in values], "fingerprint bigint")
+
+    edges = fingerprint_links(fingerprints, SimHash(max_distance=2, tile_size=2))
+
+    close = [pair for pair in combinations(values, 2) if bits_apart(*pair) <= 2]
+    assert "Union" in plan_of(edges) and len(close) > 300
+    assert smallest_reachable(values, edges.collect()) == smallest_reachable(values, close)
+
+
 def test_groups_agree_with_comparing_all_pairs(spark):
     long = prose(0, 1500)
     near = [long.replace(word, "changed") for word in long.split()[:60:10]]

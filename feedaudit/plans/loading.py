@@ -1,7 +1,5 @@
 """Loading findings. Each plan works on its own copy of the stored warehouse."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +13,6 @@ from feedaudit.plans.sandbox import (
     staggered_executions,
     stored_star,
 )
-from feedaudit.session import run_together
 from feedaudit.settings import AuditWindow
 from feedaudit.sources.storage import no_rows
 from feedaudit.sources.tables import SourceTables
@@ -72,7 +69,7 @@ def execution_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = scratch_warehouse(spark)
     warehouse.create(EXECUTIONS)
     facts = SourceTables(spark, data_dir)["stored_indicators"]
-    warehouse.insert_absent(EXECUTIONS, rows.execution_rows(facts))
+    warehouse.insert_absent({EXECUTIONS: rows.execution_rows(facts)})
     return warehouse.read(EXECUTIONS)
 
 
@@ -143,15 +140,13 @@ def _upserted(
     }
     incoming = rows.dimension_rows(materialize(_findings(spark, data_dir, window)))
     warehouse = scratch_warehouse(spark)
-
-    def fill(table: StarTable) -> None:
+    for table in tables:
         warehouse.create(table)
-        warehouse.insert_absent(table, stored[table])
-        warehouse.insert_absent(table, incoming[table])
+    warehouse.insert_absent(stored)
+    warehouse.insert_absent({table: incoming[table] for table in tables})
 
     def read_back(table: StarTable) -> DataFrame:
         old = stored[table].select(table.key, F.lit(False).alias("is_new"))
         return warehouse.read(table).join(old, table.key, "left").fillna(True, "is_new")
 
-    run_together(spark, *(partial(fill, table) for table in tables))
     return {table: read_back(table) for table in tables}

@@ -3,13 +3,13 @@
 import json
 import secrets
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedaudit.frames import cluster_by, materialize
+from feedaudit.frames import cluster_by, materialize, union_all
 from feedaudit.session import run_together
 from feedaudit.sources.schemas import conform, ddl
 from feedaudit.sources.storage import Folder, create_database
@@ -62,16 +62,24 @@ class CatalogWarehouse(Warehouse):
         rows = self.spark.table(self._name(table)).select(*table.schema)
         return rows if loads is None else rows.where(in_loads(loads))
 
-    def insert_absent(self, dimension: StarTable, rows: DataFrame) -> None:
-        # Another job may have added files since this session last listed them.
-        self._refresh(dimension)
-        rows = conform(rows, dimension.schema)
-        absent = materialize(rows.join(self.read(dimension), dimension.key, "left_anti"))
-        if absent.isEmpty():
-            return
-        writer = absent.write.option(_STAGING_ID, secrets.randbits(31))
-        writer.parquet(self._folder(dimension), mode="append")
-        self._refresh(dimension)
+    def insert_absent(self, rows: Mapping[StarTable, DataFrame]) -> None:
+        def absent_from(table: StarTable) -> DataFrame:
+            # Another job may have added files since this session last listed them.
+            self._refresh(table)
+            new = conform(rows[table], table.schema).join(self.read(table), table.key, "left_anti")
+            return new.select(F.struct("*").alias(table.name))
+
+        def append(table: StarTable) -> None:
+            new = absent.where(F.col(table.name).isNotNull()).select(f"{table.name}.*")
+            writer = new.write.option(_STAGING_ID, secrets.randbits(31))
+            writer.parquet(self._folder(table), mode="append")
+            self._refresh(table)
+
+        # One pass serves all dimensions, of which most usually lack nothing.
+        absent = materialize(union_all(map(absent_from, rows), allow_missing=True))
+        counts = absent.agg(*(F.count(table.name) for table in rows)).first()
+        lacking = (table for table, count in zip(rows, counts) if count)
+        run_together(self.spark, *(partial(append, table) for table in lacking))
 
     def replace_facts(self, facts: DataFrame, loads: Sequence[Load]) -> None:
         rows = conform(facts.withColumn(INDICATORS.key, F.lit(None)), INDICATORS.schema)

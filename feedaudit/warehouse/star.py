@@ -1,7 +1,7 @@
 """One fact table and five dimensions, and what a store for them has to offer."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 from operator import or_
@@ -117,8 +117,8 @@ class Warehouse(ABC):
         """The table's rows, with its declared columns; of the facts, only ``loads`` if given."""
 
     @abstractmethod
-    def insert_absent(self, dimension: StarTable, rows: DataFrame) -> None:
-        """Insert the rows, one per key, whose key is not stored. A stored row always wins."""
+    def insert_absent(self, rows: Mapping[StarTable, DataFrame]) -> None:
+        """Insert each dimension's rows, one per key, unless their key is already stored."""
 
     @abstractmethod
     def replace_facts(self, facts: DataFrame, loads: Sequence[Load]) -> None:

@@ -96,7 +96,7 @@ def test_a_retry_replaces_only_its_own_facts(spark, warehouse):
 def test_a_stored_name_wins_and_names_that_share_an_id_stay_two_facts(spark, warehouse):
     long_name = "CAÑA " * 40
     warehouse.create(CLIENTS)
-    warehouse.insert_absent(CLIENTS, frame(spark, "stored_clients", [(1, long_name)]))
+    warehouse.insert_absent({CLIENTS: frame(spark, "stored_clients", [(1, long_name)])})
 
     load_findings(warehouse, findings(spark, ("A", 5), ("C", 5), ("B", 5)))
 

@@ -1,5 +1,6 @@
 """Upserts into plain Parquet, which has no ``MERGE`` of its own."""
 
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
@@ -13,10 +14,14 @@ _COMPLETE = "_complete"
 
 
 class _Part(NamedTuple):
-    """A folder with the combined rows of the deliveries ``first`` to ``last``."""
+    """A folder with the combined rows of the deliveries ``first`` to ``last``.
+
+    Each ``attempt`` to write it has a folder of its own, so nothing is ever overwritten.
+    """
 
     first: int
     last: int
+    attempt: str
 
 
 @dataclass(frozen=True)
@@ -53,12 +58,12 @@ class MergedTable:
         """Merge ``rows``. Deliveries are numbered upwards, and one offered again is ignored."""
         if delivery < self.next_delivery():
             return
-        self._write(self.combine(conform(rows, self.schema)), _Part(delivery, delivery))
+        self._write(self.combine(conform(rows, self.schema)), delivery, delivery)
         while len(newest := self._parts()[-self.compact_at :]) == self.compact_at:
-            oldest, merged = newest[0], _Part(newest[0].first, newest[-1].last)
-            if 2 * (oldest.last - oldest.first + 1) > merged.last - merged.first + 1:
+            first, last = newest[0].first, newest[-1].last
+            if 2 * (newest[0].last - first + 1) > last - first + 1:
                 break
-            self._write(self._combined(newest), merged)
+            self._write(self._combined(newest), first, last)
             for part in self._own_parts.intersection(newest):
                 self._folder_of(part).remove()
                 self._own_parts.remove(part)
@@ -66,7 +71,8 @@ class MergedTable:
     def _parts(self) -> list[_Part]:
         """The complete folders that no wider one has replaced, oldest first."""
         names = Folder(self.spark, self.folder).holding(_COMPLETE)
-        found = (_Part(*map(int, name.split("-")[1:])) for name in names)
+        fields = (name.split("-") for name in names)
+        found = (_Part(int(first), int(last), attempt) for _, first, last, attempt in fields)
         parts: list[_Part] = []
         for part in sorted(found, key=lambda part: (part.first, -part.last)):
             if not parts or part.first > parts[-1].last:
@@ -80,11 +86,12 @@ class MergedTable:
         rows = narrow(self.spark.read.schema(ddl(self.schema)).parquet(*paths))
         return conform(self.combine(rows) if len(parts) > 1 else rows, self.schema)
 
-    def _write(self, rows: DataFrame, part: _Part) -> None:
+    def _write(self, rows: DataFrame, first: int, last: int) -> None:
+        part = _Part(first, last, uuid.uuid4().hex)
         folder = self._folder_of(part)
-        conform(rows, self.schema).write.parquet(folder.path, mode="overwrite")
+        conform(rows, self.schema).write.parquet(folder.path)
         folder.mark(_COMPLETE)
         self._own_parts.add(part)
 
     def _folder_of(self, part: _Part) -> Folder:
-        return Folder(self.spark, f"{self.folder}/deliveries-{part.first}-{part.last}")
+        return Folder(self.spark, f"{self.folder}/deliveries-{'-'.join(map(str, part))}")

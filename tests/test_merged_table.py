@@ -23,7 +23,7 @@ def data_files(table):
 
 
 def folders(table):
-    return sorted(path.name.removeprefix("deliveries-") for path in Path(table.folder).iterdir())
+    return sorted("-".join(path.name.split("-")[1:3]) for path in Path(table.folder).iterdir())
 
 
 @pytest.fixture
@@ -98,7 +98,7 @@ def test_a_merge_or_compaction_that_is_cut_off_is_safe_to_repeat(
     mark = Folder.mark
 
     def power_cut(folder, name):
-        if folder.path.endswith(cut_off):
+        if Path(folder.path).name.startswith(cut_off):
             raise OSError
         mark(folder, name)
 

@@ -44,7 +44,8 @@ def stage(frame: DataFrame, purpose: str) -> DataFrame:
 def stage_bucketed(frame: DataFrame, purpose: str, key: str) -> DataFrame:
     """Like ``stage``, in buckets, so that grouping or joining by ``key`` shuffles nothing."""
     spark, table = frame.sparkSession, f"feedaudit_{uuid.uuid4().hex}"
-    frame.write.bucketBy(shuffle_tasks(frame), key).saveAsTable(
+    most_buckets = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    frame.write.bucketBy(min(shuffle_tasks(frame), most_buckets), key).saveAsTable(
         table, format="parquet", path=scratch_folder(spark, purpose), compression="zstd"
     )
     staged = spark.table(table)

@@ -52,7 +52,7 @@ class RunSelection:
         self._runs = F.broadcast(wanted) if self._fits else wanted
 
     def narrow(self, rows: DataFrame) -> DataFrame:
-        """Of rows or sums with a run, all of the selected runs and few others, without a shuffle."""
+        """The rows or sums of all selected runs, and of few others, without a shuffle."""
         if self._fits:
             return self._bounded(rows).join(self._runs, RUN, "left_semi")
         if self._spans is None:

@@ -42,7 +42,8 @@ class PublishedTable:
         home = catalog.getDatabase(database or catalog.currentDatabase()).locationUri
         version = Folder(self.spark, f"{home}/{table.strip('`')}.versions/{uuid.uuid4().hex}")
         if catalog.tableExists(self.name):
-            frame.to(self.read().schema.toNullable()).write.parquet(version.path)
+            schema = self.read().schema
+            frame.select(*schema.names).to(schema).write.parquet(version.path)
             self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {{path}}", path=version.path)
         else:
             frame.write.parquet(version.path)

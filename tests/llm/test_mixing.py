@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from feedaudit.llm.mixing import Mixture, cycled_weights, mix, plan_mix, source_targets
 from feedaudit.llm.rounding import round_pivotally, trade
 from tests.llm.support import by_id, documents, table
-from tests.support import rows_of
 
 MIXTURE = Mixture(scale=1.5, max_copies=2)
 WEIGHTS = "source string, weight double"
@@ -100,7 +99,8 @@ def test_each_source_misses_its_target_by_less_than_a_document(spark):
         assert abs(sum(row.taken for row in own) - own[0].target) < 40
         assert all(abs(row.copies - row.target / row.source_size) < 1 for row in own)
     assert all(row.taken == row.size * row.copies <= 2 * row.size for row in plan)
-    assert sorted(plan) == sorted(plan_mix(documents(spark, rows[::-1]), weights, MIXTURE).collect())
+    rerun = plan_mix(documents(spark, rows[::-1]), weights, MIXTURE)
+    assert sorted(rerun.collect()) == sorted(plan)
 
 
 def test_the_mix_repeats_whole_rows_as_planned(spark):

@@ -31,7 +31,8 @@ def test_merged_sketches_equal_one_sketch_and_keep_their_error_bound(spark):
 
 
 def test_counts_worked_by_hand(spark):
-    texts = [None, "é# a\u00a0b <|>\n\n \né# a\u00a0b <|>\n \nx x", "a b c d e f a b c d e", "z " * 6]
+    line = "é# a\N{NO-BREAK SPACE}b <|>"
+    texts = [None, f"{line}\n\n \n{line}\n \nx x", "a b c d e f a b c d e", "z " * 6]
 
     found = by_id(documents(spark, texts).withColumn("counts", text_counts("text")), "counts")
 

@@ -79,7 +79,8 @@ def test_each_stage_applies_its_decisions_to_what_the_last_one_kept(spark, sampl
         return after.join(wanted, "doc_id").count() / before.join(wanted, "doc_id").count()
 
     assert all(result.dtypes == docs.dtypes for result in (polite, sound, distinct, mixed))
-    assert kept_share(docs, polite, "toxic = 1") < 0.1 < 0.99 < kept_share(docs, polite, "toxic = 0")
+    assert kept_share(docs, polite, "toxic = 1") < 0.1
+    assert kept_share(docs, polite, "toxic = 0") > 0.99
     assert kept_share(polite, sound, "quality = 0") < 0.05
     assert kept_share(polite, sound, "quality = 1") > 0.95
     assert distinct.select("text").distinct().count() == distinct.count() < sound.count()

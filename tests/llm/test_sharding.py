@@ -64,7 +64,8 @@ def test_null_repeated_and_hot_keys_keep_every_row(spark):
     assigned = assign_shards(docs, 5, key="text", id_column="doc_id")
 
     assert assigned.columns == ["doc_id", "text", "lang", "source", "row", "id", "shard", "slot"]
-    assert assigned.count() == len(rows) and assigned.select("text", "shard").distinct().count() == 3
+    assert assigned.count() == len(rows)
+    assert assigned.select("text", "shard").distinct().count() == 3
     assert_gapless(assigned.collect())
 
 

@@ -5,7 +5,7 @@ they are exact for sequences of any length. All sequences of a batch advance tog
 first, so that a step is a few matrix operations on those that have not ended.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -22,10 +22,14 @@ class SequenceBatch:
         running = self.size - np.cumsum(np.bincount(lengths))[:-1]
         bounds = np.concatenate([[0], np.cumsum(running)])
         step = np.repeat(np.arange(len(running)), running)
-        self.steps = list(pairwise(bounds.tolist()))
+        self._bounds = bounds
         self.sequence = longest_first[np.arange(len(step)) - bounds[step]]
         self.symbols = symbols[(np.cumsum(lengths) - lengths)[self.sequence] + step].astype(np.intp)
 
+    def steps(self) -> Iterator[tuple[int, int]]:
+        """Where each step's symbols begin and end."""
+        return pairwise(map(int, self._bounds))
+
 
 @dataclass(frozen=True, eq=False)
 class HiddenMarkovModel:
@@ -68,7 +72,7 @@ class HiddenMarkovModel:
         posterior = np.empty((len(batch.symbols), states))
         scales = self._forward(batch, posterior)
         moves, backward = np.zeros((states, states)), np.ones((batch.size, states))
-        for (earlier, _), (first, last) in reversed(list(pairwise(batch.steps))):
+        for (earlier, _), (first, last) in reversed(list(pairwise(batch.steps()))):
             running = last - first
             ahead = self.emissions.take(batch.symbols[first:last], axis=0)
             ahead *= backward[:running]
@@ -85,7 +89,7 @@ class HiddenMarkovModel:
         """Each symbol's probability given those before it; ``filtered`` gets the states' shares."""
         scales, ones = np.empty(len(batch.symbols)), np.ones(len(self.start))
         predicted = np.tile(self.start, (batch.size, 1))
-        for first, last in batch.steps:
+        for first, last in batch.steps():
             joint = self.emissions.take(batch.symbols[first:last], axis=0)
             joint *= predicted[: last - first]
             joint /= np.matmul(joint, ones, out=scales[first:last])[:, None]

@@ -42,6 +42,11 @@ URL_RULES = (
     ("block", "net/fr/"),
 )
 
+# Stages follow each other in one application, whose executors keep the memory that each has used.
+# So they work in smaller portions than a query on its own, which changes no result.
+STAGE_BATCH_BYTES = 2 * 2**20
+STAGE_ENCODING = piece_encoding.Encoding(block_bytes=4 * 2**20)
+
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document with a model that learns from nine tenths of them."""
@@ -79,7 +84,7 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's ids, and of the text that they decode to."""
     docs = read_table(spark, data_dir, "documents")
-    return encoding_stage(spark, docs, data_dir).drop("packed_ids")
+    return _with_digests(piece_encoding.round_trip(docs, tokenizer())).drop("packed_ids")
 
 
 def toxicity_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,16 +147,19 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop toxic documents, by a chain trained on the folder's labelled documents."""
+    _use_small_batches(spark)
     return toxicity.drop_toxic(docs, _toxicity_chain(spark, data_dir), REJECTED_CATEGORIES)
 
 
 def quality_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that break a base rule or lie far from their language and source."""
+    _use_small_batches(spark)
     return quality.drop_low_quality(docs)
 
 
 def near_duplicate_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
+    _use_small_batches(spark)
     return simhash.drop_near_duplicates(docs, SIMHASH)
 
 
@@ -162,13 +170,8 @@ def mixing_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 def encoding_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Every row's ids, packed for training, with digests of them and of their decoded text."""
-    return piece_encoding.round_trip(docs, tokenizer()).select(
-        "doc_id",
-        (F.length("packed_ids") / 4).cast("bigint").alias("n_tokens"),
-        F.sha2("packed_ids", 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-        "packed_ids",
-    )
+    _use_small_batches(spark)
+    return _with_digests(piece_encoding.round_trip(docs, tokenizer(), STAGE_ENCODING))
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -185,3 +188,20 @@ def _toxicity_chain(spark: SparkSession, data_dir: str) -> toxicity.ClassifierCh
     """The labels know two kinds of unwanted text: junk, which only informs the chain, and toxic."""
     labels = read_table(spark, data_dir, "labels").withColumn("junk", F.col("quality") == 0)
     return toxicity.train_chain(read_table(spark, data_dir, "documents"), labels, ["junk", "toxic"])
+
+
+def _with_digests(encoded: DataFrame) -> DataFrame:
+    return encoded.select(
+        "doc_id",
+        (F.length("packed_ids") / 4).cast("bigint").alias("n_tokens"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        "packed_ids",
+    )
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """Limit the session's Arrow batches, unless its owner has chosen a limit."""
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, STAGE_BATCH_BYTES)

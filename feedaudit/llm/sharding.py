@@ -1,9 +1,10 @@
 """Sharding by jump consistent hashing, in DataFrame operations only."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedaudit.frames import lookup, shuffle_tasks
+from feedaudit.frames import shuffle_tasks
+from feedaudit.llm.numbering import numbered
 
 # The multiplier of the generator in Lamping and Veach, "A Fast, Minimal Memory, Consistent Hash
 # Algorithm" (2014).
@@ -73,15 +74,8 @@ def assign_shards(
         F.xxhash64(F.lit("slot"), row_id).alias("order"),
         row_id.alias("id"),
     ).withColumn("stretch", F.shiftright("order", 64 - stretch_bits))
-
-    up_to = F.sum("count").over(Window.partitionBy("shard").orderBy("stretch"))
-    offsets = rows.groupBy("shard", "stretch").count().withColumn("offset", up_to - F.col("count"))
-    place = F.row_number().over(Window.partitionBy("shard", "stretch").orderBy("order", "id"))
-    return (
-        rows.withColumn("place", place)
-        .join(lookup(offsets), ["shard", "stretch"])
-        .select("row.*", "shard", (F.col("offset") + F.col("place") - 1).alias("slot"))
-    )
+    slots = numbered(rows, ["shard"], "order", "id")
+    return slots.select("row.*", "shard", F.col("number").alias("slot"))
 
 
 def rows_to_move(frame: DataFrame, shards: int, grown_to: int, key: str = "doc_id") -> DataFrame:

@@ -3,10 +3,11 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedaudit.frames import lookup, materialize
+from feedaudit.llm.numbering import by_partition, numbered, ranked
 from feedaudit.llm.rounding import round_pivotally
 from feedaudit.llm.text import word_count
 
@@ -33,9 +34,10 @@ class Mixture:
 
 def cycled_weights(docs: DataFrame, pattern: Sequence[float], source: str = "source") -> DataFrame:
     """``source`` and ``weight``: the pattern, repeating over sources by code point, null last."""
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    weight = F.get(F.lit([float(value) for value in pattern]), place % len(pattern))
-    return docs.select(F.col(source).alias("source")).distinct().withColumn("weight", weight)
+    sources = docs.select(F.col(source).alias("source")).distinct()
+    place = (F.col("number") % len(pattern)).cast("int")
+    weight = F.get(F.lit([float(value) for value in pattern]), place).alias("weight")
+    return ranked(sources, F.asc_nulls_last("source")).select("source", weight)
 
 
 def source_targets(sizes: DataFrame, mixture: Mixture) -> DataFrame:
@@ -43,20 +45,22 @@ def source_targets(sizes: DataFrame, mixture: Mixture) -> DataFrame:
 
     Sources share the mix by weight. A target stops at ``max_copies`` times its source's size, and
     the excess is shared among the others until none is above. So each target is the lesser of its
-    cap and its weight times a common level. Sources fill up in the order of cap per weight;
-    supposing any number of them full gives a level that is at most the true one, and the right
-    number gives it exactly. Without a positive weight the target is 0.
+    cap and its weight times a common level. One aggregate per round raises the level, until no
+    further source fills up. Without a positive weight the target is 0. ``sizes`` is read once per
+    round.
     """
     weight = F.when(F.col("weight") > 0, F.col("weight"))
     cap = F.col("source_size") * float(mixture.max_copies)
-    everything = Window.partitionBy()
-    filling = Window.orderBy((cap / weight).asc_nulls_last(), "weight")
-    full = F.sum(cap).over(filling.rowsBetween(Window.unboundedPreceding, 0)) - cap
-    weight_of_full = F.sum(weight).over(filling.rowsBetween(Window.unboundedPreceding, 0)) - weight
-    words_left = mixture.scale * F.sum("source_size").over(everything) - full
-    level = F.try_divide(words_left, F.sum(weight).over(everything) - weight_of_full)
-    share = F.coalesce(weight * F.max("level").over(everything), F.lit(0.0))
-    return sizes.withColumn("level", level).withColumn("target", F.least(cap, share)).drop("level")
+
+    def reshared(level: float) -> float:
+        full = cap <= weight * level
+        words_left = mixture.scale * F.sum("source_size") - F.sum(F.when(full, cap).otherwise(0))
+        return sizes.agg(F.try_divide(words_left, F.sum(F.when(~full, weight)))).first()[0] or 0.0
+
+    level = 0.0
+    while (raised := reshared(level)) > level:
+        level = raised
+    return sizes.withColumn("target", F.least(cap, F.coalesce(weight * level, F.lit(0.0))))
 
 
 def plan_mix(docs: DataFrame, weights: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
@@ -67,8 +71,9 @@ def plan_mix(docs: DataFrame, weights: DataFrame, mixture: Mixture = Mixture())
     times. It gets the whole part of that, and pivotal rounding decides on one more copy, so a
     source misses its target by less than one document.
 
-    A null text has size 0, and a source without words gets no copies. Rows of one source with the
-    same id, or with none, all count and are rounded as one. Other columns are ignored.
+    A null text has size 0, and a source without words gets no copies. Every row is rounded on its
+    own, also if its id is null or repeated. Among rows equal in source, id and text, the number
+    that get one more copy is fixed, but not which of them. Other columns are ignored.
     """
     sized = materialize(_sized(docs, mixture))
     targets = _targets(sized, weights, mixture)
@@ -92,10 +97,8 @@ def mix(docs: DataFrame, weights: DataFrame, mixture: Mixture = Mixture()) -> Da
 
 def _keys(mixture: Mixture) -> list[Column]:
     """A struct as ``group`` lets the null source join like any other."""
-    return [
-        F.struct(F.col(mixture.source).alias("source")).alias("group"),
-        F.xxhash64(F.lit(mixture.seed), mixture.source, mixture.id_column).alias("unit"),
-    ]
+    unit = F.xxhash64(F.lit(mixture.seed), mixture.source, mixture.id_column, mixture.text)
+    return [F.struct(F.col(mixture.source).alias("source")).alias("group"), unit.alias("unit")]
 
 
 def _sized(docs: DataFrame, mixture: Mixture) -> DataFrame:
@@ -107,21 +110,30 @@ def _targets(sized: DataFrame, weights: DataFrame, mixture: Mixture) -> DataFram
     sizes = sized.groupBy("group").agg(F.sum("size").alias("source_size"))
     given = weights.groupBy(F.struct("source").alias("group")).agg(F.max("weight").alias("weight"))
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
-    targets = source_targets(sizes.join(given, "group", "left"), mixture)
+    targets = source_targets(materialize(sizes.join(given, "group", "left")), mixture)
     return lookup(targets.select("group", "source_size", "target", rate.alias("rate")))
 
 
 def _with_copies(
     rows: DataFrame, sized: DataFrame, targets: DataFrame, mixture: Mixture
 ) -> DataFrame:
+    repeated = lookup(sized.groupBy("unit").count().where("count > 1").select("unit"))
+    if not repeated.isEmpty():
+        rows, sized = _told_apart(rows, repeated), _told_apart(sized, repeated)
     units = (
         sized.join(targets, "group")
         .withColumn("fraction", F.col("rate") % 1)
         .where("fraction > 0")
-        .groupBy("group", "unit", "fraction")
-        .agg(F.sum("size").alias("weight"))
+        .select("group", "unit", "fraction", F.col("size").alias("weight"))
     )
     extra = round_pivotally(materialize(units), mixture.seed).withColumn("extra", F.lit(1))
     copies = (F.floor("rate") + F.coalesce("extra", F.lit(0))).cast("int")
     joined = rows.join(targets, "group").join(lookup(extra), ["group", "unit"], "left")
     return joined.withColumn("copies", copies)
+
+
+def _told_apart(rows: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Give each row of the ``repeated`` units a ``unit`` of its own, from its number among them."""
+    repeats = numbered(by_partition(rows.join(repeated, "unit", "left_semi")), ["unit"], "unit")
+    own_units = repeats.withColumn("unit", F.xxhash64("unit", "number")).drop("number")
+    return rows.join(repeated, "unit", "left_anti").unionByName(own_units)

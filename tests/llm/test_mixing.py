@@ -103,6 +103,22 @@ def test_each_source_misses_its_target_by_less_than_a_document(spark):
     assert sorted(rerun.collect()) == sorted(plan)
 
 
+@pytest.mark.parametrize(
+    "rows",
+    [[(None, f"text number {n}") for n in range(300)], [(7, "always the same")] * 300],
+    ids=["null ids", "one repeated row"],
+)
+def test_rows_that_share_an_id_are_rounded_one_by_one(spark, rows):
+    docs, weights = documents(spark, rows), table(spark, [("web", 1.0)], WEIGHTS)
+
+    plan = plan_mix(docs, weights, MIXTURE).collect()
+    mixed = Counter(mix(docs, weights, MIXTURE).collect())
+
+    assert Counter(row.copies for row in plan) == {1: 150, 2: 150}
+    assert mixed.total() == 450
+    assert Counter(mix(docs.repartition(5), weights, MIXTURE).collect()) == mixed
+
+
 def test_the_mix_repeats_whole_rows_as_planned(spark):
     rows = [
         *((n, "one two three", "en", "a") for n in range(20)),

@@ -11,15 +11,15 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedaudit.frames import lookup, materialize, spread, stage
+from feedaudit.frames import lookup, materialize
 from feedaudit.llm.cell_tree import CellTree
 from feedaudit.llm.components import connected_components
-from feedaudit.llm.cover_tree import CoverTree, Pairs, distance, pack, threshold_pairs, unpack
+from feedaudit.llm.cover_tree import distance
 from feedaudit.llm.forest import SpanningForest
+from feedaudit.llm.meetings import Meeting, arrange, plant_subtrees
 from feedaudit.llm.text import per_value
 
 CELL_SIZE = 4096
@@ -65,7 +65,7 @@ def near_duplicate_vectors(
     rows = _unit_rows(embeddings, id_column, vector)
     points = _distinct_points(rows)
     found = materialize(
-        _cell_pairs(points, threshold, cell_size).mapInArrow(
+        _meetings(points, threshold, cell_size).mapInArrow(
             partial(_count_links, threshold), "point bigint, links bigint, root bigint"
         )
     )
@@ -101,7 +101,7 @@ def similar_pairs(
     Equal vectors appear as one, under their smallest id.
     """
     points = _distinct_points(_unit_rows(embeddings, id_column, vector))
-    pairs = _cell_pairs(points, threshold, cell_size).mapInArrow(
+    pairs = _meetings(points, threshold, cell_size).mapInArrow(
         partial(_list_links, threshold), "left bigint, right bigint"
     )
     ids = points.select("point", "id")
@@ -125,50 +125,19 @@ def _distinct_points(rows: DataFrame) -> DataFrame:
     )
 
 
-def _cell_pairs(points: DataFrame, threshold: float, cell_size: int) -> DataFrame:
-    """The packed subtrees of each two cells that may hold a link; one, if a cell meets itself."""
+def _meetings(points: DataFrame, threshold: float, cell_size: int) -> DataFrame:
+    """The subtrees of the cells, arranged so that each two that may hold a link share a task."""
     if not -1 <= threshold <= 1 or cell_size < 1:
         raise ValueError("The threshold must be a cosine and cell_size must be positive")
-
-    def plant(cell: pa.Table) -> pa.Table:
-        vectors = pc.list_flatten(cell["vector"]).to_numpy().reshape(len(cell), -1)
-        tree = pack(cell["point"].to_numpy(), cell["copies"].to_numpy(), *CoverTree.build(vectors))
-        return pa.table({"node": cell["node"].slice(0, 1), "tree": [tree]})
-
     upper = CellTree.build(points.select("point", "copies", "vector"), cell_size)
-    cells = spread(upper.points, ["node"]).groupBy("node")
-    trees = stage(cells.applyInArrow(plant, "node array<int>, tree binary"), "cover-trees")
-    pairs = upper.near_cells(float(distance(threshold)))
-    return (
-        spread(pairs.join(trees.toDF("left", "first"), "left"), ["right"])
-        .join(trees.toDF("right", "second"), "right")
-        .select("first", F.when(F.col("left") != F.col("right"), F.col("second")).alias("second"))
-    )
-
-
-def _meetings(
-    threshold: float, batches: Iterator[pa.RecordBatch]
-) -> Iterator[tuple[np.ndarray, np.ndarray, Iterator[Pairs]]]:
-    """Per pair of cells: their points, those points' copies, and the links between positions."""
-    for batch in batches:
-        for row in zip(batch["first"], batch["second"]):
-            cells = [unpack(packed.as_py()) for packed in row if packed.is_valid]
-            points, copies = (np.concatenate([cell[part] for cell in cells]) for part in (0, 1))
-            left, right = CoverTree(*cells[0][2:]), CoverTree(*cells[-1][2:])
-            shift = len(points) - len(right.vectors)
-            yield points, copies, _once_each(threshold_pairs(left, right, threshold), shift)
-
-
-def _once_each(pairs: Iterator[Pairs], shift: int) -> Iterator[Pairs]:
-    for left, right in pairs:
-        ascending = left < right + shift
-        yield left[ascending], right[ascending] + shift
+    return arrange(upper.near_cells(float(distance(threshold))), plant_subtrees(upper.points))
 
 
 def _count_links(threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for points, copies, pairs in _meetings(threshold, batches):
+    for meeting in Meeting.each_in(batches):
+        points, copies = meeting.points, meeting.copies
         links, forest = np.zeros(len(points), np.int64), SpanningForest(len(points))
-        for left, right in pairs:
+        for left, right in meeting.links(threshold):
             np.add.at(links, left, copies[right])
             np.add.at(links, right, copies[left])
             forest.link(left, right)
@@ -177,6 +146,6 @@ def _count_links(threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterato
 
 
 def _list_links(threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for points, _, pairs in _meetings(threshold, batches):
-        for left, right in pairs:
-            yield pa.record_batch({"left": points[left], "right": points[right]})
+    for meeting in Meeting.each_in(batches):
+        for left, right in meeting.links(threshold):
+            yield pa.record_batch({"left": meeting.points[left], "right": meeting.points[right]})

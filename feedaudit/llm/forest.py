@@ -11,10 +11,8 @@ class SpanningForest:
 
     def link(self, left: np.ndarray, right: np.ndarray) -> None:
         """Connect each ``left[i]`` with ``right[i]``; a point's root is the lowest it reaches."""
-        while len(left):
-            left, right = self.roots[left], self.roots[right]
-            apart = left != right
-            left, right = left[apart], right[apart]
+        while (apart := self.roots[left] != self.roots[right]).any():
+            left, right = self.roots[left[apart]], self.roots[right[apart]]
             np.minimum.at(self.roots, np.maximum(left, right), np.minimum(left, right))
             while not np.array_equal(above := self.roots[self.roots], self.roots):
                 self.roots = above

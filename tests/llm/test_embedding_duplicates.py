@@ -1,11 +1,13 @@
 """Cover trees and their dual traversal, held against comparing all pairs."""
 
 import math
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from feedaudit.llm import meetings
 from feedaudit.llm.cell_tree import CellTree
 from feedaudit.llm.cover_tree import CoverTree, distance, halved, threshold_pairs
 from feedaudit.llm.embedding_duplicates import near_duplicate_vectors, similar_pairs
@@ -66,8 +68,23 @@ def test_cells_are_bounded_and_far_ones_never_meet(spark):
     assert tree.near_cells(0.05).count() < len(sizes) ** 2 / 3
 
 
+def test_a_subtree_travels_once_per_bundle_and_meets_every_partner(spark, monkeypatch):
+    monkeypatch.setattr(meetings, "BUNDLE_BYTES", 300)
+    trees = table(spark, [([n], bytes(100)) for n in range(60)], "node array<int>, tree binary")
+    pairs = [([a], [b]) for a in range(60) for b in range(a, 60)]
+
+    arranged = meetings.arrange(table(spark, pairs, "left array<int>, right array<int>"), trees)
+
+    seats = arranged.collect()
+    assert sorted((partner, seat.node) for seat in seats for partner in seat.partners) == pairs
+    assert set(Counter(seat.node[0] for seat in seats).values()) == {20}
+    assert set(Counter(tuple(seat.meeting) for seat in seats).values()) == {3, 6}
+
+
 @pytest.mark.parametrize("cell_size", [60, 4096])
-def test_links_and_groups_agree_with_comparing_all_pairs(spark, cell_size):
+def test_links_and_groups_agree_with_comparing_all_pairs(spark, configure, cell_size):
+    # Meetings then straddle batches.
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
     units = clustered(3, 240, 8)
     units = np.vstack([units, np.repeat(units[:2], 60, axis=0)])
     embeddings = table(spark, list(enumerate((3 * units).tolist())), EMBEDDINGS)

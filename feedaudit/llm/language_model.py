@@ -8,17 +8,18 @@ The first factor is a matrix of fixed size. The second needs the whole vocabular
 the corpus and so stays a table: tasks know its common tokens, and the rest are joined.
 """
 
+import json
 import math
 import warnings
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, astuple, dataclass
 from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedaudit.frames import stage
@@ -30,6 +31,10 @@ _SYMBOL_TYPE = np.dtype("<u2")
 # How many symbols times states a task works on at once; 8 bytes each.
 _CELLS_AT_ONCE = 2**23
 _TEXT_BYTES_AT_ONCE = 2**23
+_STORED_PARAMETERS = (
+    "settings string, start array<double>, transitions array<array<double>>, "
+    "emissions array<array<double>>, history array<double>, converged boolean"
+)
 
 
 @dataclass(frozen=True)
@@ -74,6 +79,24 @@ class LanguageModel:
     history: tuple[float, ...]
     converged: bool
 
+    def save(self, path: str) -> None:
+        """Write the vocabulary and the parameters as two new Parquet tables under ``path``."""
+        matrices = (matrix.tolist() for matrix in astuple(self.hmm))
+        history = list(map(float, self.history))
+        row = (json.dumps(asdict(self.settings)), *matrices, history, self.converged)
+        self.vocabulary.write.parquet(f"{path}/vocabulary")
+        parameters = self.vocabulary.sparkSession.createDataFrame([row], _STORED_PARAMETERS)
+        parameters.repartition(1).write.parquet(f"{path}/parameters")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LanguageModel":
+        """The model that ``save`` wrote there. Its vocabulary stays a table in that folder."""
+        written, *matrices, history, converged = spark.read.parquet(f"{path}/parameters").first()
+        settings = ModelSettings(**json.loads(written))
+        vocabulary = spark.read.parquet(f"{path}/vocabulary")
+        summary, hmm = _summary(vocabulary, settings), HiddenMarkovModel(*map(np.array, matrices))
+        return cls(settings, vocabulary, *summary, hmm, tuple(history), converged)
+
 
 def train(
     docs: DataFrame, settings: ModelSettings = ModelSettings(), text: str = "text"
@@ -83,11 +106,7 @@ def train(
     Without any row, the result is an untrained model that finds all endings equally likely.
     """
     vocabulary = count_vocabulary(docs, text)
-    tokens, distinct = vocabulary.agg(F.sum("count"), F.count("*")).fillna(0).first()
-    alphabet = Alphabet.of(
-        vocabulary, settings.common_tokens, settings.own_symbols, settings.ending_symbols
-    )
-    masses = alphabet.masses(vocabulary, settings.smoothing)
+    tokens, distinct, alphabet, masses = _summary(vocabulary, settings)
     stretches = docs.select(utf8(text).alias("text")).mapInArrow(
         partial(_spell_stretches, alphabet, settings), "symbols binary"
     )
@@ -146,6 +165,17 @@ def score(
     )
 
 
+def _summary(
+    vocabulary: DataFrame, settings: ModelSettings
+) -> tuple[int, int, Alphabet, np.ndarray]:
+    """A vocabulary's numbers of tokens and of distinct ones, its alphabet and its symbols' mass."""
+    tokens, distinct = vocabulary.agg(F.sum("count"), F.count("*")).fillna(0).first()
+    alphabet = Alphabet.of(
+        vocabulary, settings.common_tokens, settings.own_symbols, settings.ending_symbols
+    )
+    return tokens, distinct, alphabet, alphabet.masses(vocabulary, settings.smoothing)
+
+
 def _baum_welch(
     stretches: DataFrame, masses: np.ndarray, tokens: int, settings: ModelSettings
 ) -> tuple[HiddenMarkovModel, tuple[float, ...], bool]:

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedaudit.frames import lookup, stage
@@ -95,6 +95,18 @@ class ClassifierChain:
         fields = ", ".join(f"`{category}`: double" for category in self.categories)
         return per_value(lambda: predict, f"struct<{fields}>", utf8(text))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the chain as Parquet to a new folder."""
+        schema = "categories array<string>, terms array<string>, weights array<array<double>>"
+        row = (self.categories, self.terms, self.weights.tolist())
+        spark.createDataFrame([row], schema).repartition(1).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ClassifierChain":
+        """The chain that ``save`` wrote there."""
+        stored = spark.read.parquet(path).first()
+        return cls(tuple(stored.categories), tuple(stored.terms), np.array(stored.weights))
+
 
 def train_chain(
     docs: DataFrame,

@@ -8,10 +8,11 @@ from itertools import pairwise, product
 
 import numpy as np
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from feedaudit.llm.hmm import HiddenMarkovModel, SequenceBatch
-from feedaudit.llm.language_model import ModelSettings, score, train
+from feedaudit.llm.language_model import LanguageModel, ModelSettings, score, train
 from feedaudit.llm.vocabulary import tokens_of
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose
 
@@ -125,6 +126,18 @@ def test_partitioning_and_the_share_of_joined_tokens_change_no_score(spark, trai
     assert len(ours) == 4 and ours == pytest.approx(theirs, rel=1e-9)
 
 
+def test_a_saved_model_scores_alike_and_is_never_overwritten(spark, trained, tmp_path):
+    docs, path = documents(spark, [*ODD_TEXTS, sentence(0, 700), prose(5)]), str(tmp_path / "model")
+
+    trained.save(path)
+    loaded = LanguageModel.load(spark, path)
+
+    assert (loaded.settings, loaded.history) == (trained.settings, trained.history)
+    assert sorted(score(docs, loaded).collect()) == sorted(score(docs, trained).collect())
+    with pytest.raises(AnalysisException, match="already exists"):
+        loaded.save(path)
+
+
 def test_a_fit_that_is_cut_off_says_so(spark):
     with pytest.warns(UserWarning, match="cut off"):
         model = train(documents(spark, CORPUS), replace(SMALL, max_passes=1, stretch_tokens=7))

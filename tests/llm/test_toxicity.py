@@ -53,6 +53,15 @@ def test_the_fit_ends_at_the_optimum():
     assert 2 <= used.sum() < 12 and abs(gradient[~used]).max() <= 3
 
 
+def test_a_saved_chain_comes_back_unchanged(spark, chain, tmp_path):
+    chain.save(spark, str(tmp_path / "chain"))
+
+    loaded = ClassifierChain.load(spark, str(tmp_path / "chain"))
+
+    assert (loaded.categories, loaded.terms) == (chain.categories, chain.terms)
+    assert np.array_equal(loaded.weights, chain.weights)
+
+
 def test_every_category_is_right_on_held_out_texts(spark, chain):
     examples = list(map(example, range(1000, 1200)))
 

@@ -71,7 +71,12 @@ class Audit:
     @cached_property
     def all_rows(self) -> DataFrame:
         """The rows of all runs, tagged with their feed; ``daily`` is as delivered."""
-        return RunSelection(self.all_runs).rows(self._detail_per_report)
+        return self._history.rows(self._detail_per_report)
+
+    @cached_property
+    def all_rows_by_day(self) -> DataFrame:
+        """Those of ``all_rows`` that have a ``daily``, laid out for work within each feed day."""
+        return self._history.rows_by_day(self._detail_per_report)
 
     @cached_property
     def run_days(self) -> DataFrame:
@@ -119,6 +124,10 @@ class Audit:
     def _selection(self) -> RunSelection:
         return RunSelection(self.runs)
 
+    @cached_property
+    def _history(self) -> RunSelection:
+        return RunSelection(self.all_runs)
+
     @cached_property
     def _detail_per_report(self) -> list[DataFrame]:
         """Each report's rows, without optional columns that another report's table lacks."""

@@ -1,7 +1,7 @@
 """DataFrame helpers that keep joins and writes safe on large and skewed data."""
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -83,7 +83,58 @@ def lookup(frame: DataFrame) -> DataFrame:
     return computed if small is None else small
 
 
-def spread(frame: DataFrame, keys: list[str]) -> DataFrame:
+class SparseLookup:
+    """A side that only a small share of the detail rows match, however large it is itself.
+
+    It is broadcast if it fits. If not, a Bloom filter of its keys is, which never outgrows the
+    broadcast limit, and only the rows that pass the filter are shuffled for the exact join.
+    """
+
+    def __init__(self, side: DataFrame, keys: Sequence[str]) -> None:
+        computed = materialize(side.withColumn("_found", F.lit(True)))
+        small = try_broadcast(computed)
+        self._keys = list(keys)
+        self._side = computed.hint("shuffle_hash") if small is None else small
+        limit = _setting(side, BROADCAST_BYTES_SETTING, DEFAULT_BROADCAST_BYTES)
+        self._words = limit // (_HASH_ENTRY_BYTES + 16)
+        self._filter = None
+        if small is None and self._words > 0:
+            word, bits = self._signature(computed)
+            words = computed.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+            self._filter = F.broadcast(materialize(words))
+
+    def attach(self, rows: DataFrame) -> DataFrame:
+        """The rows with the side's other columns, which are null where it has no such key."""
+        return self._left_join(rows).drop("_found")
+
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key the side has. It must have each key once."""
+        return self._left_join(rows).where("_found").select(*rows.columns)
+
+    def others(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key the side does not have."""
+        return self._left_join(rows).where("_found IS NULL").select(*rows.columns)
+
+    def _left_join(self, rows: DataFrame) -> DataFrame:
+        if self._filter is None:
+            return rows.join(self._side, self._keys, "left")
+        word, bits = self._signature(rows)
+        tested = rows.join(self._filter, word == F.col("_word"), "left")
+        passes = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+        joined = tested.where(passes).select(*rows.columns).join(self._side, self._keys, "left")
+        return union_all([joined, tested.where(~passes).select(*rows.columns)], allow_missing=True)
+
+    def _signature(self, rows: DataFrame) -> tuple[Column, Column]:
+        """A key's word of the filter and five bits in it. Only equal types hash alike."""
+        types, wanted = dict(rows.dtypes), dict(self._side.dtypes)
+        keys = (k if types[k] == wanted[k] else F.col(k).try_cast(wanted[k]) for k in self._keys)
+        code, one = F.xxhash64(*keys), F.lit(1).cast("bigint")
+        places = (F.shiftright(code, by).bitwiseAND(63).cast("int") for by in range(34, 64, 6))
+        bits = (F.call_function("shiftleft", one, place) for place in places)
+        return F.pmod(code, F.lit(self._words)), reduce(lambda a, b: a.bitwiseOR(b), bits)
+
+
+def spread(frame: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
     """Shuffle by ``keys`` over all tasks, for rows that are few now but costly in the next step.
 
     Adaptive execution goes by bytes, and would give such rows to one or two tasks.

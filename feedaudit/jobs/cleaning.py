@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedaudit.audit import Audit
-from feedaudit.columns import FEED, MEASURES
+from feedaudit.columns import FEED, FEED_DAY, MEASURES
 from feedaudit.frames import materialize, union_all
 from feedaudit.operators.diagnosis import deliveries_of
 from feedaudit.operators.regeneration import current_items, purge, regenerate
@@ -80,7 +80,7 @@ def regenerate_flagged(audit: Audit, folder: str) -> DataFrame:
 
 def current_items_table(spark: SparkSession, folder: str) -> MergedTable:
     """A table that keeps the latest delivery of each feed, day, store and product."""
-    return MergedTable(spark, folder, CURRENT_ITEMS_SCHEMA, current_items)
+    return MergedTable(spark, folder, CURRENT_ITEMS_SCHEMA, current_items, within=FEED_DAY)
 
 
 def _rows_per_client(report: ReportSpec, whole: DataFrame, part: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedaudit.columns import FEED, FEED_DAY, MEASURES, RUN, SOURCE_RUN_ID
-from feedaudit.frames import fits_broadcast, lookup, materialize, try_broadcast, union_all
+from feedaudit.frames import fits_broadcast, lookup, materialize, spread, try_broadcast, union_all
 from feedaudit.functions.days import day_text, with_day, written_day
 from feedaudit.functions.measures import finite
 from feedaudit.functions.names import canonical
@@ -66,6 +66,30 @@ class RunSelection:
             return union_all(self._bounded(detail).join(self._runs, RUN) for detail in details)
         return self.narrow(union_all(details)).join(self._runs, RUN)
 
+    def rows_by_day(self, details: Iterable[DataFrame]) -> DataFrame:
+        """The :meth:`rows` that have a ``daily``, with each feed day's rows in one task.
+
+        They are shuffled once, however many runs there are, and grouping them within a feed and
+        ``written_day`` needs no further shuffle. A day's rows are alike and so compress well.
+        """
+        client_day = [F.col("report_type"), F.col("client"), F.trim("daily")]
+        if self._fits:
+            return spread(self.rows(details).dropna(subset=["daily"]), client_day)
+        rows = self.narrow(union_all(details))
+        delivered = rows.select(*RUN, written_day()).distinct().join(self._runs, RUN)
+        names = ["of_report", "of_client", "of_day"]
+        run = F.struct(F.col("run_id").alias("of_run"), "provider").alias("run")
+        runs = delivered.select(*(key.alias(name) for key, name in zip(client_day, names)), run)
+        day_runs = spread(runs, names).groupBy(*names).agg(F.collect_list("run").alias("runs"))
+        same_day = [key == F.col(name) for key, name in zip(client_day, names)]
+        return (
+            spread(rows, client_day)
+            .join(day_runs.hint("shuffle_hash"), same_day)
+            .select(*rows.columns, F.inline("runs"))
+            .where(F.col("run_id") == F.col("of_run"))
+            .drop("of_run")
+        )
+
     def run_days(self, details: Iterable[DataFrame]) -> DataFrame:
         """The totals per run and day of the rows that :meth:`narrow` lets through."""
         return union_all(run_day_totals(self.narrow(detail)) for detail in details)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from feedaudit.columns import FEED_DAY
 from feedaudit.frames import materialize
-from feedaudit.functions.days import dated
+from feedaudit.functions.days import dated, written_day
 from feedaudit.functions.measures import totals_of_rows
 from feedaudit.jobs import cleaning
 from feedaudit.operators import regeneration, worklists
@@ -88,9 +88,11 @@ def latest_delivery_merge(
     spark: SparkSession, data_dir: str, window: AuditWindow = DEFAULT_WINDOW
 ) -> DataFrame:
     """Upsert the rows loaded before the window, then all others, into a table of current items."""
-    rows = identified_items(dated(open_audit(spark, data_dir, window).all_rows))
+    rows = identified_items(open_audit(spark, data_dir, window).all_rows_by_day)
+    rows = rows.withColumn("daily", written_day())
     is_history = F.col("loaded_at").cast("date") < window.first_day
     table = cleaning.current_items_table(spark, scratch_folder(spark, "current-items"))
-    table.merge(rows.where(is_history), delivery=0)
-    table.merge(rows.where(~is_history), delivery=1)
+    for delivery, loaded in enumerate([is_history, ~is_history]):
+        # Until its text is parsed, Spark knows that each day lies in one task already.
+        table.merge(dated(regeneration.current_items(rows.where(loaded))), delivery, reduced=True)
     return table.read()

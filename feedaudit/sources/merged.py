@@ -6,7 +6,9 @@ from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from feedaudit.frames import SparseLookup, spread, union_all
 from feedaudit.sources.schemas import Schema, conform, ddl
 from feedaudit.sources.storage import Folder, no_rows
 
@@ -37,6 +39,8 @@ class MergedTable:
 
     Attributes:
         combine: reduces rows to the rows to keep. Reducing in steps must equal reducing at once.
+        within: columns in which all rows that combine are equal. Given these, readers shuffle only
+            the groups that several folders hold, and take the others as they are stored.
     """
 
     spark: SparkSession
@@ -44,6 +48,7 @@ class MergedTable:
     schema: Schema
     combine: Callable[[DataFrame], DataFrame] = lambda rows: rows
     compact_at: int = 8
+    within: Sequence[str] = ()
     _own_parts: set[_Part] = field(default_factory=set, init=False, repr=False)
 
     def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
@@ -54,11 +59,15 @@ class MergedTable:
         """The lowest number that a new delivery can have."""
         return max((part.last + 1 for part in self._parts()), default=0)
 
-    def merge(self, rows: DataFrame, delivery: int) -> None:
-        """Merge ``rows``. Deliveries are numbered upwards, and one offered again is ignored."""
+    def merge(self, rows: DataFrame, delivery: int, reduced: bool = False) -> None:
+        """Merge ``rows``. Deliveries are numbered upwards, and one offered again is ignored.
+
+        ``reduced`` says that ``combine`` would leave these rows as they are.
+        """
         if delivery < self.next_delivery():
             return
-        self._write(self.combine(conform(rows, self.schema)), delivery, delivery)
+        rows = conform(rows, self.schema)
+        self._write(rows if reduced else self.combine(rows), delivery, delivery)
         while len(newest := self._parts()[-self.compact_at :]) == self.compact_at:
             first, last = newest[0].first, newest[-1].last
             if 2 * (newest[0].last - first + 1) > last - first + 1:
@@ -82,9 +91,22 @@ class MergedTable:
     def _combined(self, parts: Sequence[_Part], narrow: Callable = lambda rows: rows) -> DataFrame:
         if not parts:
             return no_rows(self.spark, self.schema)
+        rows = narrow(self._stored(parts))
+        if len(parts) == 1:
+            return conform(rows, self.schema)
+        if not self.within:
+            return conform(self.combine(rows), self.schema)
+        group = F.struct(*self.within).alias("_group")
+        held = union_all(self._stored([p]).withColumn("_part", F.lit(p.first)) for p in parts)
+        several = (F.min("_part") < F.max("_part")).alias("_several")
+        repeated = held.groupBy(*self.within).agg(several).where("_several").select(group)
+        shared, rows = SparseLookup(repeated, ["_group"]), rows.select("*", group)
+        combined = self.combine(spread(shared.matching(rows).drop("_group"), self.within))
+        return union_all(conform(side, self.schema) for side in (combined, shared.others(rows)))
+
+    def _stored(self, parts: Sequence[_Part]) -> DataFrame:
         paths = (self._folder_of(part).path for part in parts)
-        rows = narrow(self.spark.read.schema(ddl(self.schema)).parquet(*paths))
-        return conform(self.combine(rows) if len(parts) > 1 else rows, self.schema)
+        return self.spark.read.schema(ddl(self.schema)).parquet(*paths)
 
     def _write(self, rows: DataFrame, first: int, last: int) -> None:
         part = _Part(first, last, uuid.uuid4().hex)

@@ -40,7 +40,8 @@ class RunSelection:
 
     The lowest and highest run id are pushed into the scan, which lets it skip the files of older
     runs. The runs are then broadcast if they fit. If they do not, each client's own span of ids
-    is, which rules out most of its history because run ids grow over time.
+    is, which rules out most of its history because run ids grow over time. The remaining rows
+    stream past a hash table of their task's runs; a merge join would have to hold and sort them.
 
     Rows are neither filtered by day nor de-duplicated: doubling is what the audit looks for.
     """
@@ -49,7 +50,7 @@ class RunSelection:
         wanted = materialize(runs.select(*RUN, "provider"))
         measures = wanted.agg(fits_broadcast(wanted), F.min("run_id"), F.max("run_id"))
         self._fits, self._low, self._high = measures.first()
-        self._runs = F.broadcast(wanted) if self._fits else wanted
+        self._runs = F.broadcast(wanted) if self._fits else wanted.hint("shuffle_hash")
 
     def narrow(self, rows: DataFrame) -> DataFrame:
         """The rows or sums of all selected runs, and of few others, without a shuffle."""

@@ -97,3 +97,7 @@ def test_merging_deliveries_shuffles_again_only_the_days_they_share(spark, tmp_p
 
 def test_merged_deliveries_are_right_without_a_broadcast(spark, awkward_dir):
     assert_agrees_with_sql(PLANS["latest_delivery_merge"], spark, awkward_dir)
+
+
+def test_row_quartiles_sort_no_rows(spark, awkward_dir):
+    assert not steps("Sort", "run_id", PLANS["approx_row_quartiles"](spark, awkward_dir))

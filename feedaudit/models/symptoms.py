@@ -49,31 +49,25 @@ def day_symptoms(rows: DataFrame) -> DataFrame:
 
 
 def _day_counts(rows: DataFrame) -> DataFrame:
-    """Rows are counted per item and the items then per day, so that distinct counts are exact."""
-    value = F.col("value")
-    counts = {
-        "rows": F.count("*"),
-        "nulls": F.count_if(value.isNull()),
-        "zeros": F.count_if(value == 0),
-        "negatives": F.count_if(value < 0),
-        "odds": F.count_if(value % 2 != 0),
-    }
+    """A day's stores and items are numbered in one sort, so that distinct counts are exact.
+
+    The null store or product counts as one more.
+    """
+    value, day = F.col("value"), Window.partitionBy(*FEED_DAY)
     return dated(
-        rows.withColumn("value", quantity())
-        .groupBy(*FEED, written_day(), "store", "product")
-        .agg(
-            F.sum(value).alias("quantity"),
-            *(count.alias(name) for name, count in counts.items()),
-            F.min("run_id").alias("first_run"),
-            F.max("run_id").alias("last_run"),
-        )
+        rows.select(*FEED, written_day(), "store", "product", "run_id", quantity().alias("value"))
+        .withColumn("item_number", F.dense_rank().over(day.orderBy("store", "product")))
+        .withColumn("store_number", F.dense_rank().over(day.orderBy("store")))
         .groupBy(*FEED_DAY)
         .agg(
-            total("quantity").alias("quantity"),
-            *(F.sum(name).alias(name) for name in counts),
-            (F.min("first_run") != F.max("last_run")).alias("several_runs"),
-            F.count("*").alias("items"),
-            # In a struct, the null store counts as one more store.
-            F.count_distinct(F.struct("store")).alias("stores"),
+            total(value).alias("quantity"),
+            F.count("*").alias("rows"),
+            F.count_if(value.isNull()).alias("nulls"),
+            F.count_if(value == 0).alias("zeros"),
+            F.count_if(value < 0).alias("negatives"),
+            F.count_if(value % 2 != 0).alias("odds"),
+            (F.min("run_id") != F.max("run_id")).alias("several_runs"),
+            F.max("item_number").alias("items"),
+            F.max("store_number").alias("stores"),
         )
     )

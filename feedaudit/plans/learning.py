@@ -32,7 +32,7 @@ def fault_likelihood(
     """Score the window's last days, and any later ones, by what re-scrapes of older days showed."""
     audit = open_audit(spark, data_dir, window)
     trained_until = window.last_day - timedelta(days=held_out_days)
-    return score_later_days(day_symptoms(audit.all_rows), audit.rescrapes, trained_until)
+    return score_later_days(day_symptoms(audit.all_rows_by_day), audit.rescrapes, trained_until)
 
 
 def fault_pattern_discovery(

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from feedaudit.frames import BROADCAST_BYTES_SETTING, SparseLookup
+from feedaudit.models.symptoms import day_symptoms
 from feedaudit.plans import PLANS
+from feedaudit.plans.sandbox import open_audit
 from feedaudit.plans.sql import sql_for
 from tests.support import assert_same_rows, one_client, rows_of, run_sql, series, write_tables
 
@@ -101,3 +103,12 @@ def test_merged_deliveries_are_right_without_a_broadcast(spark, awkward_dir):
 
 def test_row_quartiles_sort_no_rows(spark, awkward_dir):
     assert not steps("Sort", "run_id", PLANS["approx_row_quartiles"](spark, awkward_dir))
+
+
+def test_symptoms_shuffle_and_sort_the_rows_once(spark, awkward_dir):
+    audit = open_audit(spark, awkward_dir)
+
+    symptoms = day_symptoms(audit.all_rows_by_day)
+
+    assert len(steps("Exchange", "store", symptoms)) == len(steps("Sort", "store", symptoms)) == 1
+    assert_same_rows(symptoms.collect(), day_symptoms(audit.all_rows).collect())

@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedaudit.columns import RUN, SOURCE_RUN_ID
-from feedaudit.frames import lookup, materialize, stage, union_all
+from feedaudit.frames import SparseLookup, materialize, spread, stage, union_all
 from feedaudit.functions.names import content_hash
 from feedaudit.settings import REPORTS, ReportSpec
 from feedaudit.sources.merged import MergedTable
@@ -51,22 +51,37 @@ class SourceMirror:
         Returns ``rows_before``, ``rows_inserted``, ``rows_deleted`` and ``rows_after``, as read
         back, for each run that changed. A client's rows without a run id count as one run.
         """
-        old, new = self._rows(), self._source_rows(sources)
-        differing = lookup(_differing_runs(old, new))
+        new, version = self._source_rows(sources), self._table.next_delivery()
+        if version == 0:
+            return self._first_copy(new)
+
+        old = self._rows()
+        differing = SparseLookup(_differing_runs(old, new), ["run"])
         fresh = stage(_of_runs(new, differing), "changed-runs")
         changes = materialize(_row_changes(_of_runs(old, differing), fresh))
-
-        version = self._table.next_delivery()
-        if version == 0 or not changes.isEmpty():
+        if not changes.isEmpty():
             emptied = changes.where("rows_before + rows_inserted = rows_deleted").select("run.*")
             marks = emptied.withColumnRenamed("run_id", SOURCE_RUN_ID)
             rows = union_all([fresh, marks.withColumn("emptied", F.lit(True))], allow_missing=True)
-            self._table.merge(rows.withColumn("version", F.lit(version)), version)
+            self._table.merge(rows.withColumn("version", F.lit(version)), version, reduced=True)
 
         after = _of_runs(self._rows(), differing).groupBy(_run()).count().toDF("run", "rows_after")
         counts = changes.join(after, "run", "left").fillna(0, "rows_after")
         return counts.select("run.*", *counts.columns[1:])
 
+    def _first_copy(self, rows: DataFrame) -> DataFrame:
+        """With nothing to compare them with, all rows are insertions and are stored as read."""
+        self._table.merge(rows.selectExpr("*", "0 AS version", "NULL AS emptied"), 0, reduced=True)
+        stored, none = F.col("count"), F.lit(0).cast("bigint")
+        runs = self._rows().groupBy(_run()).count()
+        return runs.select(
+            "run.*",
+            none.alias("rows_before"),
+            stored.alias("rows_inserted"),
+            none.alias("rows_deleted"),
+            stored.alias("rows_after"),
+        )
+
     def _rows(self) -> DataFrame:
         mirrored = F.col("report_type").isin([report.name for report in self.reports])
         return self._table.read().where(mirrored & F.col("emptied").isNull()).select(*_ROW_SCHEMA)
@@ -87,8 +102,8 @@ def _run() -> Column:
     return F.struct(*RUN[:2], F.col(SOURCE_RUN_ID).alias("run_id")).alias("run")
 
 
-def _of_runs(rows: DataFrame, runs: DataFrame) -> DataFrame:
-    return rows.select("*", _run()).join(runs, "run", "left_semi").drop("run")
+def _of_runs(rows: DataFrame, runs: SparseLookup) -> DataFrame:
+    return runs.matching(rows.select("*", _run())).drop("run")
 
 
 def _signed(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -106,7 +121,7 @@ def _differing_runs(old: DataFrame, new: DataFrame) -> DataFrame:
 def _row_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     gained = F.col("gained")
     return (
-        _signed(old, new)
+        spread(_signed(old, new), [*RUN[:2], SOURCE_RUN_ID, "daily"])
         .groupBy(*_ROW_SCHEMA)
         .agg(F.count_if(F.col("sign") < 0).alias("before"), F.sum("sign").alias("gained"))
         .groupBy(_run())
@@ -121,6 +136,7 @@ def _row_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def _newest_versions(rows: DataFrame) -> DataFrame:
     """Each run's rows of its highest version. The first copy, version 0, replaces nothing."""
-    newest = rows.where("version > 0").groupBy(_run()).agg(F.max("version").alias("newest"))
-    joined = rows.select("*", _run()).join(lookup(newest), "run", "left")
-    return joined.where("newest IS NULL OR version = newest").drop("run", "newest")
+    later = rows.where("version > 0").select(_run(), "version").distinct()
+    previous = F.lag("version", default=0).over(Window.partitionBy("run").orderBy("version"))
+    replaced = SparseLookup(later.select("run", previous.alias("version")), ["run", "version"])
+    return replaced.others(rows.select("*", _run())).drop("run")

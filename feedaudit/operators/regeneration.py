@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedaudit.columns import FEED, FEED_DAY, MEASURES, POS_SALES, ROWS, SOURCE_RUN_ID, TOTALS
-from feedaudit.frames import lookup, materialize, stage, union_all
+from feedaudit.frames import SparseLookup, lookup, materialize, stage, union_all
 from feedaudit.functions.days import dated, day_text, written_day
 from feedaudit.functions.measures import finite, quantity, rounding_error, total, totals_of_rows
 from feedaudit.functions.names import first_label
@@ -95,7 +95,7 @@ def purge(source: DataFrame, report: ReportSpec, deliveries: DataFrame) -> DataF
     doomed = deliveries.where(F.col("report_type") == report.name).select(
         "client", F.col("run_id").alias(SOURCE_RUN_ID), day_text("daily").alias("day")
     )
-    kept = source.withColumn("day", written_day()).join(lookup(doomed), doomed.columns, "left_anti")
+    kept = SparseLookup(doomed, doomed.columns).others(source.withColumn("day", written_day()))
     return kept.select(*source.columns)
 
 

@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from feedaudit import SourceTables
 from feedaudit.frames import BROADCAST_BYTES_SETTING, SparseLookup
+from feedaudit.jobs.mirror import SourceMirror
 from feedaudit.models.symptoms import day_symptoms
 from feedaudit.plans import PLANS
 from feedaudit.plans.sandbox import open_audit
@@ -112,3 +114,22 @@ def test_symptoms_shuffle_and_sort_the_rows_once(spark, awkward_dir):
 
     assert len(steps("Exchange", "store", symptoms)) == len(steps("Sort", "store", symptoms)) == 1
     assert_same_rows(symptoms.collect(), day_symptoms(audit.all_rows).collect())
+
+
+def test_a_mirror_shuffles_only_the_runs_that_changed(spark, configure, tmp_path, written):
+    configure({BROADCAST_BYTES_SETTING: 1000})
+    mirror = SourceMirror(spark, str(tmp_path / "copy"))
+
+    def sync(quantity):
+        rows = [row for run in range(500) for row in series(quantity if run < 20 else 1, run=run)]
+        folder = write_tables(tmp_path / str(quantity), sellout_detail=rows)
+        return mirror.sync(SourceTables(spark, folder))
+
+    assert rows_of(sync(1)) == [("SELLOUT", "ACME", run, 0, 1, 0, 1) for run in range(500)]
+    assert shuffled("store", *written) == 0
+    for quantity in (2, 3):
+        written.clear()
+        changes = sync(quantity)
+        assert rows_of(changes) == [("SELLOUT", "ACME", run, 1, 1, 1, 1) for run in range(20)]
+        assert 20 <= shuffled("store", *written) < 50
+    assert rows_of(mirror.tables()["sellout_detail"], "pos_qty") == [(1,)] * 480 + [(3,)] * 20

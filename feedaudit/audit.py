@@ -63,6 +63,11 @@ class Audit:
         """The selected runs' rows, tagged with their feed; ``daily`` is as delivered."""
         return self._selection.rows(self._detail_per_report)
 
+    @cached_property
+    def rows_by_day(self) -> DataFrame:
+        """The ``delivered_rows`` that have a ``daily``, laid out for work within each feed day."""
+        return self._selection.rows_by_day(self._detail_per_report)
+
     @cached_property
     def rows(self) -> DataFrame:
         """The selected runs' rows, tagged with their feed; ``daily`` is a date or null."""

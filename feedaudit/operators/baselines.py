@@ -115,4 +115,4 @@ def product_outliers(rows: DataFrame, rule: FenceRule = OUTER_FENCES) -> DataFra
     products = rows.dropna(subset=["product"]).withColumn("product", canonical("product"))
     summed = total(quantity()).alias("quantity")
     totals = dated(products.groupBy(*series, written_day()).agg(summed))
-    return metric_outliers(totals, series, "quantity", rule).drop("direction")
+    return metric_outliers(spread(totals, series), series, "quantity", rule).drop("direction")

@@ -49,7 +49,7 @@ def product_outliers(
 ) -> DataFrame:
     """Single products' outlying days, and whether the audit flags that day for the whole feed."""
     audit = open_audit(spark, data_dir, window)
-    products = baselines.product_outliers(audit.delivered_rows)
+    products = baselines.product_outliers(audit.rows_by_day)
     return mark_flagged(products, audit.flagged_days, "day_flagged")
 
 

@@ -133,3 +133,11 @@ def test_a_mirror_shuffles_only_the_runs_that_changed(spark, configure, tmp_path
         assert rows_of(changes) == [("SELLOUT", "ACME", run, 1, 1, 1, 1) for run in range(20)]
         assert 20 <= shuffled("store", *written) < 50
     assert rows_of(mirror.tables()["sellout_detail"], "pos_qty") == [(1,)] * 480 + [(3,)] * 20
+
+
+def test_product_series_are_spread_over_all_tasks(spark, awkward_dir):
+    result = assert_agrees_with_sql(PLANS["product_outliers"], spark, awkward_dir)
+
+    origins = [node.shuffleOrigin().toString() for node in steps("Exchange", "product", result)]
+    # Only the outliers themselves, on their way to the flagged days, may be coalesced.
+    assert origins == ["ENSURE_REQUIREMENTS", "REPARTITION_BY_NUM", "REPARTITION_BY_NUM"]

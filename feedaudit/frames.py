@@ -83,6 +83,17 @@ def lookup(frame: DataFrame) -> DataFrame:
     return computed if small is None else small
 
 
+def hash_lookup(frame: DataFrame) -> DataFrame:
+    """Like ``lookup``, for a narrow side such as a list of runs or days.
+
+    If it is too large to broadcast, each task holds its share of it in a hash table. The detail
+    rows stream past that, where a merge join would hold and sort them.
+    """
+    computed = materialize(frame)
+    small = try_broadcast(computed)
+    return computed.hint("shuffle_hash") if small is None else small
+
+
 class SparseLookup:
     """A side that only a small share of the detail rows match, however large it is itself.
 

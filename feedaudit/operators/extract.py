@@ -8,7 +8,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedaudit.columns import FEED, FEED_DAY, MEASURES, RUN, SOURCE_RUN_ID
-from feedaudit.frames import fits_broadcast, lookup, materialize, spread, try_broadcast, union_all
+from feedaudit.frames import (
+    fits_broadcast,
+    hash_lookup,
+    materialize,
+    spread,
+    try_broadcast,
+    union_all,
+)
 from feedaudit.functions.days import day_text, with_day, written_day
 from feedaudit.functions.measures import finite
 from feedaudit.functions.names import canonical
@@ -115,7 +122,7 @@ def rows_on_days(rows: DataFrame, days: DataFrame, *carried: Column) -> DataFram
 
     ``carried`` are further columns of ``days`` to add to their rows.
     """
-    wanted = lookup(days.select(*FEED_DAY, day_text("daily").alias("written"), *carried))
+    wanted = hash_lookup(days.select(*FEED_DAY, day_text("daily").alias("written"), *carried))
     keyed = rows.withColumn("written", written_day()).drop("daily")
     return keyed.join(wanted, [*FEED, "written"]).drop("written")
 

@@ -141,3 +141,9 @@ def test_product_series_are_spread_over_all_tasks(spark, awkward_dir):
     origins = [node.shuffleOrigin().toString() for node in steps("Exchange", "product", result)]
     # Only the outliers themselves, on their way to the flagged days, may be coalesced.
     assert origins == ["ENSURE_REQUIREMENTS", "REPARTITION_BY_NUM", "REPARTITION_BY_NUM"]
+
+
+def test_a_review_sample_sorts_only_the_rows_that_hold_a_ticket(spark, awkward_dir):
+    sample = PLANS["review_sample"](spark, awkward_dir)
+
+    assert len(steps("Sort", "store", sample)) == len(steps("Sort", "ticket", sample))

@@ -40,5 +40,5 @@ def fault_pattern_discovery(
 ) -> DataFrame:
     """Every flagged day with the kind of failure that it resembles."""
     audit = open_audit(spark, data_dir, window)
-    symptoms = day_symptoms(audit.delivered_rows)
+    symptoms = day_symptoms(audit.rows_by_day)
     return discover_patterns(symptoms.join(audit.flagged_days, FEED_DAY, "left_semi"))

@@ -10,7 +10,7 @@ from feedaudit import SourceTables
 from feedaudit.frames import BROADCAST_BYTES_SETTING, SparseLookup
 from feedaudit.jobs.mirror import SourceMirror
 from feedaudit.models.symptoms import day_symptoms
-from feedaudit.plans import PLANS
+from feedaudit.plans import PLANS, learning
 from feedaudit.plans.sandbox import open_audit
 from feedaudit.plans.sql import sql_for
 from tests.support import assert_same_rows, one_client, rows_of, run_sql, series, write_tables
@@ -147,3 +147,11 @@ def test_a_review_sample_sorts_only_the_rows_that_hold_a_ticket(spark, awkward_d
     sample = PLANS["review_sample"](spark, awkward_dir)
 
     assert len(steps("Sort", "store", sample)) == len(steps("Sort", "ticket", sample))
+
+
+def test_fault_patterns_shuffle_the_rows_once(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(learning, "discover_patterns", lambda symptoms: symptoms)
+
+    symptoms = learning.fault_pattern_discovery(spark, awkward_dir)
+
+    assert len(steps("Exchange", "store", symptoms)) == 1

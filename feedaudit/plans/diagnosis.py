@@ -49,7 +49,7 @@ def repeated_row_days(
 ) -> DataFrame:
     """The days with literally repeated rows, and whether the fences caught them."""
     audit = open_audit(spark, data_dir, window)
-    repeats = diagnosis.repeated_row_days(audit.delivered_rows)
+    repeats = diagnosis.repeated_row_days(audit.rows_by_day)
     return diagnosis.mark_flagged(repeats, audit.flagged_days, "flagged")
 
 

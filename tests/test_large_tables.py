@@ -155,3 +155,10 @@ def test_fault_patterns_shuffle_the_rows_once(spark, awkward_dir, monkeypatch):
     symptoms = learning.fault_pattern_discovery(spark, awkward_dir)
 
     assert len(steps("Exchange", "store", symptoms)) == 1
+
+
+def test_repeated_rows_are_found_in_one_shuffle_over_all_tasks(spark, awkward_dir):
+    result = assert_agrees_with_sql(PLANS["repeated_row_days"], spark, awkward_dir)
+
+    (exchange,) = steps("Exchange", "store", result)
+    assert exchange.shuffleOrigin().toString() == "REPARTITION_BY_NUM"

@@ -162,3 +162,7 @@ def test_repeated_rows_are_found_in_one_shuffle_over_all_tasks(spark, awkward_di
 
     (exchange,) = steps("Exchange", "store", result)
     assert exchange.shuffleOrigin().toString() == "REPARTITION_BY_NUM"
+
+
+def test_assortment_sizes_sort_no_rows(spark, awkward_dir):
+    assert not steps("Sort", "store", PLANS["approx_assortment_size"](spark, awkward_dir))

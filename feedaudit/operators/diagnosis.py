@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedaudit.columns import FEED, FEED_DAY, MEASURES, ROWS, RUN
-from feedaudit.frames import lookup, materialize
+from feedaudit.frames import hash_lookup, materialize, spread
 from feedaudit.functions.days import dated, written_day
 from feedaudit.functions.measures import quantity, total
 from feedaudit.functions.names import first_label
@@ -58,7 +58,7 @@ def repeated_row_days(rows: DataFrame) -> DataFrame:
 
 def store_dropouts(rows: DataFrame, scored: DataFrame) -> DataFrame:
     """The stores that report on most of a feed's days but have no row on a flagged one."""
-    feeds = lookup(
+    feeds = hash_lookup(
         scored.groupBy(*FEED)
         .agg(
             F.count("*").alias("feed_days"),
@@ -68,12 +68,11 @@ def store_dropouts(rows: DataFrame, scored: DataFrame) -> DataFrame:
     )
     store_days = (
         rows.dropna(subset=["store"])
-        .join(feeds, FEED, "left_semi")
         .groupBy(*FEED, "store", written_day())
         .agg(total(quantity()).alias("quantity"))
     )
     stores = (
-        dated(store_days)
+        spread(dated(store_days), [*FEED, "store"])
         .groupBy(*FEED, "store")
         .agg(
             F.collect_list("daily").alias("present_on"),

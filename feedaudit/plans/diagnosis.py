@@ -58,7 +58,7 @@ def store_dropouts(
 ) -> DataFrame:
     """The usual stores absent on flagged days, which tell a cut-off download from wrong values."""
     audit = open_audit(spark, data_dir, window)
-    return diagnosis.store_dropouts(audit.delivered_rows, audit.scored_days)
+    return diagnosis.store_dropouts(audit.rows_by_day, audit.scored_days)
 
 
 def report_type_crosscheck(

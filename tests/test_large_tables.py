@@ -166,3 +166,10 @@ def test_repeated_rows_are_found_in_one_shuffle_over_all_tasks(spark, awkward_di
 
 def test_assortment_sizes_sort_no_rows(spark, awkward_dir):
     assert not steps("Sort", "store", PLANS["approx_assortment_size"](spark, awkward_dir))
+
+
+def test_store_dropouts_shuffle_the_rows_once_and_never_sort_them(spark, awkward_dir):
+    result = assert_agrees_with_sql(PLANS["store_dropouts"], spark, awkward_dir)
+
+    assert len(steps("Exchange", "scrapper_pos_qty", result)) == 1
+    assert not steps("Sort", "scrapper_pos_qty", result)

@@ -173,3 +173,9 @@ def test_store_dropouts_shuffle_the_rows_once_and_never_sort_them(spark, awkward
 
     assert len(steps("Exchange", "scrapper_pos_qty", result)) == 1
     assert not steps("Sort", "scrapper_pos_qty", result)
+
+
+def test_evidence_is_picked_without_sorting_the_extract(spark, awkward_dir, written):
+    assert_agrees_with_sql(PLANS["flagged_day_evidence"], spark, awkward_dir)
+
+    assert written and not steps("Sort", "store", *written)

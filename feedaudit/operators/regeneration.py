@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedaudit.columns import FEED, FEED_DAY, MEASURES, POS_SALES, ROWS, SOURCE_RUN_ID, TOTALS
-from feedaudit.frames import SparseLookup, lookup, materialize, stage, union_all
+from feedaudit.frames import SparseLookup, hash_lookup, materialize, stage, union_all
 from feedaudit.functions.days import dated, day_text, written_day
 from feedaudit.functions.measures import finite, quantity, rounding_error, total, totals_of_rows
 from feedaudit.functions.names import first_label
@@ -33,7 +33,7 @@ def standard_rescrapes(source: DataFrame) -> DataFrame:
 def highest_attempts(rescrapes: DataFrame) -> DataFrame:
     """Of re-scraped rows with ``daily`` as a date, those of each feed day's highest attempt."""
     highest = rescrapes.groupBy(*FEED_DAY).agg(F.max("attempt").alias("attempt"))
-    return rescrapes.join(lookup(highest), [*FEED_DAY, "attempt"], "left_semi")
+    return rescrapes.join(hash_lookup(highest), [*FEED_DAY, "attempt"], "left_semi")
 
 
 def attempt_totals(rescrapes: DataFrame) -> DataFrame:
@@ -79,7 +79,7 @@ def regenerate(rows: DataFrame, flagged: DataFrame, rescrapes: DataFrame) -> Dat
 
     ``origin`` is ``kept`` or ``rescraped``.
     """
-    flagged = lookup(flagged.select(*FEED_DAY))
+    flagged = hash_lookup(flagged.select(*FEED_DAY))
     origins = {
         "kept": rows.dropna(subset=["daily"]).join(flagged, FEED_DAY, "left_anti"),
         "rescraped": replacement_rows(rescrapes, flagged),

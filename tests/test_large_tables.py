@@ -179,3 +179,9 @@ def test_evidence_is_picked_without_sorting_the_extract(spark, awkward_dir, writ
     assert_agrees_with_sql(PLANS["flagged_day_evidence"], spark, awkward_dir)
 
     assert written and not steps("Sort", "store", *written)
+
+
+def test_days_are_regenerated_without_sorting_rows(spark, awkward_dir, written):
+    assert_agrees_with_sql(PLANS["regenerate_days"], spark, awkward_dir)
+
+    assert written and not steps("Sort", "store", *written)

@@ -185,3 +185,7 @@ def test_days_are_regenerated_without_sorting_rows(spark, awkward_dir, written):
     assert_agrees_with_sql(PLANS["regenerate_days"], spark, awkward_dir)
 
     assert written and not steps("Sort", "store", *written)
+
+
+def test_the_extract_sorts_no_rows(spark, awkward_dir):
+    assert not steps("Sort", "store", PLANS["feed_extract"](spark, awkward_dir))

@@ -189,3 +189,9 @@ def test_days_are_regenerated_without_sorting_rows(spark, awkward_dir, written):
 
 def test_the_extract_sorts_no_rows(spark, awkward_dir):
     assert not steps("Sort", "store", PLANS["feed_extract"](spark, awkward_dir))
+
+
+def test_frozen_days_sort_no_rows(spark, awkward_dir):
+    result = assert_agrees_with_sql(PLANS["frozen_days"], spark, awkward_dir)
+
+    assert not steps("Sort", "store", result)

@@ -195,3 +195,9 @@ def test_frozen_days_sort_no_rows(spark, awkward_dir):
     result = assert_agrees_with_sql(PLANS["frozen_days"], spark, awkward_dir)
 
     assert not steps("Sort", "store", result)
+
+
+def test_item_changes_sort_no_rows(spark, awkward_dir, written):
+    result = assert_agrees_with_sql(PLANS["rescrape_item_changes"], spark, awkward_dir)
+
+    assert not steps("Sort", "store", result, *written)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedaudit.columns import FEED, SOURCE_RUN_ID
-from feedaudit.frames import lookup
+from feedaudit.frames import SparseLookup, hash_lookup
 from feedaudit.functions.days import with_day
 from feedaudit.functions.measures import finite
 from feedaudit.functions.names import canonical, every_label, first_label
@@ -23,13 +23,14 @@ _CONFIG = ["client", "config_report_id"]
 def logged_runs(run_log: DataFrame) -> DataFrame:
     """The run log, prepared once for :func:`with_status` of any number of reports."""
     run_id, logged = F.col("id").alias(SOURCE_RUN_ID), F.lit(True).alias("logged")
-    return lookup(run_log.select("client", run_id, *RUN_DATES, logged))
+    return hash_lookup(run_log.select("client", run_id, *RUN_DATES, logged))
 
 
 def with_status(source: DataFrame, report: ReportSpec, runs: DataFrame) -> DataFrame:
     """A report's source rows, unchanged, with the first defect of each as ``status``, or ``ok``.
 
-    Zero and negative measures are not defects, and a run's null date sets no limit.
+    Zero and negative measures are not defects, and a run's null date sets no limit. Days and runs
+    are judged once per run and day, so sound rows are not shuffled to meet the run log.
     """
     day = F.col("day")
     defects = {
@@ -37,10 +38,17 @@ def with_status(source: DataFrame, report: ReportSpec, runs: DataFrame) -> DataF
         "bad_day": day.isNull(),
         "unknown_run": F.col("logged").isNull(),
         "day_outside_run": (day < F.col("report_start_date")) | (day > F.col("report_end_date")),
-        "bad_measure": reduce(or_, (finite(name).isNull() for name in report.measures.values())),
     }
-    rows = with_day(source, into="day").join(runs, ["client", SOURCE_RUN_ID], "left")
-    return rows.select(*source.columns, first_label(defects, "ok").alias("status"))
+    run = ["client", SOURCE_RUN_ID]
+    # In a struct, a null run or day equals a null one.
+    run_day = F.struct(*run, "daily").alias("run_day")
+    run_days = with_day(source.select(*run, "daily").distinct(), into="day").join(runs, run, "left")
+    judged = run_days.select(run_day, first_label(defects, "ok").alias("defect"))
+    defective = SparseLookup(judged.where(F.col("defect") != "ok"), ["run_day"])
+
+    broken = reduce(or_, (finite(name).isNull() for name in report.measures.values()))
+    status = F.coalesce("defect", first_label({"bad_measure": broken}, "ok")).alias("status")
+    return defective.attach(source.select("*", run_day)).select(*source.columns, status)
 
 
 def run_problems(run_log: DataFrame, registry: DataFrame, detail: DataFrame) -> DataFrame:

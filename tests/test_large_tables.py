@@ -201,3 +201,20 @@ def test_item_changes_sort_no_rows(spark, awkward_dir, written):
     result = assert_agrees_with_sql(PLANS["rescrape_item_changes"], spark, awkward_dir)
 
     assert not steps("Sort", "store", result, *written)
+
+
+def test_validation_shuffles_no_sound_row(spark, configure, tmp_path, written):
+    configure({BROADCAST_BYTES_SETTING: 150})
+    rows = [*series(1, 2, 3) * 20, *series(1, run=9), *series(None)]
+    data_dir = write_tables(tmp_path, **one_client(sellout_detail=rows))
+
+    counts = rows_of(PLANS["detail_validation"](spark, data_dir), "status", "row_count")
+
+    assert counts == [("bad_measure", 1), ("ok", 60), ("unknown_run", 1)]
+    assert shuffled("store", *written) == 0
+
+
+def test_validation_is_right_with_too_many_defects_to_broadcast(spark, configure, awkward_dir):
+    configure({BROADCAST_BYTES_SETTING: 150})
+
+    assert_agrees_with_sql(PLANS["detail_validation"], spark, awkward_dir)

@@ -5,9 +5,10 @@ as a Spark or Hive job that partitions by ``source_name`` writes it. The files h
 of the report's detail table except ``client``.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedaudit.frames import lookup, union_all
@@ -21,6 +22,7 @@ _LOCATION = ["source_host", "source_name"]
 _FILE_LISTING = (
     "path string, modificationTime timestamp, length bigint, content binary, source_name string"
 )
+_LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def file_schema(report: ReportSpec) -> Schema:
@@ -49,9 +51,10 @@ def read_tenant_sources(
     for host, folder in host_folders.items():
         on_host = sources.where(F.col("source_host") == host)
         if not on_host.isEmpty():
-            _require_files(on_host, folder)
-            scan = csv_reader(spark, {**file_schema(report), "source_name": "string"}).load(folder)
-            scans.append(scan.join(on_host, "source_name"))
+            reader = csv_reader(spark, {**file_schema(report), "source_name": "string"})
+            with _listing_in_batches(spark):
+                _require_files(on_host, folder)
+                scans.append(reader.load(folder).join(on_host, "source_name"))
 
     schema = {**SCHEMAS[report.table], "source_host": "string"}
     if not scans:
@@ -60,6 +63,22 @@ def read_tenant_sources(
     return union_all(scans).withColumns(numbers).select(*schema)
 
 
+@contextmanager
+def _listing_in_batches(spark: SparkSession) -> Iterator[None]:
+    """Have folders listed by as many tasks as a shuffle has, unless the session names a number.
+
+    Spark would start a task for each client's folder, which costs far more than listing it.
+    """
+    if spark.conf.get(_LISTING_TASKS_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(_LISTING_TASKS_SETTING, spark.conf.get("spark.sql.shuffle.partitions"))
+    try:
+        yield
+    finally:
+        spark.conf.unset(_LISTING_TASKS_SETTING)
+
+
 def _require_files(sources: DataFrame, host_folder: str) -> None:
     files = sources.sparkSession.read.load(host_folder, "binaryFile", _FILE_LISTING)
     missing = sources.join(files.select("source_name"), "source_name", "left_anti")

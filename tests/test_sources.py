@@ -150,6 +150,25 @@ def test_a_bad_source_is_an_error_and_not_an_empty_result(spark, tmp_path, sourc
         read_tenant_sources(frame(spark, SOURCES, sources), hosts, SELLOUT).collect()
 
 
+@pytest.mark.parametrize(("chosen", "most_tasks"), [(None, 8), ("20", 20)])
+def test_many_sources_are_listed_by_few_tasks(spark, configure, tmp_path, chosen, most_tasks):
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    configure({"spark.sql.files.minPartitionNum": 1} | ({setting: chosen} if chosen else {}))
+    names = [f"c{number:02d}" for number in range(60)]
+    hosts = {"a": write_sources(spark, tmp_path, [(name, "1") for name in names])}
+    sources = frame(spark, SOURCES, [(name, "a", name) for name in names]).coalesce(1)
+    tracker = spark.sparkContext.statusTracker()
+    earlier = set(tracker.getJobIdsForGroup())
+
+    clients = rows_of(read_tenant_sources(sources, hosts, SELLOUT), "client")
+
+    jobs = map(tracker.getJobInfo, set(tracker.getJobIdsForGroup()) - earlier)
+    stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    assert clients == [(name,) for name in names]
+    assert max(stage.numTasks for stage in stages if stage) == most_tasks
+    assert spark.conf.get(setting, None) == chosen
+
+
 def test_a_missing_column_fails_the_jobs_that_need_it(spark, tmp_path):
     tables = SourceTables(spark, write_tables(tmp_path, **one_client(sellout_detail=series(1))))
     stored = pq.read_table(tables.path(SELLOUT.table))
